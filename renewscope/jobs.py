@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from renewscope.plans import cohort
+from pyspark.sql import functions as F
+
+from renewscope.plans import cohort, risk
+from renewscope.sources import codes
 from renewscope.sources.tables import Tables
 
 
@@ -72,3 +75,91 @@ def invite_base(spark: SparkSession, base: str) -> DataFrame:
 
 def renewal_breakdown(spark: SparkSession, base: str) -> DataFrame:
     return cohort.renewal_breakdown(_t(spark, base))
+
+
+# Risk rebuild from the rating and pricing logs ---------------------------
+
+def newest_day(df: DataFrame):
+    """Newest filing day of a log, as a scalar subquery (the default run date)."""
+    return df.agg(F.max("date_created")).scalar()
+
+
+def match_request(spark: SparkSession, base: str) -> DataFrame:
+    return risk.matched_requests(_t(spark, base)).drop("brand", "date_created")
+
+
+def match_pricing_request(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return risk.match_pricing_request(risk.matched_requests(t), t.pricing_message)
+
+
+def granted_excess(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return risk.granted_excess(risk.matched_requests(t), t.rating_message)
+
+
+def vehicle_risk(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return risk.vehicle_risk(risk.matched_requests(t), t.rating_message)
+
+
+def main_user(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return risk.main_user(risk.matched_requests(t), t.rating_message)
+
+
+def driver_risk(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return risk.driver_risk(risk.matched_requests(t), t.rating_message)
+
+
+def driver_convictions(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return risk.driver_convictions(risk.matched_requests(t), t.rating_message)
+
+
+def driver_occupations(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return risk.driver_occupations(risk.matched_requests(t), t.rating_message)
+
+
+def vehicle_modifications(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return risk.vehicle_modifications(risk.matched_requests(t), t.rating_message)
+
+
+def recent_claims(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    t = _t(spark, base)
+    as_of = F.lit(as_of) if as_of is not None else newest_day(t.rating_message)
+    return risk.recent_claims(risk.matched_requests(t), t.rating_message, as_of)
+
+
+def match_pricing_driver(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return risk.match_pricing_driver(risk.matched_requests(t), t.rating_message,
+                                     t.pricing_message)
+
+
+def parse_driver_dates(spark: SparkSession, base: str) -> DataFrame:
+    return risk.parse_driver_dates(_t(spark, base).rating_message).drop("date_created")
+
+
+def recode_vehicle(spark: SparkSession, base: str) -> DataFrame:
+    return risk.recode_vehicle(_t(spark, base).rating_message)
+
+
+def clean_conviction_codes(spark: SparkSession, base: str) -> DataFrame:
+    return risk.clean_conviction_codes(_t(spark, base).rating_message)
+
+
+def describe_convictions(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return risk.describe_convictions(t.rating_message, t.code_list)
+
+
+def split_drivers(spark: SparkSession, base: str) -> DataFrame:
+    return risk.split_drivers(_t(spark, base).rating_message)
+
+
+def load_code_table(spark: SparkSession, base: str) -> DataFrame:
+    return codes.load_code_table(_t(spark, base).code_list)
