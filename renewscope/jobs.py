@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from renewscope.plans import cohort, risk
+from renewscope.plans import cohort, pairing, risk
+from renewscope.sources import documents
 from renewscope.sources import codes
 from renewscope.sources.tables import Tables
 
@@ -163,3 +164,50 @@ def split_drivers(spark: SparkSession, base: str) -> DataFrame:
 
 def load_code_table(spark: SparkSession, base: str) -> DataFrame:
     return codes.load_code_table(_t(spark, base).code_list)
+
+
+# Re-quote replies and pairing ---------------------------------------------
+
+def newest_invite_day(t: Tables):
+    """Newest renewal-invite day in the warehouse (default run date of pairing)."""
+    lines = cohort.invite_lines(t.fact_quote, t.dim_context)
+    return lines.agg(F.max(F.to_date("quote_timestamp"))).scalar()
+
+
+def parse_responses(spark: SparkSession, base: str) -> DataFrame:
+    return documents.parse_responses(_t(spark, base).quote_response)
+
+
+def normalize_ids(spark: SparkSession, base: str) -> DataFrame:
+    return documents.normalize_ids(_t(spark, base).quote_response)
+
+
+def pairs_and_rejects(spark: SparkSession, base: str, run_date=None):
+    t = _t(spark, base)
+    day = F.lit(run_date) if run_date is not None else newest_invite_day(t)
+    invites = pairing.invite_submissions(t.fact_quote, t.dim_context)
+    return pairing.pair_submissions(t.quote_response, invites, day)
+
+
+def pair_submissions(spark: SparkSession, base: str) -> DataFrame:
+    return pairs_and_rejects(spark, base)[0]
+
+
+def first_seen_dates(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return pairing.first_seen_dates(pair_submissions(spark, base), t.pricing_message)
+
+
+def stack_sides(spark: SparkSession, base: str) -> DataFrame:
+    return pairing.stack_sides(first_seen_dates(spark, base))
+
+
+def correlate_messages(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return pairing.correlate_messages(stack_sides(spark, base), t.pricing_message,
+                                      t.rating_message)
+
+
+def brand_quote(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return pairing.brand_quote(t.quote_response, t.fact_quote, t.dim_product, t.dim_context)
