@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from renewscope.plans import cohort, pairing, risk
+from renewscope.plans import cohort, features, pairing, risk
+from renewscope.session import materialize
 from renewscope.sources import documents
 from renewscope.sources import codes
 from renewscope.sources.tables import Tables
@@ -194,8 +195,9 @@ def pair_submissions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def first_seen_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs dated by first appearance; small, reused by every later step, so kept."""
     t = _t(spark, base)
-    return pairing.first_seen_dates(pair_submissions(spark, base), t.pricing_message)
+    return materialize(pairing.first_seen_dates(pair_submissions(spark, base), t.pricing_message))
 
 
 def stack_sides(spark: SparkSession, base: str) -> DataFrame:
@@ -211,3 +213,69 @@ def correlate_messages(spark: SparkSession, base: str) -> DataFrame:
 def brand_quote(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return pairing.brand_quote(t.quote_response, t.fact_quote, t.dim_product, t.dim_context)
+
+
+# Quote features -------------------------------------------------------------
+
+def quote_offers(spark: SparkSession, base: str) -> DataFrame:
+    return features.quote_offers(_t(spark, base).pricing_message)
+
+
+def commission_pivot(spark: SparkSession, base: str) -> DataFrame:
+    return features.commission_pivot(_t(spark, base).pricing_message)
+
+
+def selected_offer(spark: SparkSession, base: str) -> DataFrame:
+    return features.selected_offer(_t(spark, base).pricing_message)
+
+
+def credit_features(spark: SparkSession, base: str) -> DataFrame:
+    return features.credit_features(_t(spark, base).pricing_message)
+
+
+def completed_years(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return features.completed_years_by_driver(t.pricing_message, t.rating_message)
+
+
+def quote_entities(spark: SparkSession, base: str) -> DataFrame:
+    """Nested entities of every quote the pairs' correlation chose."""
+    t = _t(spark, base)
+    chosen = features.chosen_quotes(correlate_messages(spark, base))
+    return materialize(features.quote_entities(chosen, t.pricing_message, t.rating_message))
+
+
+def offer_pivot(spark: SparkSession, base: str) -> DataFrame:
+    return features.offer_pivot(quote_entities(spark, base))
+
+
+def driver_features(spark: SparkSession, base: str) -> DataFrame:
+    return features.driver_features(features.quote_drivers(quote_entities(spark, base)))
+
+
+def claim_features(spark: SparkSession, base: str) -> DataFrame:
+    return features.claim_features(quote_entities(spark, base))
+
+
+def conviction_features(spark: SparkSession, base: str) -> DataFrame:
+    return features.conviction_features(quote_entities(spark, base))
+
+
+def quote_features(spark: SparkSession, base: str) -> DataFrame:
+    return features.quote_features(quote_entities(spark, base))
+
+
+def postcode_region(spark: SparkSession, base: str) -> DataFrame:
+    """Region of every priced quote's vehicle postcode."""
+    req = features.requests(_t(spark, base).pricing_message)
+    pc = F.col("vehicle.postcodefull")
+    return req.select(*features.QUOTE_KEY, "message_id", pc.alias("postcodefull"),
+                      features.postcode_area(pc).alias("postcode_area"),
+                      features.postcode_region(pc).alias("region"))
+
+
+def vulnerable_flag(spark: SparkSession, base: str) -> DataFrame:
+    f = quote_features(spark, base)
+    return f.select("submissionnumber", *features.QUOTE_KEY, "age", "occupationcode",
+                    "credit_match", "credit_score", "insurancepaymenttype",
+                    "ukresidentyears", "vulnerable")

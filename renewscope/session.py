@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall-clock, AQE on (skew splitting and
 # partition coalescing), and ANSI-safe string-to-date handling done explicitly.
@@ -17,7 +18,8 @@ JOB_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "renewscope", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "renewscope", extra: dict | None = None,
+                  driver_memory: str | None = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     On a cluster, pass ``master=None`` to keep what ``spark-submit`` chose and
@@ -28,6 +30,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         builder = builder.master(master)
     conf = dict(JOB_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -38,5 +42,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    return conf_dir or spark.sparkContext.getCheckpointDir()
+    if conf_dir:
+        sc.setCheckpointDir(conf_dir)
+    return conf_dir
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a frame that several branches of a job reuse.
+
+    With a checkpoint folder (the cluster's shared ``spark.checkpoint.dir``)
+    the frame is written there and read back, so a lost executor does not
+    force the upstream parsing and joins to rerun.  Without one it is
+    persisted to memory and disk, which Spark recomputes from lineage on loss.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
