@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from renewscope.plans import cohort, features, pairing, risk
+from renewscope.plans import audit, cohort, features, pairing, risk
 from renewscope.session import materialize
 from renewscope.sources import documents
 from renewscope.sources import codes
@@ -265,6 +265,13 @@ def quote_features(spark: SparkSession, base: str) -> DataFrame:
     return features.quote_features(quote_entities(spark, base))
 
 
+def _audit_inputs(spark: SparkSession, base: str):
+    t = _t(spark, base)
+    pairs = first_seen_dates(spark, base)
+    feats = materialize(features.quote_features(quote_entities(spark, base)))
+    return t, pairs, feats
+
+
 def postcode_region(spark: SparkSession, base: str) -> DataFrame:
     """Region of every priced quote's vehicle postcode."""
     req = features.requests(_t(spark, base).pricing_message)
@@ -279,3 +286,37 @@ def vulnerable_flag(spark: SparkSession, base: str) -> DataFrame:
     return f.select("submissionnumber", *features.QUOTE_KEY, "age", "occupationcode",
                     "credit_match", "credit_score", "insurancepaymenttype",
                     "ukresidentyears", "vulnerable")
+
+
+# Price audit ------------------------------------------------------------------
+
+def invited_price(spark: SparkSession, base: str) -> DataFrame:
+    t, pairs, feats = _audit_inputs(spark, base)
+    return audit.invited_price(pairs.select("rn_submission").distinct(),
+                               audit.renewal_features(feats))
+
+
+def cheapest_offer(spark: SparkSession, base: str) -> DataFrame:
+    t, pairs, feats = _audit_inputs(spark, base)
+    return audit.cheapest_offer(pairs.select("rn_submission").distinct(),
+                                audit.renewal_features(feats))
+
+
+def best_nb_offer(spark: SparkSession, base: str) -> DataFrame:
+    t, pairs, feats = _audit_inputs(spark, base)
+    return audit.best_nb_offer(pairs.select("rn_submission", "nb_submission").distinct(),
+                               t.pricing_message, audit.renewal_features(feats))
+
+
+def case_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Flagship: prices, comparison flags and verdict for every pair."""
+    t, pairs, feats = _audit_inputs(spark, base)
+    return audit.case_breakdown(pairs, feats, t.pricing_message)
+
+
+def price_verdict(spark: SparkSession, base: str) -> DataFrame:
+    df = case_breakdown(spark, base)
+    return df.select("rn_submission", "nb_submission", "pncd", "cheapest_selected",
+                     "inv_net_lt_nb_net", "inv_net_le_nb_net", "inv_comm_eq_nb_comm",
+                     "inv_comm_lt_nb_comm", "inv_comm_gt_nb_comm", "inv_gross_le_nb_gross",
+                     "result")
