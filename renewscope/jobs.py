@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from renewscope.plans import audit, cohort, features, pairing, risk
+from renewscope.plans import audit, cohort, features, pairing, reconcile, risk
 from renewscope.session import materialize
 from renewscope.sources import documents
 from renewscope.sources import codes
@@ -320,3 +320,51 @@ def price_verdict(spark: SparkSession, base: str) -> DataFrame:
                      "inv_net_lt_nb_net", "inv_net_le_nb_net", "inv_comm_eq_nb_comm",
                      "inv_comm_lt_nb_comm", "inv_comm_gt_nb_comm", "inv_gross_le_nb_gross",
                      "result")
+
+
+# Reconciliation -----------------------------------------------------------------
+
+def _sides(spark: SparkSession, base: str):
+    t = _t(spark, base)
+    sides = materialize(reconcile.side_requests(first_seen_dates(spark, base), t.pricing_message))
+    return t, sides
+
+
+def _as_of(t: Tables, as_of):
+    return F.lit(as_of) if as_of is not None else newest_day(t.pricing_message)
+
+
+def diff_policy(spark: SparkSession, base: str) -> DataFrame:
+    t, sides = _sides(spark, base)
+    return reconcile.diff_policy(sides, t.pricing_message, t.rating_message)
+
+
+def diff_drivers(spark: SparkSession, base: str) -> DataFrame:
+    t, sides = _sides(spark, base)
+    return reconcile.diff_drivers(sides, t.pricing_message, t.rating_message)
+
+
+def diff_counts(spark: SparkSession, base: str) -> DataFrame:
+    t, sides = _sides(spark, base)
+    return reconcile.diff_counts(sides, t.pricing_message)
+
+
+def diff_claims(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    t, sides = _sides(spark, base)
+    return reconcile.diff_claims(sides, t.pricing_message, _as_of(t, as_of))
+
+
+def diff_convictions(spark: SparkSession, base: str) -> DataFrame:
+    t, sides = _sides(spark, base)
+    return reconcile.diff_convictions(sides, t.pricing_message)
+
+
+def issue_summary(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    t, sides = _sides(spark, base)
+    return reconcile.issue_summary(sides, t.pricing_message, t.rating_message, _as_of(t, as_of))
+
+
+def data_issues(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """Reconciliation report: field-level differences per pair."""
+    t, sides = _sides(spark, base)
+    return reconcile.data_issues(sides, t.pricing_message, t.rating_message, _as_of(t, as_of))
