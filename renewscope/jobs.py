@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from renewscope.plans import audit, cohort, features, pairing, reconcile, risk
-from renewscope.session import materialize
+from renewscope.plans import audit, cohort, features, pairing, readiness, reconcile, risk
+from renewscope.session import checkpoint_dir, materialize
+from renewscope.streaming import arrivals
 from renewscope.sources import documents
 from renewscope.sources import codes
 from renewscope.sources.tables import Tables
@@ -368,3 +369,32 @@ def data_issues(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """Reconciliation report: field-level differences per pair."""
     t, sides = _sides(spark, base)
     return reconcile.data_issues(sides, t.pricing_message, t.rating_message, _as_of(t, as_of))
+
+
+# Log readiness ----------------------------------------------------------------------
+
+def readiness_check(spark: SparkSession, base: str, since=None) -> DataFrame:
+    """Default ``since``: midnight of the newest pricing-log filing day."""
+    t = _t(spark, base)
+    ts = F.lit(since) if since is not None else newest_day(t.pricing_message).cast("timestamp")
+    return readiness.readiness_check({"rating_message": t.rating_message,
+                                      "pricing_message": t.pricing_message}, ts)
+
+
+def late_messages(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return readiness.late_messages({"rating_message": t.rating_message,
+                                    "pricing_message": t.pricing_message})
+
+
+def pricing_log_arrivals(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the pricing log to its end and report arrivals per day and kind.
+
+    The stream's checkpoint and partial counts live under ``work_dir``, by
+    default the session's checkpoint folder, else a folder under the SQL
+    warehouse (both shared storage on a cluster).
+    """
+    work = work_dir or checkpoint_dir(spark) or \
+        f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_streaming"
+    return arrivals.pricing_log_arrivals(spark, f"{base.rstrip('/')}/pricing_message.parquet",
+                                         work)
