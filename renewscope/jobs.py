@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from renewscope.plans import audit, cohort, features, pairing, readiness, reconcile, risk
+from renewscope.plans import audit, cohort, daily, features, pairing, readiness, reconcile, \
+    requests, risk
+from renewscope.sources import sinks
 from renewscope.session import checkpoint_dir, materialize
 from renewscope.streaming import arrivals
 from renewscope.sources import documents
@@ -398,3 +400,72 @@ def pricing_log_arrivals(spark: SparkSession, base: str, work_dir: str | None =
         f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_streaming"
     return arrivals.pricing_log_arrivals(spark, f"{base.rstrip('/')}/pricing_message.parquet",
                                          work)
+
+
+# Re-quote requests ---------------------------------------------------------------------
+
+def _run_ts(t: Tables):
+    """Default run time: midnight after the newest invite day."""
+    return F.date_add(newest_invite_day(t), 1).cast("timestamp")
+
+
+def nest_risk(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return requests.nested_requests(t, newest_day(t.rating_message))
+
+
+def stamp_requests(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return requests.stamp_requests(requests.nested_requests(t, newest_day(t.rating_message)),
+                                   _run_ts(t))
+
+
+def prune_empty(spark: SparkSession, base: str) -> DataFrame:
+    return requests.prune_empty(stamp_requests(spark, base))
+
+
+def render_requests(spark: SparkSession, base: str) -> DataFrame:
+    return requests.render_requests(prune_empty(spark, base))
+
+
+def build_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Re-quote request documents for every cohort invite."""
+    t = _t(spark, base)
+    return requests.build_requests(t, _run_ts(t), newest_day(t.rating_message))
+
+
+def _work_dir(spark: SparkSession) -> str:
+    return checkpoint_dir(spark) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}"
+
+
+def store_request_documents(spark: SparkSession, base: str, folder: str | None = None,
+                            run_date=None) -> DataFrame:
+    """Store the day's request and response documents; returns what the day holds."""
+    import datetime as dt
+    import uuid
+
+    t = _t(spark, base)
+    day = run_date or dt.date.fromisoformat(str(newest_invite_day_value(t)))
+    folder = folder or f"{_work_dir(spark)}/documents-{uuid.uuid4().hex}"
+    reqs = build_requests(spark, base).select(F.lit("request").alias("kind"), "file_name",
+                                              "request_id", "body")
+    resp = t.quote_response.select(F.lit("response").alias("kind"), "file_name",
+                                   F.lit(None).cast("string").alias("request_id"), "body")
+    sinks.store_documents(reqs.unionByName(resp), folder, day)
+    return spark.read.parquet(folder).filter(F.col("run_date") == F.lit(day))
+
+
+def newest_invite_day_value(t: Tables):
+    lines = cohort.invite_lines(t.fact_quote, t.dim_context)
+    return lines.agg(F.max(F.to_date("quote_timestamp"))).first()[0]
+
+
+def daily_audit_run(spark: SparkSession, base: str, run_date=None,
+                    out_dir: str | None = None) -> DataFrame:
+    """Run the whole audit for one date; returns the stage summary."""
+    import uuid
+
+    t = _t(spark, base)
+    day = run_date or daily.default_run_date(t)
+    out = out_dir or f"{_work_dir(spark)}/audit-{uuid.uuid4().hex}"
+    return daily.run_summary(spark, day, daily.daily_audit_run(t, day, out))
