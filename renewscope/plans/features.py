@@ -253,19 +253,18 @@ def offer_pivot(entities: DataFrame, panel=PANEL_SCHEMES) -> DataFrame:
     head = ["referral", "brand", "scheme", "net", "net_pncd", "commission"]
     panel_fields = ["referral", "net", "net_pncd", "variant", "excess_granted", "ncd_granted",
                     "rated_area", "rated_terms", "rated_category"]
-    order = [F.col("pos")]
-    parts = [
-        slot_pivot(o, QUOTE_KEY, {"last_annualised": nd == "L"}, order, head),
-        slot_pivot(o, QUOTE_KEY, {"previous_year": nd == "P"}, order, head),
-        slot_pivot(o, QUOTE_KEY, {"incumbent": (nd == "Y") & (F.col("is_incumbent") == "Y")},
-                   order, head[:5]),
-        slot_pivot(o, QUOTE_KEY, {_slot(s): (F.col("scheme") == s) & (F.col("is_incumbent") == "N")
-                                  for s in panel}, order, panel_fields),
-    ]
-    out = entities.select(*QUOTE_KEY)
-    for p in parts:
-        out = out.join(p, QUOTE_KEY, "left")
-    return out
+    slots = {"last_annualised": nd == "L", "previous_year": nd == "P",
+             "incumbent": (nd == "Y") & (F.col("is_incumbent") == "Y")}
+    slots.update({_slot(s): (F.col("scheme") == s) & (F.col("is_incumbent") == "N")
+                  for s in panel})
+    every = list(dict.fromkeys(head + panel_fields))
+    wide = slot_pivot(o, QUOTE_KEY, slots, [F.col("pos")], every)
+    cols = []
+    for name in slots:
+        fields = head if name in ("last_annualised", "previous_year") else \
+            head[:5] if name == "incumbent" else panel_fields
+        cols += [f"{name}_{f}" for f in fields]
+    return entities.select(*QUOTE_KEY).join(wide.select(*QUOTE_KEY, *cols), QUOTE_KEY, "left")
 
 
 def driver_features(drivers: DataFrame) -> DataFrame:
@@ -336,84 +335,139 @@ def driver_features(drivers: DataFrame) -> DataFrame:
     )
 
 
-def claim_features(entities: DataFrame) -> DataFrame:
-    """Thirty-five claim look-back features per quote (counts by fault and
-    role over one and five years, costs, claim types and months since)."""
-    key = ["submissionnumber", *QUOTE_KEY]
-    c = entities.select(*key, "effectivedate", F.explode("claims").alias("c")).select(
-        *key, "effectivedate", F.col("c.driver_no").alias("driver_no"),
-        F.col("c.claim_date").alias("claim_date"), F.col("c.claim_type").alias("claim_type"),
-        F.col("c.cost").alias("cost"), F.col("c.at_fault").alias("at_fault"))
-    eff, when_ = F.col("effectivedate"), F.col("claim_date")
-    md, ad = F.col("driver_no") == 1, F.col("driver_no") != 1
-    fault, nonfault = F.col("at_fault") == "Y", F.col("at_fault") == "N"
-    ctype = F.col("claim_type")
-    other = ~ctype.isin("A", "W")
-
-    def n(cond: Column) -> Column:
-        return F.sum(F.when(cond, 1).otherwise(0))
+def _in_row(items: str, cond, value=None) -> Column:
+    """Count (or sum of ``value``) over the list elements meeting ``cond``."""
+    kept = F.filter(F.coalesce(F.col(items), F.array()), cond)
+    if value is None:
+        return F.size(kept).cast("bigint")
+    return F.aggregate(kept, F.lit(0).cast("decimal(22,2)"),
+                       lambda acc, x: (acc + F.coalesce(value(x), F.lit(0))).cast("decimal(22,2)"))
+
+
+def _row_min(items: str, value) -> Column:
+    return F.array_min(F.transform(F.coalesce(F.col(items), F.array()), value))
+
+
+def claim_feature_columns() -> list[Column]:
+    """Thirty-five claim look-back features computed inside each quote row.
+
+    The claims list and the effective date sit in the same row, so the
+    features need no shuffle: each is a filtered count, sum or minimum over
+    the list.  A quote without claims gets zero counts and 999 months.
+    """
+    eff = F.col("effectivedate")
+
+    def w(c, y):
+        return within_years(c["claim_date"], eff, y)
+
+    def md(c):
+        return c["driver_no"] == 1
+
+    def ad(c):
+        return c["driver_no"] != 1
 
-    aggs = []
+    def fault(c):
+        return c["at_fault"] == "Y"
+
+    def nonfault(c):
+        return c["at_fault"] == "N"
+
+    def other(c):
+        return ~c["claim_type"].isin("A", "W")
+
+    cols = []
     for y in (1, 5):
-        w = within_years(when_, eff, y)
-        aggs += [n(md & w).alias(f"claimmdl{y}y"), n(ad & w).alias(f"claimadl{y}y"),
-                 n(w).alias(f"claiml{y}y")]
+        cols += [_in_row("claims", lambda c: md(c) & w(c, y)).alias(f"claimmdl{y}y"),
+                 _in_row("claims", lambda c: ad(c) & w(c, y)).alias(f"claimadl{y}y"),
+                 _in_row("claims", lambda c: w(c, y)).alias(f"claiml{y}y")]
     for y in (1, 5):
-        w = within_years(when_, eff, y)
-        aggs += [n(md & w & fault).alias(f"claimfaultmdl{y}y"),
-                 n(ad & w & fault).alias(f"claimfaultadl{y}y"),
-                 n(w & fault).alias(f"claimfaultl{y}y")]
+        cols += [_in_row("claims", lambda c: md(c) & w(c, y) & fault(c)).alias(f"claimfaultmdl{y}y"),
+                 _in_row("claims", lambda c: ad(c) & w(c, y) & fault(c)).alias(f"claimfaultadl{y}y"),
+                 _in_row("claims", lambda c: w(c, y) & fault(c)).alias(f"claimfaultl{y}y")]
     for y in (1, 5):
-        w = within_years(when_, eff, y)
-        aggs += [n(md & w & nonfault).alias(f"claimnonfaultmdl{y}y"),
-                 n(ad & w & nonfault).alias(f"claimnonfaultadl{y}y"),
-                 n(w & nonfault).alias(f"claimnonfaultl{y}y")]
+        cols += [_in_row("claims", lambda c: md(c) & w(c, y) & nonfault(c))
+                 .alias(f"claimnonfaultmdl{y}y"),
+                 _in_row("claims", lambda c: ad(c) & w(c, y) & nonfault(c))
+                 .alias(f"claimnonfaultadl{y}y"),
+                 _in_row("claims", lambda c: w(c, y) & nonfault(c)).alias(f"claimnonfaultl{y}y")]
     for y in (1, 5):
-        w = within_years(when_, eff, y)
-        aggs += [F.ceil(F.sum(F.when(w, F.col("cost")).otherwise(0))).alias(f"claimcostl{y}y"),
-                 n(w & (ctype == "W")).alias(f"claimwindscreenl{y}y"),
-                 n(w & (ctype == "A")).alias(f"claimaccidentl{y}y"),
-                 n(w & (ctype == "W") & fault).alias(f"claimfaultwindscreenl{y}y"),
-                 n(w & (ctype == "A") & fault).alias(f"claimfaultaccidentl{y}y"),
-                 n(w & other).alias(f"claimotherl{y}y"),
-                 n(w & other & fault).alias(f"claimfaultotherl{y}y")]
-    since = months_since_floor(eff, when_)
-    aggs += [F.min(since).alias("claimmonthssince"),
-             F.min(F.when(md, since).otherwise(NO_EVENT_MONTHS)).alias("claimmdmonthssince"),
-             F.min(F.when(ad, since).otherwise(NO_EVENT_MONTHS)).alias("claimadmonthssince")]
-    return c.groupBy(*key).agg(*aggs)
+        cols += [F.ceil(_in_row("claims", lambda c: w(c, y), lambda c: c["cost"]))
+                 .alias(f"claimcostl{y}y"),
+                 _in_row("claims", lambda c: w(c, y) & (c["claim_type"] == "W"))
+                 .alias(f"claimwindscreenl{y}y"),
+                 _in_row("claims", lambda c: w(c, y) & (c["claim_type"] == "A"))
+                 .alias(f"claimaccidentl{y}y"),
+                 _in_row("claims", lambda c: w(c, y) & (c["claim_type"] == "W") & fault(c))
+                 .alias(f"claimfaultwindscreenl{y}y"),
+                 _in_row("claims", lambda c: w(c, y) & (c["claim_type"] == "A") & fault(c))
+                 .alias(f"claimfaultaccidentl{y}y"),
+                 _in_row("claims", lambda c: w(c, y) & other(c)).alias(f"claimotherl{y}y"),
+                 _in_row("claims", lambda c: w(c, y) & other(c) & fault(c))
+                 .alias(f"claimfaultotherl{y}y")]
+
+    def since(c):
+        return months_since_floor(eff, c["claim_date"])
+    cols += [F.coalesce(_row_min("claims", since), F.lit(NO_EVENT_MONTHS)).alias("claimmonthssince"),
+             F.coalesce(_row_min("claims", lambda c: F.when(md(c), since(c))
+                                 .otherwise(NO_EVENT_MONTHS)), F.lit(NO_EVENT_MONTHS))
+             .alias("claimmdmonthssince"),
+             F.coalesce(_row_min("claims", lambda c: F.when(ad(c), since(c))
+                                 .otherwise(NO_EVENT_MONTHS)), F.lit(NO_EVENT_MONTHS))
+             .alias("claimadmonthssince")]
+    return cols
+
+
+def conviction_feature_columns() -> list[Column]:
+    """Thirteen conviction features computed inside each quote row."""
+    eff = F.col("effectivedate")
+
+    def w(c, y):
+        return within_years(c["conviction_date"], eff, y)
+
+    def prefix(c):
+        return F.substring(c["code"], 1, 2)
+
+    cols = []
+    for y in (1, 5):
+        cols += [_in_row("convictions", lambda c: (c["driver_no"] == 1) & w(c, y))
+                 .alias(f"convictionmdl{y}y"),
+                 _in_row("convictions", lambda c: (c["driver_no"] != 1) & w(c, y))
+                 .alias(f"convictionadl{y}y"),
+                 _in_row("convictions", lambda c: w(c, y)).alias(f"convictionl{y}y")]
+
+    def since(c):
+        return months_since_floor(eff, c["conviction_date"])
+    cols += [
+        F.size(F.coalesce(F.col("convictions"), F.array())).cast("bigint").alias("convictiontotal"),
+        _in_row("convictions", lambda c: prefix(c) != SPEEDING_OFFENCE).alias("convictionnonspeeding"),
+        _in_row("convictions", lambda c: prefix(c).isin(*DANGEROUS_OFFENCES))
+        .alias("convictiondangerous"),
+        _in_row("convictions", lambda c: prefix(c) == INSURANCE_OFFENCE).alias("convictioninsurance"),
+        # This one is rounded where the others are floored, as the audit defines it.
+        F.coalesce(_row_min("convictions", lambda c: F.round(
+            F.months_between(eff, c["conviction_date"], False)).cast("int")),
+            F.lit(NO_EVENT_MONTHS)).alias("convictionmonthssince"),
+        F.coalesce(_row_min("convictions", lambda c: F.when(c["driver_no"] == 1, since(c))
+                            .otherwise(NO_EVENT_MONTHS)), F.lit(NO_EVENT_MONTHS))
+        .alias("convictionmdmonthssince"),
+        F.coalesce(_row_min("convictions", lambda c: F.when(c["driver_no"] != 1, since(c))
+                            .otherwise(NO_EVENT_MONTHS)), F.lit(NO_EVENT_MONTHS))
+        .alias("convictionadmonthssince")]
+    return cols
 
 
-def conviction_features(entities: DataFrame) -> DataFrame:
-    """Thirteen conviction features per quote: look-back counts by role,
-    offence classes and months since the latest."""
+def claim_features(entities: DataFrame) -> DataFrame:
+    """Claim features of every quote that declares at least one claim."""
     key = ["submissionnumber", *QUOTE_KEY]
-    c = entities.select(*key, "effectivedate", F.explode("convictions").alias("c")).select(
-        *key, "effectivedate", F.col("c.driver_no").alias("driver_no"),
-        F.col("c.conviction_date").alias("conviction_date"), F.col("c.code").alias("code"))
-    eff, when_ = F.col("effectivedate"), F.col("conviction_date")
-    md, ad = F.col("driver_no") == 1, F.col("driver_no") != 1
-    prefix = F.substring("code", 1, 2)
-
-    def n(cond: Column) -> Column:
-        return F.sum(F.when(cond, 1).otherwise(0))
+    return (entities.filter(F.size(F.coalesce("claims", F.array())) > 0)
+            .select(*key, *claim_feature_columns()))
 
-    aggs = []
-    for y in (1, 5):
-        w = within_years(when_, eff, y)
-        aggs += [n(md & w).alias(f"convictionmdl{y}y"), n(ad & w).alias(f"convictionadl{y}y"),
-                 n(w).alias(f"convictionl{y}y")]
-    since = months_since_floor(eff, when_)
-    aggs += [F.count(F.lit(1)).alias("convictiontotal"),
-             n(prefix != SPEEDING_OFFENCE).alias("convictionnonspeeding"),
-             n(prefix.isin(*DANGEROUS_OFFENCES)).alias("convictiondangerous"),
-             n(prefix == INSURANCE_OFFENCE).alias("convictioninsurance"),
-             # This one is rounded where the others are floored, as the audit defines it.
-             F.min(F.round(F.months_between(eff, when_, False)).cast("int"))
-             .alias("convictionmonthssince"),
-             F.min(F.when(md, since).otherwise(NO_EVENT_MONTHS)).alias("convictionmdmonthssince"),
-             F.min(F.when(ad, since).otherwise(NO_EVENT_MONTHS)).alias("convictionadmonthssince")]
-    return c.groupBy(*key).agg(*aggs)
+
+def conviction_features(entities: DataFrame) -> DataFrame:
+    """Conviction features of every quote that declares at least one conviction."""
+    key = ["submissionnumber", *QUOTE_KEY]
+    return (entities.filter(F.size(F.coalesce("convictions", F.array())) > 0)
+            .select(*key, *conviction_feature_columns()))
 
 
 # Postcode areas of each region.  An area is the first letter of a
@@ -487,7 +541,8 @@ def quote_features(entities: DataFrame, panel=PANEL_SCHEMES) -> DataFrame:
     """
     key = ["submissionnumber", *QUOTE_KEY]
     pol = entities.select(*key, "request_id", "rating_id", "response_id", "pncd",
-                          *POLICY_FIELDS, "dateofbirth")
+                          *POLICY_FIELDS, "dateofbirth", *claim_feature_columns(),
+                          *conviction_feature_columns())
     offers = offer_pivot(entities, panel)
     resp = entities.select(*QUOTE_KEY, "response_id", "offer_results") \
         .filter(F.size(F.coalesce("offer_results", F.array())) > 0)
@@ -506,20 +561,11 @@ def quote_features(entities: DataFrame, panel=PANEL_SCHEMES) -> DataFrame:
                      _lookup(F.col("covercode"), COVER_DESCRIPTIONS, UNDEFINED).alias("cover_code_mod"),
                      postcode_region(F.col("postcodefull")).alias("risk_area"))
     drv = driver_features(quote_drivers(entities)).drop("submissionnumber")
-    clm = claim_features(entities).drop("submissionnumber")
-    cnv = conviction_features(entities).drop("submissionnumber")
     crd = credit_features(entities.select(F.lit("request").alias("message_kind"), *QUOTE_KEY,
                                           "enrichment")) \
         .withColumnRenamed("score", "credit_score")
     f = (pol.join(offers, QUOTE_KEY).join(comm, QUOTE_KEY).join(sel, QUOTE_KEY)
-         .join(veh, QUOTE_KEY).join(drv, QUOTE_KEY)
-         .join(clm, QUOTE_KEY, "left").join(cnv, QUOTE_KEY, "left").join(crd, QUOTE_KEY, "left"))
-    zero_cols = [c for c in clm.columns + cnv.columns
-                 if c not in QUOTE_KEY and "monthssince" not in c]
-    month_cols = [c for c in clm.columns + cnv.columns if "monthssince" in c]
-    f = f.select(*[F.coalesce(F.col(c), F.lit(0)).alias(c) if c in zero_cols
-                   else F.coalesce(F.col(c), F.lit(NO_EVENT_MONTHS)).alias(c) if c in month_cols
-                   else F.col(c) for c in f.columns])
+         .join(veh, QUOTE_KEY).join(drv, QUOTE_KEY).join(crd, QUOTE_KEY, "left"))
     return f.withColumn("vulnerable", vulnerable_flag(
         F.col("age"), F.col("occupationcode"), F.col("credit_match"), F.col("credit_score"),
         F.col("insurancepaymenttype"), F.col("ukresidentyears")))

@@ -21,6 +21,11 @@ QUOTE_SCHEMA = ("quotes STRUCT<quote: ARRAY<STRUCT<brandID: STRING, "
                 "details: STRUCT<quoteReference: STRING>, pncdIndicator: STRING>>>, "
                 "_corrupt_record STRING")
 
+# Counts of pncdIndicator, quote and quoteReference elements and the text of the
+# first quoteReference, in one XPath 1.0 expression.
+_SUMMARY_XPATH = ("concat(count(//pncdIndicator), '\t', count(//quote), '\t', "
+                  "count(//quoteReference), '\t', string((//quoteReference)[1]))")
+
 # First quoteReference element found by text search (works on broken bodies).
 _REFERENCE_TEXT = r"<quoteReference(?:\s[^>]*)?>([^<]*)</quoteReference>"
 
@@ -44,18 +49,17 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     an empty one.  The new-business id is the first ``quoteReference`` in
     document order, trimmed and normalised to the submission form.
     """
-    ok = F.col("__ok")
-    has_pncd = F.when(ok, F.xpath_boolean("body", F.lit("boolean(//pncdIndicator)")))
-    valid = F.coalesce(ok & has_pncd, F.lit(False))
-    has_ref = F.xpath_boolean("body", F.lit("boolean(//quoteReference)"))
-    ref = F.trim(F.xpath_string("body", F.lit("(//quoteReference)[1]")))
-    nb = F.when(F.col("valid") & F.col("__has_ref"), new_business_id(F.col("__ref")))
+    # One XPath pass per well-formed body: counts and the first reference, joined by tabs.
+    summary = F.when(F.col("__ok"), F.xpath_string("body", F.lit(_SUMMARY_XPATH)))
+    parts = F.split(F.col("__s"), "\t", 4)
+    valid = F.coalesce(F.col("__ok") & (parts.getItem(0).cast("int") > 0), F.lit(False))
+    has_ref = parts.getItem(2).cast("int") > 0
+    nb = F.when(valid & has_ref, new_business_id(F.trim(parts.getItem(3))))
     return (responses.select("file_name", "body", well_formed(F.col("body")).alias("__ok"))
-            .select("file_name", "body", "__ok", valid.alias("valid"),
-                    F.when(ok, has_ref).alias("__has_ref"), F.when(ok, ref).alias("__ref"),
-                    F.when(ok, F.xpath_int("body", F.lit("count(//quote)"))).alias("n_quotes"))
+            .select("file_name", "__ok", summary.alias("__s"))
             .select("file_name", renewal_id(response_rn_raw(F.col("file_name")))
-                    .alias("rn_submission"), nb.alias("nb_submission"), "valid", "n_quotes"))
+                    .alias("rn_submission"), nb.alias("nb_submission"), valid.alias("valid"),
+                    parts.getItem(1).cast("int").alias("n_quotes")))
 
 
 def normalize_ids(responses: DataFrame) -> DataFrame:
