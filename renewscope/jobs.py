@@ -317,6 +317,11 @@ def case_breakdown(spark: SparkSession, base: str) -> DataFrame:
     return audit.case_breakdown(pairs, feats, t.pricing_message)
 
 
+def verdict_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs per verdict and incumbent brand."""
+    return audit.verdict_summary(case_breakdown(spark, base))
+
+
 def price_verdict(spark: SparkSession, base: str) -> DataFrame:
     df = case_breakdown(spark, base)
     return df.select("rn_submission", "nb_submission", "pncd", "cheapest_selected",

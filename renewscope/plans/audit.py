@@ -286,3 +286,16 @@ def case_breakdown(pairs: DataFrame, features: DataFrame, pricing_message: DataF
 def ordered_report(df: DataFrame, key: str = "rn_submission") -> DataFrame:
     """Sort a report by its renewal id; used at the sink only."""
     return df.orderBy(F.col(key).asc_nulls_last())
+
+
+def verdict_summary(cases: DataFrame) -> DataFrame:
+    """Pairs per verdict and incumbent brand, with their share of all pairs.
+
+    The headline of a run: how many renewals were priced compliantly, how
+    many were declined, and how many need review.
+    """
+    total = cases.agg(F.count(F.lit(1)).alias("n")).scalar()
+    return (cases.groupBy("result", "incumbent_brand")
+            .agg(F.count(F.lit(1)).alias("n_pairs"))
+            .select("result", "incumbent_brand", "n_pairs",
+                    F.round(F.col("n_pairs") / total, 4).alias("share")))

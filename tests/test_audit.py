@@ -78,3 +78,11 @@ def test_case_breakdown_keeps_every_pair_once(spark, sf_mid):
     assert len({(r.rn_submission, r.nb_submission) for r in rows}) == len(rows)
     assert {r.result for r in rows} <= set(audit.VERDICTS)
     assert len({r.result for r in rows}) >= 6
+
+
+def test_verdict_summary_adds_up(spark, sf_mid):
+    from renewscope.plans import audit as a
+    cases = jobs.case_breakdown(spark, sf_mid).cache()
+    rows = a.verdict_summary(cases).collect()
+    assert sum(r.n_pairs for r in rows) == cases.count()
+    assert abs(sum(r.share for r in rows) - 1.0) < 1e-3
