@@ -293,19 +293,21 @@ def invite_base(t: Tables, renewal_from: dt.date | None = None,
                  [F.col("quote_timestamp"), *nulls_last(F.col("submission_number")),
                   F.col("policy_key")])
     first = first.join(t.dim_product.select("product_key", "lob", "brand", "scheme"),
-                       "product_key")
-    anchors = first.select("policy_number", F.col("quote_timestamp").alias("invite_timestamp"))
-    addr = oldest_address_asof(anchors, t.address_history).drop("invite_timestamp")
-    base = first.join(addr, "policy_number")
-    prices = price_components(t.fact_quote, t.dim_context, t.dim_cost_type, quotes=base)
-    out = base.join(prices, QUOTE_TIME_KEY)
-    return out.select(
+                       "product_key").withColumnRenamed("quote_timestamp", "invite_timestamp")
+    # One linear chain: the address match carries the invite along, then the
+    # invite's own cost lines are joined and summed once per policy.
+    base = oldest_address_asof(first, t.address_history)
+    base_cols = [c for c in base.columns if c not in ("address_id", "createtime")]
+    lines = (invite_lines(t.fact_quote, t.dim_context)
+             .select(*QUOTE_TIME_KEY, "cost_type_key", "amount")
+             .join(t.dim_cost_type, "cost_type_key"))
+    priced = _component_sums(base.select(*base_cols).join(lines, QUOTE_TIME_KEY), base_cols)
+    return priced.select(
         "policy_key", "policy_number", "lob", "brand", "scheme", "broker_tenure", "renewal_date",
         F.col("submission_number").alias("invite_reference"),
         F.col("quote_datekey").alias("invite_datekey"),
         F.col("quote_timekey").alias("invite_timekey"),
-        F.to_date("quote_timestamp").alias("invite_date"),
-        F.col("quote_timestamp").alias("invite_timestamp"),
+        F.to_date("invite_timestamp").alias("invite_date"), "invite_timestamp",
         F.col("line1").alias("addressline1"), F.col("line2").alias("addressline2"),
         F.col("line3").alias("addressline3"), "city", "county", "postcode",
         *PRICE_COLUMNS)
@@ -369,14 +371,13 @@ def renewal_breakdown(t: Tables, renewal_from: dt.date | None = None,
                    *nulls_last(F.col("invite_quote_reference"))], payload=keep)
     chosen = chosen.withColumn("invite_date", F.to_date("invite_timestamp"))
     chosen = chosen.filter(_in_range(F.col("invite_date"), invite_from, invite_to))
-    keys = chosen.select(F.col("invite_policy_key").alias("policy_key"),
-                         F.col("invite_datekey").alias("quote_datekey"),
-                         F.col("invite_timekey").alias("quote_timekey"))
-    prices = (price_components(t.fact_quote, t.dim_context, t.dim_cost_type, quotes=keys)
-              .withColumnRenamed("policy_key", "invite_policy_key")
-              .withColumnRenamed("quote_datekey", "invite_datekey")
-              .withColumnRenamed("quote_timekey", "invite_timekey"))
-    out = chosen.join(prices, ["invite_policy_key", "invite_datekey", "invite_timekey"])
+    lines = (invite_lines(t.fact_quote, t.dim_context)
+             .select(F.col("policy_key").alias("invite_policy_key"),
+                     F.col("quote_datekey").alias("invite_datekey"),
+                     F.col("quote_timekey").alias("invite_timekey"), "cost_type_key", "amount")
+             .join(t.dim_cost_type, "cost_type_key"))
+    out = _component_sums(chosen.join(lines, ["invite_policy_key", "invite_datekey",
+                                              "invite_timekey"]), chosen.columns)
     return out.select(
         "policy_key", "policy_number", "lob", "brand", "scheme", "broker_tenure",
         "cover_end_date_key", "renewal_date",
