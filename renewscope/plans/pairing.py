@@ -95,32 +95,40 @@ def correlate_messages(stacked: DataFrame, pricing_message: DataFrame,
     """
     subs = stacked.select("submission", "date_created").distinct()
     ids = subs.select(F.col("submission").alias("quote_reference")).distinct()
-
-    def per_day(log: DataFrame, kind: str) -> DataFrame:
-        # Pre-aggregate per (reference, correlation, day) before any band join.
-        return (log.filter(F.col("message_kind") == kind)
-                .select("quote_reference", "correlation_id", "date_created", "message_id")
+    # Only days within one of a stacked day can matter; on a log partitioned
+    # by date_created these bounds prune the scan to those days.
+    bounds = subs.agg(F.date_sub(F.min("date_created"), 1).alias("lo"),
+                      F.date_add(F.max("date_created"), 1).alias("hi"))
+    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+
+    def per_day(log: DataFrame, kinds: list[str]) -> DataFrame:
+        # Pre-aggregate per (reference, correlation, day, kind) before any band join.
+        return (log.filter(F.col("message_kind").isin(*kinds)
+                           & F.col("date_created").between(lo, hi))
+                .select("quote_reference", "correlation_id", "date_created", "message_kind",
+                        "message_id")
                 .join(ids, "quote_reference", "left_semi")
-                .groupBy("quote_reference", "correlation_id", "date_created")
+                .groupBy("quote_reference", "correlation_id", "date_created", "message_kind")
                 .agg(F.min("message_id").alias("message_id")))
 
-    req = per_day(pricing_message, "request").select(
+    priced = per_day(pricing_message, ["request", "response"])
+    req = priced.filter(F.col("message_kind") == "request").select(
         F.col("quote_reference").alias("submission"), "date_created", "correlation_id",
         F.col("message_id").alias("request_id"))
     base = subs.join(req, ["submission", "date_created"], "left")
 
-    def banded(log: DataFrame, lo: int, hi: int, name: str) -> DataFrame:
+    def banded(log: DataFrame, lo_days: int, hi_days: int, name: str) -> DataFrame:
         m = log.select(F.col("quote_reference").alias("submission"), "correlation_id",
                        F.col("date_created").alias("__d"), "message_id")
         keys = base.select("submission", "date_created", "correlation_id").distinct()
         j = keys.join(m, ["submission", "correlation_id"])
-        j = j.filter((F.col("__d") >= F.date_add("date_created", lo))
-                     & (F.col("__d") <= F.date_add("date_created", hi)))
+        j = j.filter((F.col("__d") >= F.date_add("date_created", lo_days))
+                     & (F.col("__d") <= F.date_add("date_created", hi_days)))
         return (j.groupBy("submission", "date_created", "correlation_id")
                  .agg(F.min("message_id").alias(name)))
 
-    rating = banded(per_day(rating_message, "request"), 0, 1, "rating_id")
-    response = banded(per_day(pricing_message, "response"), -1, 0, "response_id")
+    rating = banded(per_day(rating_message, ["request"]), 0, 1, "rating_id")
+    response = banded(priced.filter(F.col("message_kind") == "response"), -1, 0, "response_id")
     keys = ["submission", "date_created", "correlation_id"]
     return (base.join(rating, keys, "left").join(response, keys, "left")
                 .select("submission", "date_created", "correlation_id", "request_id",
