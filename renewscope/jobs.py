@@ -333,9 +333,11 @@ def price_verdict(spark: SparkSession, base: str) -> DataFrame:
 # Reconciliation -----------------------------------------------------------------
 
 def _sides(spark: SparkSession, base: str):
+    """Both sides of every pair, built once and kept for all diffs of a job."""
     t = _t(spark, base)
-    sides = materialize(reconcile.side_requests(first_seen_dates(spark, base), t.pricing_message))
-    return t, sides
+    sides = reconcile.side_requests(first_seen_dates(spark, base), t.pricing_message)
+    rn, nb = reconcile.side_frames(sides, t.pricing_message, t.rating_message)
+    return t, materialize(rn), materialize(nb)
 
 
 def _as_of(t: Tables, as_of):
@@ -343,39 +345,39 @@ def _as_of(t: Tables, as_of):
 
 
 def diff_policy(spark: SparkSession, base: str) -> DataFrame:
-    t, sides = _sides(spark, base)
-    return reconcile.diff_policy(sides, t.pricing_message, t.rating_message)
+    t, rn, nb = _sides(spark, base)
+    return reconcile.diff_policy(rn, nb)
 
 
 def diff_drivers(spark: SparkSession, base: str) -> DataFrame:
-    t, sides = _sides(spark, base)
-    return reconcile.diff_drivers(sides, t.pricing_message, t.rating_message)
+    t, rn, nb = _sides(spark, base)
+    return reconcile.diff_drivers(rn, nb)
 
 
 def diff_counts(spark: SparkSession, base: str) -> DataFrame:
-    t, sides = _sides(spark, base)
-    return reconcile.diff_counts(sides, t.pricing_message)
+    t, rn, nb = _sides(spark, base)
+    return reconcile.diff_counts(rn, nb)
 
 
 def diff_claims(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    t, sides = _sides(spark, base)
-    return reconcile.diff_claims(sides, t.pricing_message, _as_of(t, as_of))
+    t, rn, nb = _sides(spark, base)
+    return reconcile.diff_claims(rn, nb, _as_of(t, as_of))
 
 
 def diff_convictions(spark: SparkSession, base: str) -> DataFrame:
-    t, sides = _sides(spark, base)
-    return reconcile.diff_convictions(sides, t.pricing_message)
+    t, rn, nb = _sides(spark, base)
+    return reconcile.diff_convictions(rn, nb)
 
 
 def issue_summary(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    t, sides = _sides(spark, base)
-    return reconcile.issue_summary(sides, t.pricing_message, t.rating_message, _as_of(t, as_of))
+    t, rn, nb = _sides(spark, base)
+    return reconcile.issue_summary(rn, nb, _as_of(t, as_of))
 
 
 def data_issues(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """Reconciliation report: field-level differences per pair."""
-    t, sides = _sides(spark, base)
-    return reconcile.data_issues(sides, t.pricing_message, t.rating_message, _as_of(t, as_of))
+    t, rn, nb = _sides(spark, base)
+    return reconcile.data_issues(rn, nb, _as_of(t, as_of))
 
 
 # Log readiness ----------------------------------------------------------------------

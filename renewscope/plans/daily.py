@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from renewscope.plans import audit, cohort, features, pairing, readiness, reconcile, requests
 from renewscope.sources import sinks
+from renewscope.session import materialize
 from renewscope.sources.tables import Tables
 
 # Renewal lead time of the daily cohort.
@@ -81,7 +82,8 @@ def daily_audit_run(t: Tables, run_date: dt.date, out_dir: str) -> list[tuple[st
     done.append(("price audit", spark.read.option("header", True).csv(c_path).count(), c_path))
 
     sides = reconcile.side_requests(seen, t.pricing_message)
-    issues = reconcile.data_issues(sides, t.pricing_message, t.rating_message, as_of)
+    rn, nb = reconcile.side_frames(sides, t.pricing_message, t.rating_message)
+    issues = reconcile.data_issues(materialize(rn), materialize(nb), as_of)
     d_path = sinks.write_report(issues, f"{out}/reports", "data_issues", run_date,
                                 "rn_submission")
     done.append(("reconciliation", spark.read.option("header", True).csv(d_path).count(), d_path))

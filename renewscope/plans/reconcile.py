@@ -117,6 +117,17 @@ def side_requests(pairs: DataFrame, pricing_message: DataFrame) -> DataFrame:
              .select(*PAIR_DATES, "rn_id", "nb_id"))
 
 
+def side_frames(sides: DataFrame, pricing_message: DataFrame,
+                rating_message: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(renewal side, new-business side): one row per pair each.
+
+    Every diff reads these two frames, so a job builds (and checkpoints) them
+    once instead of re-reading the logs per diff.
+    """
+    return (_side(sides, pricing_message, rating_message, "rn"),
+            _side(sides, pricing_message, rating_message, "nb"))
+
+
 def _side(sides: DataFrame, pricing_message: DataFrame, rating_message: DataFrame,
           side: str) -> DataFrame:
     """One side's request row plus its correlated rating request (may be NULL)."""
@@ -154,18 +165,17 @@ def _policy_values(s: DataFrame) -> DataFrame:
     return s.select(*PAIR, *[_default(k, v).alias(k) for k, v in cols.items()])
 
 
-def diff_policy(sides: DataFrame, pricing_message: DataFrame,
-                rating_message: DataFrame) -> DataFrame:
+def diff_policy(rn_side: DataFrame, nb_side: DataFrame) -> DataFrame:
     """0/1 flags for the policy and vehicle fields of each pair, plus two constant zeros.
 
     Fields neither log carries give NULL flags (not compared).
     """
-    rn = _policy_values(_side(sides, pricing_message, rating_message, "rn"))
-    nb = _policy_values(_side(sides, pricing_message, rating_message, "nb"))
+    rn = _policy_values(rn_side)
+    nb = _policy_values(nb_side)
     names = [c for c in rn.columns if c not in PAIR]
     rn = rn.select(*PAIR, *[F.col(c).alias(f"r_{c}") for c in names])
     nb = nb.select(*PAIR, *[F.col(c).alias(f"n_{c}") for c in names])
-    j = sides.select(*PAIR_DATES).join(rn, PAIR).join(nb, PAIR)
+    j = rn_side.select(*PAIR_DATES).join(rn, PAIR).join(nb, PAIR)
     out = []
     for f in POLICY_FIELDS + VEHICLE_FIELDS:
         if f in ALWAYS_EQUAL:
@@ -205,11 +215,10 @@ def side_drivers(s: DataFrame) -> DataFrame:
     return first.select(*PAIR, "driver_no", *[_default(k, v).alias(k) for k, v in vals.items()])
 
 
-def diff_drivers(sides: DataFrame, pricing_message: DataFrame,
-                 rating_message: DataFrame) -> DataFrame:
+def diff_drivers(rn_side: DataFrame, nb_side: DataFrame) -> DataFrame:
     """Twenty-five flags per driver number present on both sides of a pair."""
-    rn = side_drivers(_side(sides, pricing_message, rating_message, "rn"))
-    nb = side_drivers(_side(sides, pricing_message, rating_message, "nb"))
+    rn = side_drivers(rn_side)
+    nb = side_drivers(nb_side)
     names = [c for c in rn.columns if c not in PAIR and c != "driver_no"]
     rn = rn.select(*PAIR, "driver_no", *[F.col(c).alias(f"r_{c}") for c in names])
     nb = nb.select(*PAIR, "driver_no", *[F.col(c).alias(f"n_{c}") for c in names])
@@ -219,22 +228,19 @@ def diff_drivers(sides: DataFrame, pricing_message: DataFrame,
     return j.select(*PAIR, "driver_no", *out)
 
 
-def _requests(sides: DataFrame, pricing_message: DataFrame, side: str, *cols: str) -> DataFrame:
-    req = pricing_message.select(F.col("message_id").alias(f"{side}_id"), *cols)
-    return sides.select(*PAIR, f"{side}_id").join(req, f"{side}_id")
-
-
-def diff_counts(sides: DataFrame, pricing_message: DataFrame) -> DataFrame:
+def diff_counts(rn_side: DataFrame, nb_side: DataFrame) -> DataFrame:
     """Flags for differing numbers of drivers, claims and convictions per pair."""
+    frames = {"rn": rn_side, "nb": nb_side}
+
     def counts(side: str) -> DataFrame:
-        r = _requests(sides, pricing_message, side, "drivers", "claims", "convictions")
+        r = frames[side]
         nums = F.array_distinct(F.transform(F.coalesce("drivers", F.array()),
                                             lambda d: d["driver_no"]))
         return r.select(*PAIR,
                         F.size(F.filter(nums, lambda x: x.isNotNull())).alias(f"{side}_drivers"),
                         F.size(F.coalesce("claims", F.array())).alias(f"{side}_claims"),
                         F.size(F.coalesce("convictions", F.array())).alias(f"{side}_convictions"))
-    j = sides.select(*PAIR).join(counts("rn"), PAIR).join(counts("nb"), PAIR)
+    j = counts("rn").join(counts("nb"), PAIR)
     both = (F.col("rn_drivers") > 0) & (F.col("nb_drivers") > 0)
     return j.select(*PAIR, "rn_drivers", "nb_drivers",
                     F.when(both & (F.col("rn_drivers") != F.col("nb_drivers")), 1).otherwise(0)
@@ -245,18 +251,16 @@ def diff_counts(sides: DataFrame, pricing_message: DataFrame) -> DataFrame:
                     .alias("convictions_flag"))
 
 
-def recent_rn_claims(sides: DataFrame, pricing_message: DataFrame, as_of: Column) -> DataFrame:
+def recent_rn_claims(rn_side: DataFrame, as_of: Column) -> DataFrame:
     """Renewal-side claims dated on or after ``as_of`` minus five years."""
-    r = _requests(sides, pricing_message, "rn", "claims")
-    e = r.select(*PAIR, F.posexplode("claims").alias("pos", "c"))
+    e = rn_side.select(*PAIR, F.posexplode("claims").alias("pos", "c"))
     return e.filter(F.col("c.claim_date") >= F.add_months(as_of, -12 * RECENT_YEARS))
 
 
-def diff_claims(sides: DataFrame, pricing_message: DataFrame, as_of: Column) -> DataFrame:
+def diff_claims(rn_side: DataFrame, nb_side: DataFrame, as_of: Column) -> DataFrame:
     """Each recent renewal claim: is it missing on the NB side, or its whole-pound cost?"""
-    rn = recent_rn_claims(sides, pricing_message, as_of)
-    nb = (_requests(sides, pricing_message, "nb", "claims")
-          .select(*PAIR, F.explode("claims").alias("n")))
+    rn = recent_rn_claims(rn_side, as_of)
+    nb = nb_side.select(*PAIR, F.explode("claims").alias("n"))
     on = [rn[k] == nb[k] for k in PAIR] + [
         rn["c.driver_no"] == nb["n.driver_no"], rn["c.claim_type"] == nb["n.claim_type"],
         rn["c.claim_date"] == nb["n.claim_date"], rn["c.at_fault"] == nb["n.at_fault"]]
@@ -274,12 +278,10 @@ def diff_claims(sides: DataFrame, pricing_message: DataFrame, as_of: Column) ->
                       (1 - F.col("__same")).alias("cost_match"))
 
 
-def diff_convictions(sides: DataFrame, pricing_message: DataFrame) -> DataFrame:
+def diff_convictions(rn_side: DataFrame, nb_side: DataFrame) -> DataFrame:
     """Each renewal conviction against the same driver's NB convictions, best match."""
-    rn = (_requests(sides, pricing_message, "rn", "convictions")
-          .select(*PAIR, F.posexplode("convictions").alias("pos", "c")))
-    nb = (_requests(sides, pricing_message, "nb", "convictions")
-          .select(*PAIR, F.explode("convictions").alias("n")))
+    rn = rn_side.select(*PAIR, F.posexplode("convictions").alias("pos", "c"))
+    nb = nb_side.select(*PAIR, F.explode("convictions").alias("n"))
     on = [rn[k] == nb[k] for k in PAIR] + [rn["c.driver_no"] == nb["n.driver_no"]]
     j = rn.join(nb, on, "left").select(rn["rn_submission"], rn["nb_submission"], "pos", "c", "n")
     code = F.when(F.col("n").isNotNull() & (F.col("c.code") == F.col("n.code")), 0).otherwise(1)
@@ -340,29 +342,23 @@ DRIVER_SUMS = (("driver_dateofbirth", "dateofbirth"), ("driver_maritalstatus", "
                ("employmenttype_part", "employmenttype_part"))
 
 
-def _count_tails(sides: DataFrame, pricing_message: DataFrame, rating_message: DataFrame,
-                 as_of: Column) -> DataFrame:
+def _count_tails(rn_side: DataFrame, nb_side: DataFrame, as_of: Column) -> DataFrame:
     """Count flags and claim and conviction sums per pair (left-joinable)."""
-    drv_rn = side_drivers(_side(sides, pricing_message, rating_message, "rn")) \
-        .groupBy(*PAIR).agg(F.count("driver_no").alias("__dr"))
-    drv_nb = side_drivers(_side(sides, pricing_message, rating_message, "nb")) \
-        .groupBy(*PAIR).agg(F.count("driver_no").alias("__dn"))
-    clr = recent_rn_claims(sides, pricing_message, as_of).groupBy(*PAIR) \
-        .agg(F.count(F.lit(1)).alias("__clr"))
-    cln = (_requests(sides, pricing_message, "nb", "claims")
-           .select(*PAIR, F.size(F.coalesce("claims", F.array())).alias("__cln")))
-    conv = (_requests(sides, pricing_message, "rn", "convictions")
-            .select(*PAIR, F.size(F.coalesce("convictions", F.array())).alias("__cnr"))
-            .join(_requests(sides, pricing_message, "nb", "convictions")
-                  .select(*PAIR, F.size(F.coalesce("convictions", F.array())).alias("__cnn")),
-                  PAIR))
-    cl = diff_claims(sides, pricing_message, as_of).groupBy(*PAIR).agg(
+    # The cut-off is a column of the row: a subquery may not sit inside a lambda.
+    recent = F.filter(F.coalesce("claims", F.array()), lambda c: c["claim_date"] >= F.col("__cut"))
+    rn = rn_side.withColumn("__cut", F.add_months(as_of, -12 * RECENT_YEARS))
+    rn = rn.select(*PAIR, F.size(recent).alias("__clr"),
+                        F.size(F.coalesce("convictions", F.array())).alias("__cnr"))
+    nb = nb_side.select(*PAIR, F.size(F.coalesce("claims", F.array())).alias("__cln"),
+                        F.size(F.coalesce("convictions", F.array())).alias("__cnn"))
+    drv_rn = side_drivers(rn_side).groupBy(*PAIR).agg(F.count("driver_no").alias("__dr"))
+    drv_nb = side_drivers(nb_side).groupBy(*PAIR).agg(F.count("driver_no").alias("__dn"))
+    cl = diff_claims(rn_side, nb_side, as_of).groupBy(*PAIR).agg(
         F.sum("claim_match").alias("nb_claim_missing"),
         F.sum("cost_match").alias("nb_claim_wrong"))
-    cv = diff_convictions(sides, pricing_message).groupBy(*PAIR).agg(
+    cv = diff_convictions(rn_side, nb_side).groupBy(*PAIR).agg(
         F.sum("code_flag").alias("conv_code_wrong"), F.sum("date_flag").alias("conv_date_wrong"))
-    t = (sides.select(*PAIR).join(drv_rn, PAIR, "left").join(drv_nb, PAIR, "left")
-         .join(clr, PAIR, "left").join(cln, PAIR, "left").join(conv, PAIR, "left")
+    t = (rn.join(nb, PAIR).join(drv_rn, PAIR, "left").join(drv_nb, PAIR, "left")
          .join(cl, PAIR, "left").join(cv, PAIR, "left"))
     z = (lambda c: F.coalesce(F.col(c), F.lit(0)))
     return t.select(
@@ -374,28 +370,26 @@ def _count_tails(sides: DataFrame, pricing_message: DataFrame, rating_message: D
         "conv_code_wrong", "conv_date_wrong")
 
 
-def issue_summary(sides: DataFrame, pricing_message: DataFrame, rating_message: DataFrame,
-                  as_of: Column) -> DataFrame:
+def issue_summary(rn_side: DataFrame, nb_side: DataFrame, as_of: Column) -> DataFrame:
     """Twenty columns per pair: the pair, issue-group sums, count flags and sums."""
-    pol = diff_policy(sides, pricing_message, rating_message)
+    pol = diff_policy(rn_side, nb_side)
     base = pol.select(*PAIR_DATES, *[_s(*cols).alias(k) for k, cols in POLICY_GROUPS.items()])
-    drv = diff_drivers(sides, pricing_message, rating_message).groupBy(*PAIR).agg(
+    drv = diff_drivers(rn_side, nb_side).groupBy(*PAIR).agg(
         *[F.sum(_s(*cols)).alias(k) for k, cols in DRIVER_GROUPS.items()])
-    tails = _count_tails(sides, pricing_message, rating_message, as_of)
+    tails = _count_tails(rn_side, nb_side, as_of)
     j = base.join(tails, PAIR, "left").join(drv, PAIR, "left")
     return j.select(*PAIR_DATES, *POLICY_GROUPS, "driver_num_issue", "driver_issue",
                     "licence_issue", "part_emp_issue", "claim_num_issue", "nb_claim_missing",
                     "nb_claim_wrong", "conv_num_issue", "conv_code_wrong", "conv_date_wrong")
 
 
-def data_issues(sides: DataFrame, pricing_message: DataFrame, rating_message: DataFrame,
-                as_of: Column) -> DataFrame:
+def data_issues(rn_side: DataFrame, nb_side: DataFrame, as_of: Column) -> DataFrame:
     """Field-level differences per pair: 56 policy and vehicle columns, the driver
     count flag, 19 per-field driver sums, and claim and conviction columns."""
-    pol = diff_policy(sides, pricing_message, rating_message)
-    drv = diff_drivers(sides, pricing_message, rating_message).groupBy(*PAIR).agg(
+    pol = diff_policy(rn_side, nb_side)
+    drv = diff_drivers(rn_side, nb_side).groupBy(*PAIR).agg(
         *[F.sum(flag).alias(name) for name, flag in DRIVER_SUMS])
-    tails = _count_tails(sides, pricing_message, rating_message, as_of)
+    tails = _count_tails(rn_side, nb_side, as_of)
     j = pol.join(tails, PAIR, "left").join(drv, PAIR, "left")
     return j.select(*pol.columns, "driver_num_issue", *[n for n, _ in DRIVER_SUMS],
                     "claim_num_issue", "nb_claim_missing", "nb_claim_wrong", "conv_num_issue",

@@ -18,11 +18,12 @@ def test_exact_diffs(spark, which, request, tmp_path):
     pairs = spark.read.parquet(str(tmp_path / "pairs"))
     t = jobs._t(spark, base)
     sides = reconcile.side_requests(pairs, t.pricing_message)
+    rn, nb = reconcile.side_frames(sides, t.pricing_message, t.rating_message)
     as_of = jobs.newest_day(t.pricing_message)
     checks = {
-        "diff_counts": reconcile.diff_counts(sides, t.pricing_message),
-        "diff_claims": reconcile.diff_claims(sides, t.pricing_message, as_of),
-        "diff_convictions": reconcile.diff_convictions(sides, t.pricing_message),
+        "diff_counts": reconcile.diff_counts(rn, nb),
+        "diff_claims": reconcile.diff_claims(rn, nb, as_of),
+        "diff_convictions": reconcile.diff_convictions(rn, nb),
     }
     for name, df in checks.items():
         n = _same(df, _duck(base, tmp_path / "pairs", sql.load(name)))
@@ -32,16 +33,17 @@ def test_exact_diffs(spark, which, request, tmp_path):
 
 def test_quote_against_itself_has_no_differences(spark, sf_mid):
     t = jobs._t(spark, sf_mid)
-    sides = jobs._sides(spark, sf_mid)[1]
+    sides = reconcile.side_requests(jobs.first_seen_dates(spark, sf_mid), t.pricing_message)
     same = sides.select(F.col("rn_submission"), F.col("rn_submission").alias("nb_submission"),
                         "rn_date_created", F.col("rn_date_created").alias("nb_date_created"),
                         "rn_id", F.col("rn_id").alias("nb_id")).distinct()
-    conv = reconcile.diff_convictions(same, t.pricing_message)
+    rn, nb = reconcile.side_frames(same, t.pricing_message, t.rating_message)
+    conv = reconcile.diff_convictions(rn, nb)
     assert conv.filter("code_flag + date_flag > 0 AND code IS NOT NULL "
                        "AND conviction_date IS NOT NULL").count() == 0
-    counts = reconcile.diff_counts(same, t.pricing_message)
+    counts = reconcile.diff_counts(rn, nb)
     assert counts.filter("drivers_flag + claims_flag + convictions_flag > 0").count() == 0
-    pol = reconcile.diff_policy(same, t.pricing_message, t.rating_message)
+    pol = reconcile.diff_policy(rn, nb)
     # A flag can only be raised where the field is NULL on the quote itself.
     row = pol.agg(*[F.sum(c).alias(c) for c in ("originalchanneltype", "effectivedate",
                                                  "covercode", "model")]).first()
