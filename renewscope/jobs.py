@@ -190,7 +190,8 @@ def pairs_and_rejects(spark: SparkSession, base: str, run_date=None):
     t = _t(spark, base)
     day = F.lit(run_date) if run_date is not None else newest_invite_day(t)
     invites = pairing.invite_submissions(t.fact_quote, t.dim_context)
-    return pairing.pair_submissions(t.quote_response, invites, day)
+    parsed = materialize(documents.parse_responses(t.quote_response))
+    return pairing.pair_submissions(parsed, invites, day)
 
 
 def pair_submissions(spark: SparkSession, base: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewscope.plans import audit, cohort, features, pairing, readiness, reconcile, requests
-from renewscope.sources import sinks
+from renewscope.sources import documents, sinks
 from renewscope.session import materialize
 from renewscope.sources.tables import Tables
 
@@ -56,7 +56,8 @@ def daily_audit_run(t: Tables, run_date: dt.date, out_dir: str) -> list[tuple[st
         (F.col("run_date") == F.lit(run_date)) & (F.col("kind") == "request")).count(), folder))
 
     invites = pairing.invite_submissions(t.fact_quote, t.dim_context)
-    pairs, rejects = pairing.pair_submissions(t.quote_response, invites, F.lit(run_date))
+    parsed = materialize(documents.parse_responses(t.quote_response))
+    pairs, rejects = pairing.pair_submissions(parsed, invites, F.lit(run_date))
     p_path = sinks.write_report(pairs, f"{out}/reports", "pairs", run_date, "rn_submission")
     r_path = sinks.write_report(rejects, f"{out}/reports", "rejected_responses", run_date,
                                 "file_name")

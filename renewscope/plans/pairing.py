@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from renewscope.functions.text import renewal_id, response_rn_raw
 from renewscope.operators.top1 import top1
 from renewscope.plans.cohort import invite_lines
-from renewscope.sources.documents import parse_responses, shred_quotes
+from renewscope.sources.documents import shred_quotes
 
 # The pricing log is trusted from this day on.
 LOG_START = dt.date(2021, 12, 1)
@@ -33,15 +33,16 @@ def invite_submissions(fact_quote: DataFrame, dim_context: DataFrame) -> DataFra
             .filter(F.col("rn_submission").isNotNull()).distinct())
 
 
-def pair_submissions(responses: DataFrame, invites: DataFrame,
+def pair_submissions(parsed: DataFrame, invites: DataFrame,
                      run_date: Column) -> tuple[DataFrame, DataFrame]:
-    """(pairs, rejects) for one run.
+    """(pairs, rejects) for one run, from the per-file reply summary.
 
+    ``parsed`` is ``parse_responses`` of the reply files; parsing is the
+    costly step, so callers keep its result when they read it more than once.
     Pairs are valid replies whose renewal id is an invite submission, both
     dated ``run_date``.  Rejects list every other file with its reason:
     ``invalid`` (malformed or no ``pncdIndicator``) or ``not an invite``.
     """
-    parsed = parse_responses(responses)
     marked = parsed.join(invites.withColumn("__inv", F.lit(True)), "rn_submission", "left")
     pairs = (marked.filter(F.col("valid") & F.col("__inv").isNotNull())
              .select("rn_submission", "nb_submission",

@@ -7,10 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall-clock, AQE on (skew splitting and
 # partition coalescing), and ANSI-safe string-to-date handling done explicitly.
+# The jobs build plans of several thousand column expressions; capturing the
+# Python call site of each one (DataFrame debugging) costs several JVM round
+# trips per expression, so it is off.
 JOB_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Nested-row steps (array look-backs, exploded entities) cost far more CPU
+    # per byte than flat ones, so a small shuffle is not merged into a single
+    # task; large shuffles are still sized by the advisory partition size.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

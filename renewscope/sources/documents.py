@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewscope.functions.text import new_business_id, renewal_id, response_rn_raw
+from renewscope.operators.spread import spread
 
 _SCREEN = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
@@ -47,8 +48,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     Valid means well-formed with at least one ``pncdIndicator`` element, even
     an empty one.  The new-business id is the first ``quoteReference`` in
-    document order, trimmed and normalised to the submission form.
+    document order, trimmed and normalised to the submission form.  Parsing
+    is the costly part, so the files are spread over every core first.
     """
+    responses = spread(responses.select("file_name", "body"), "file_name")
     # One XPath pass per well-formed body: counts and the first reference, joined by tabs.
     summary = F.when(F.col("__ok"), F.xpath_string("body", F.lit(_SUMMARY_XPATH)))
     parts = F.split(F.col("__s"), "\t", 4)

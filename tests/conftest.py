@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import os
-import sys
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from renewscope.session import build_session  # noqa: E402
+from renewscope.session import build_session
 
 
 def data_root() -> Path:
