@@ -36,11 +36,14 @@ def completed_years(start: Column | str, end: Column | str) -> Column:
     return (F.year(end) - F.year(start) - F.when(not_reached, 1).otherwise(0)).cast("int")
 
 
-def within_years(event: Column, effective: Column, years: int) -> Column:
+# The look-back rules below are SQL text: they are used inside lambda
+# expressions over list elements, which are cheapest to build as SQL.
+
+def within_years_sql(event: str, effective: str, years: int) -> str:
     """``event + years >= effective``: no upper bound, so future events count."""
-    return F.add_months(event, 12 * years) >= effective
+    return f"add_months({event}, {12 * years}) >= {effective}"
 
 
-def months_since_floor(effective: Column, event: Column) -> Column:
+def months_since_floor_sql(effective: str, event: str) -> str:
     """Floored months from ``event`` to ``effective``."""
-    return F.floor(F.months_between(effective, event, False))
+    return f"floor(months_between({effective}, {event}, false))"

@@ -29,7 +29,6 @@ def slot_pivot(df: DataFrame, keys: Sequence[str], slots: dict[str, Column],
                      F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)],
                               *[F.col(f) for f in fields]).alias("__row"))
     wide = rows.groupBy(*keys).pivot("__slot", list(slots)).agg(F.min("__row"))
-    out = [F.col(k) for k in keys]
-    for name in slots:
-        out += [F.col(name).getField(f).alias(f"{name}_{f}") for f in fields]
-    return wide.select(*out)
+    out = [f"`{k}`" for k in keys]
+    out += [f"`{name}`.`{f}` AS `{name}_{f}`" for name in slots for f in fields]
+    return wide.selectExpr(*out)

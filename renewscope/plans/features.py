@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from renewscope.functions.dates import completed_years, months_since_floor, parse_day_first, \
-    within_years
+from renewscope.functions.dates import completed_years, months_since_floor_sql, parse_day_first, \
+    within_years_sql
 from renewscope.operators.slots import slot_pivot
 from renewscope.operators.top1 import top1
 
@@ -335,17 +335,38 @@ def driver_features(drivers: DataFrame) -> DataFrame:
     )
 
 
-def _in_row(items: str, cond, value=None) -> Column:
-    """Count (or sum of ``value``) over the list elements meeting ``cond``."""
-    kept = F.filter(F.coalesce(F.col(items), F.array()), cond)
+# The look-back features are many small expressions over each row's lists.
+# They are written as SQL text: one expression is then one call to the JVM,
+# where building it from Python lambdas costs dozens.
+
+def _in_row(items: str, var: str, cond: str, value: str | None = None) -> str:
+    """SQL: count (or sum of ``value``) over the list elements meeting ``cond``.
+
+    ``cond`` and ``value`` are SQL over the element ``var`` and the row.
+    """
+    kept = f"filter(coalesce({items}, array()), {var} -> {cond})"
     if value is None:
-        return F.size(kept).cast("bigint")
-    return F.aggregate(kept, F.lit(0).cast("decimal(22,2)"),
-                       lambda acc, x: (acc + F.coalesce(value(x), F.lit(0))).cast("decimal(22,2)"))
+        return f"cast(size({kept}) as bigint)"
+    return (f"aggregate({kept}, cast(0 as decimal(22,2)), "
+            f"(acc, {var}) -> cast(acc + coalesce({value}, 0) as decimal(22,2)))")
+
+
+def _row_min(items: str, var: str, value: str, name: str) -> Column:
+    """Least ``value`` over the list, else the no-event sentinel."""
+    return F.expr(f"coalesce(array_min(transform(coalesce({items}, array()), {var} -> {value})), "
+                  f"{NO_EVENT_MONTHS}) AS {name}")
+
+
+def _sql_list(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
 
+def _within_years(event: str, years: int) -> str:
+    return within_years_sql(event, "effectivedate", years)
 
-def _row_min(items: str, value) -> Column:
-    return F.array_min(F.transform(F.coalesce(F.col(items), F.array()), value))
+
+def _months_since_floor(event: str) -> str:
+    return months_since_floor_sql("effectivedate", event)
 
 
 def claim_feature_columns() -> list[Column]:
@@ -355,104 +376,74 @@ def claim_feature_columns() -> list[Column]:
     features need no shuffle: each is a filtered count, sum or minimum over
     the list.  A quote without claims gets zero counts and 999 months.
     """
-    eff = F.col("effectivedate")
-
-    def w(c, y):
-        return within_years(c["claim_date"], eff, y)
-
-    def md(c):
-        return c["driver_no"] == 1
-
-    def ad(c):
-        return c["driver_no"] != 1
+    md, ad = "cl.driver_no = 1", "cl.driver_no != 1"
+    fault, nonfault = "cl.at_fault = 'Y'", "cl.at_fault = 'N'"
+    windscreen, accident = "cl.claim_type = 'W'", "cl.claim_type = 'A'"
+    other = "NOT cl.claim_type IN ('A', 'W')"
 
-    def fault(c):
-        return c["at_fault"] == "Y"
-
-    def nonfault(c):
-        return c["at_fault"] == "N"
-
-    def other(c):
-        return ~c["claim_type"].isin("A", "W")
+    def n(name: str, *conds: str) -> Column:
+        return F.expr(f"{_in_row('claims', 'cl', ' AND '.join(conds))} AS {name}")
 
     cols = []
     for y in (1, 5):
-        cols += [_in_row("claims", lambda c: md(c) & w(c, y)).alias(f"claimmdl{y}y"),
-                 _in_row("claims", lambda c: ad(c) & w(c, y)).alias(f"claimadl{y}y"),
-                 _in_row("claims", lambda c: w(c, y)).alias(f"claiml{y}y")]
+        w = _within_years("cl.claim_date", y)
+        cols += [n(f"claimmdl{y}y", md, w), n(f"claimadl{y}y", ad, w), n(f"claiml{y}y", w)]
     for y in (1, 5):
-        cols += [_in_row("claims", lambda c: md(c) & w(c, y) & fault(c)).alias(f"claimfaultmdl{y}y"),
-                 _in_row("claims", lambda c: ad(c) & w(c, y) & fault(c)).alias(f"claimfaultadl{y}y"),
-                 _in_row("claims", lambda c: w(c, y) & fault(c)).alias(f"claimfaultl{y}y")]
+        w = _within_years("cl.claim_date", y)
+        cols += [n(f"claimfaultmdl{y}y", md, w, fault), n(f"claimfaultadl{y}y", ad, w, fault),
+                 n(f"claimfaultl{y}y", w, fault)]
     for y in (1, 5):
-        cols += [_in_row("claims", lambda c: md(c) & w(c, y) & nonfault(c))
-                 .alias(f"claimnonfaultmdl{y}y"),
-                 _in_row("claims", lambda c: ad(c) & w(c, y) & nonfault(c))
-                 .alias(f"claimnonfaultadl{y}y"),
-                 _in_row("claims", lambda c: w(c, y) & nonfault(c)).alias(f"claimnonfaultl{y}y")]
+        w = _within_years("cl.claim_date", y)
+        cols += [n(f"claimnonfaultmdl{y}y", md, w, nonfault),
+                 n(f"claimnonfaultadl{y}y", ad, w, nonfault),
+                 n(f"claimnonfaultl{y}y", w, nonfault)]
     for y in (1, 5):
-        cols += [F.ceil(_in_row("claims", lambda c: w(c, y), lambda c: c["cost"]))
-                 .alias(f"claimcostl{y}y"),
-                 _in_row("claims", lambda c: w(c, y) & (c["claim_type"] == "W"))
-                 .alias(f"claimwindscreenl{y}y"),
-                 _in_row("claims", lambda c: w(c, y) & (c["claim_type"] == "A"))
-                 .alias(f"claimaccidentl{y}y"),
-                 _in_row("claims", lambda c: w(c, y) & (c["claim_type"] == "W") & fault(c))
-                 .alias(f"claimfaultwindscreenl{y}y"),
-                 _in_row("claims", lambda c: w(c, y) & (c["claim_type"] == "A") & fault(c))
-                 .alias(f"claimfaultaccidentl{y}y"),
-                 _in_row("claims", lambda c: w(c, y) & other(c)).alias(f"claimotherl{y}y"),
-                 _in_row("claims", lambda c: w(c, y) & other(c) & fault(c))
-                 .alias(f"claimfaultotherl{y}y")]
-
-    def since(c):
-        return months_since_floor(eff, c["claim_date"])
-    cols += [F.coalesce(_row_min("claims", since), F.lit(NO_EVENT_MONTHS)).alias("claimmonthssince"),
-             F.coalesce(_row_min("claims", lambda c: F.when(md(c), since(c))
-                                 .otherwise(NO_EVENT_MONTHS)), F.lit(NO_EVENT_MONTHS))
-             .alias("claimmdmonthssince"),
-             F.coalesce(_row_min("claims", lambda c: F.when(ad(c), since(c))
-                                 .otherwise(NO_EVENT_MONTHS)), F.lit(NO_EVENT_MONTHS))
-             .alias("claimadmonthssince")]
+        w = _within_years("cl.claim_date", y)
+        cols += [F.expr(f"ceil({_in_row('claims', 'cl', w, value='cl.cost')}) AS claimcostl{y}y"),
+                 n(f"claimwindscreenl{y}y", w, windscreen),
+                 n(f"claimaccidentl{y}y", w, accident),
+                 n(f"claimfaultwindscreenl{y}y", w, windscreen, fault),
+                 n(f"claimfaultaccidentl{y}y", w, accident, fault),
+                 n(f"claimotherl{y}y", w, other),
+                 n(f"claimfaultotherl{y}y", w, other, fault)]
+    since = _months_since_floor("cl.claim_date")
+    cols += [_row_min("claims", "cl", since, "claimmonthssince"),
+             _row_min("claims", "cl", f"CASE WHEN {md} THEN {since} ELSE {NO_EVENT_MONTHS} END",
+                      "claimmdmonthssince"),
+             _row_min("claims", "cl", f"CASE WHEN {ad} THEN {since} ELSE {NO_EVENT_MONTHS} END",
+                      "claimadmonthssince")]
     return cols
 
 
 def conviction_feature_columns() -> list[Column]:
     """Thirteen conviction features computed inside each quote row."""
-    eff = F.col("effectivedate")
-
-    def w(c, y):
-        return within_years(c["conviction_date"], eff, y)
+    prefix = "substring(cv.code, 1, 2)"
 
-    def prefix(c):
-        return F.substring(c["code"], 1, 2)
+    def n(name: str, *conds: str) -> Column:
+        return F.expr(f"{_in_row('convictions', 'cv', ' AND '.join(conds))} AS {name}")
 
     cols = []
     for y in (1, 5):
-        cols += [_in_row("convictions", lambda c: (c["driver_no"] == 1) & w(c, y))
-                 .alias(f"convictionmdl{y}y"),
-                 _in_row("convictions", lambda c: (c["driver_no"] != 1) & w(c, y))
-                 .alias(f"convictionadl{y}y"),
-                 _in_row("convictions", lambda c: w(c, y)).alias(f"convictionl{y}y")]
-
-    def since(c):
-        return months_since_floor(eff, c["conviction_date"])
+        w = _within_years("cv.conviction_date", y)
+        cols += [n(f"convictionmdl{y}y", "cv.driver_no = 1", w),
+                 n(f"convictionadl{y}y", "cv.driver_no != 1", w),
+                 n(f"convictionl{y}y", w)]
+    since = _months_since_floor("cv.conviction_date")
     cols += [
-        F.size(F.coalesce(F.col("convictions"), F.array())).cast("bigint").alias("convictiontotal"),
-        _in_row("convictions", lambda c: prefix(c) != SPEEDING_OFFENCE).alias("convictionnonspeeding"),
-        _in_row("convictions", lambda c: prefix(c).isin(*DANGEROUS_OFFENCES))
-        .alias("convictiondangerous"),
-        _in_row("convictions", lambda c: prefix(c) == INSURANCE_OFFENCE).alias("convictioninsurance"),
+        F.expr("cast(size(coalesce(convictions, array())) as bigint) AS convictiontotal"),
+        n("convictionnonspeeding", f"{prefix} != '{SPEEDING_OFFENCE}'"),
+        n("convictiondangerous", f"{prefix} IN ({_sql_list(DANGEROUS_OFFENCES)})"),
+        n("convictioninsurance", f"{prefix} = '{INSURANCE_OFFENCE}'"),
         # This one is rounded where the others are floored, as the audit defines it.
-        F.coalesce(_row_min("convictions", lambda c: F.round(
-            F.months_between(eff, c["conviction_date"], False)).cast("int")),
-            F.lit(NO_EVENT_MONTHS)).alias("convictionmonthssince"),
-        F.coalesce(_row_min("convictions", lambda c: F.when(c["driver_no"] == 1, since(c))
-                            .otherwise(NO_EVENT_MONTHS)), F.lit(NO_EVENT_MONTHS))
-        .alias("convictionmdmonthssince"),
-        F.coalesce(_row_min("convictions", lambda c: F.when(c["driver_no"] != 1, since(c))
-                            .otherwise(NO_EVENT_MONTHS)), F.lit(NO_EVENT_MONTHS))
-        .alias("convictionadmonthssince")]
+        _row_min("convictions", "cv",
+                 "cast(round(months_between(effectivedate, cv.conviction_date, false)) as int)",
+                 "convictionmonthssince"),
+        _row_min("convictions", "cv",
+                 f"CASE WHEN cv.driver_no = 1 THEN {since} ELSE {NO_EVENT_MONTHS} END",
+                 "convictionmdmonthssince"),
+        _row_min("convictions", "cv",
+                 f"CASE WHEN cv.driver_no != 1 THEN {since} ELSE {NO_EVENT_MONTHS} END",
+                 "convictionadmonthssince")]
     return cols
 
 
