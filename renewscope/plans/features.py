@@ -200,14 +200,16 @@ def quote_entities(chosen: DataFrame, pricing_message: DataFrame,
     (drivers, claims, convictions, enrichment, offers) with the response's
     offer results beside them.
     """
+    # The filing day is a join key, so on a log partitioned by day dynamic
+    # partition pruning reads only the chosen days' nested columns.
     req = pricing_message.select(
-        F.col("message_id").alias("request_id"), F.col("date_created").alias("__d"), "pncd",
+        F.col("message_id").alias("request_id"), "date_created", "pncd",
         "policy", "vehicle", "drivers", "claims", "convictions", "enrichment", "offers")
     rat = rating_message.select(F.col("message_id").alias("rating_id"),
                                 F.col("drivers").alias("__rd"),
                                 F.col("vehicle.postcode").alias("postcodefull"))
     res = pricing_message.select(F.col("message_id").alias("response_id"), "offer_results")
-    q = (chosen.join(req, "request_id").filter(F.col("__d") == F.col("date_created"))
+    q = (chosen.join(req, ["request_id", "date_created"])
          .join(rat, "rating_id").join(res, "response_id", "left"))
     proposer = F.get(F.filter("__rd", lambda d: F.coalesce(d["driver_no"], F.lit(1)) == 1), 0)
     q = q.withColumn("dateofbirth", parse_day_first(proposer["birth_date"])) \
