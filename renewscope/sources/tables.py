@@ -27,18 +27,23 @@ class Tables:
     """Lazy handles on the input tables under one folder.
 
     ``Tables(spark, "/data/day").fact_quote`` is a DataFrame; nothing is read
-    until an action runs.
+    until an action runs.  Each table is resolved once per instance (file
+    listing and schema), and every use in a job shares that one relation.
     """
 
     def __init__(self, spark: SparkSession, base: str, paths: dict | None = None):
         self.spark = spark
         self.base = base
         self.paths = dict(paths or {})
+        self._frames: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        if name in self.paths:
-            return self.spark.read.parquet(self.paths[name])
-        return read_table(self.spark, self.base, name)
+        if name not in self._frames:
+            if name in self.paths:
+                self._frames[name] = self.spark.read.parquet(self.paths[name])
+            else:
+                self._frames[name] = read_table(self.spark, self.base, name)
+        return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_NAMES:
