@@ -187,7 +187,10 @@ def normalize_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pairs_and_rejects(spark: SparkSession, base: str, run_date=None):
-    t = _t(spark, base)
+    return _pairs_and_rejects(_t(spark, base), run_date)
+
+
+def _pairs_and_rejects(t: Tables, run_date=None):
     day = F.lit(run_date) if run_date is not None else newest_invite_day(t)
     invites = pairing.invite_submissions(t.fact_quote, t.dim_context)
     parsed = materialize(documents.parse_responses(t.quote_response))
@@ -199,9 +202,12 @@ def pair_submissions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def first_seen_dates(spark: SparkSession, base: str) -> DataFrame:
+    return _first_seen(_t(spark, base))
+
+
+def _first_seen(t: Tables) -> DataFrame:
     """Pairs dated by first appearance; small, reused by every later step, so kept."""
-    t = _t(spark, base)
-    return materialize(pairing.first_seen_dates(pair_submissions(spark, base), t.pricing_message))
+    return materialize(pairing.first_seen_dates(_pairs_and_rejects(t)[0], t.pricing_message))
 
 
 def stack_sides(spark: SparkSession, base: str) -> DataFrame:
@@ -210,7 +216,11 @@ def stack_sides(spark: SparkSession, base: str) -> DataFrame:
 
 def correlate_messages(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return pairing.correlate_messages(stack_sides(spark, base), t.pricing_message,
+    return _correlated(t, _first_seen(t))
+
+
+def _correlated(t: Tables, seen: DataFrame) -> DataFrame:
+    return pairing.correlate_messages(pairing.stack_sides(seen), t.pricing_message,
                                       t.rating_message)
 
 
@@ -243,9 +253,13 @@ def completed_years(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quote_entities(spark: SparkSession, base: str) -> DataFrame:
-    """Nested entities of every quote the pairs' correlation chose."""
     t = _t(spark, base)
-    chosen = features.chosen_quotes(correlate_messages(spark, base))
+    return _entities(t, _first_seen(t))
+
+
+def _entities(t: Tables, seen: DataFrame) -> DataFrame:
+    """Nested entities of every quote the pairs' correlation chose."""
+    chosen = features.chosen_quotes(_correlated(t, seen))
     return materialize(features.quote_entities(chosen, t.pricing_message, t.rating_message))
 
 
@@ -270,9 +284,10 @@ def quote_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _audit_inputs(spark: SparkSession, base: str):
+    """Tables, dated pairs and the pairs' quote features, each built once per job."""
     t = _t(spark, base)
-    pairs = first_seen_dates(spark, base)
-    feats = materialize(features.quote_features(quote_entities(spark, base)))
+    pairs = _first_seen(t)
+    feats = materialize(features.quote_features(_entities(t, pairs)))
     return t, pairs, feats
 
 
@@ -336,7 +351,7 @@ def price_verdict(spark: SparkSession, base: str) -> DataFrame:
 def _sides(spark: SparkSession, base: str):
     """Both sides of every pair, built once and kept for all diffs of a job."""
     t = _t(spark, base)
-    sides = reconcile.side_requests(first_seen_dates(spark, base), t.pricing_message)
+    sides = reconcile.side_requests(_first_seen(t), t.pricing_message)
     rn, nb = reconcile.side_frames(sides, t.pricing_message, t.rating_message)
     return t, materialize(rn), materialize(nb)
 
