@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each exactly-defined query returns.
+"""Oracle SQL (DuckDB dialect) stating what each exactly-defined query returns.
 
 Each file reads the input tables registered as views under their own names.
 Tests run the file in DuckDB and compare its rows with the Spark result.
@@ -15,6 +15,6 @@ def load(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of all reference statements."""
+    """Names of all oracle statements."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql"))

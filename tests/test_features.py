@@ -1,4 +1,4 @@
-"""Quote features: whole-log features against reference SQL, and the wide
+"""Quote features: whole-log features against oracle SQL, and the wide
 feature table against a brute-force reading of the nested rows."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""First-seen dates, stacking and message correlation against reference SQL.
+"""First-seen dates, stacking and message correlation against oracle SQL.
 
 The pairs come from the Spark pairing job and are handed to DuckDB as a view.
 """

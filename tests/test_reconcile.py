@@ -1,4 +1,4 @@
-"""Reconciliation: exact diffs against reference SQL, and self-comparison properties."""
+"""Reconciliation: exact diffs against oracle SQL, and self-comparison properties."""
 
 from __future__ import annotations
 
