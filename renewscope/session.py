@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +64,33 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return conf_dir
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate tables that the driver and all executors see.
+
+    It is the checkpoint folder.  Where none is set, a local session gets a
+    temporary one; on a cluster that would be a different folder on each
+    machine, so the job stops instead.
+    """
+    found = checkpoint_dir(spark)
+    if found:
+        return found.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    return checkpoint_dir(spark).rstrip("/")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new table in the shared folder and read back.
+
+    It cuts the lineage as a checkpoint does, and keeps columns apart, so that
+    later steps read only those they use.
+    """
+    path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a frame that several branches of a job reuse.
 
