@@ -26,13 +26,13 @@ def powers(n: int) -> np.ndarray:
 
 LETTER = mixed(np.arange(1, 257, dtype=np.uint64))
 LETTER[65:91] = LETTER[97:123]
-LETTER[SPACE] = 0
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash of every word, the first word of each text (and the end), and each word's start byte; null counts as empty.
 
-    The fourth array has the byte at which each text starts, and the end.
+    The fourth array has the byte at which each text starts, and the end.  ``space``
+    tells which bytes part words.
     """
     texts = pc.fill_null(texts.cast(pa.string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
@@ -40,7 +40,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(0, np.int64), offsets - offsets[0]
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    inside = ~SPACE[data]
+    inside = ~space[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     opening = offsets[:-1][offsets[:-1] < len(data)]
@@ -50,7 +50,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), starts, offsets
     lengths = np.diff(starts, append=len(data))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    values = LETTER[data[starts[0]:]] * powers(int(lengths.max()))[place]
+    values = np.where(inside[starts[0]:], LETTER[data[starts[0]:]], np.uint64(0)) * powers(int(lengths.max()))[place]
     return mixed(np.add.reduceat(values, starts - starts[0])), np.searchsorted(starts, offsets), starts, offsets
 
 
