@@ -33,3 +33,12 @@ def components(edges: DataFrame) -> DataFrame:
         if now == before:
             return edges.withColumnRenamed("v", "low").union(edges.select(F.col("v").alias("u"), F.col("v").alias("low")).distinct())
         before = now
+
+
+def extended(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels ``groups(u, low)`` after adding ``links(u, v)``; only links between groups count, once each."""
+    label = [groups.select(F.col("u").alias(c), F.col("low").alias(f"of_{c}")) for c in ("u", "v")]
+    between = links.join(label[0], "u", "left").join(label[1], "v", "left")
+    upper = components(between.select(F.coalesce("of_u", "u").alias("u"), F.coalesce("of_v", "v").alias("v")))
+    every = groups.union(upper.select("u", F.col("u").alias("low"))).distinct()
+    return stored(every.join(upper.select(F.col("u").alias("low"), F.col("low").alias("lower")), "low", "left").select("u", F.coalesce("lower", "low").alias("low")), "groups")

@@ -6,7 +6,7 @@ the start.  For the others:
 1. A set of a given size class differs from any similar set in a bounded number
    of shingles, so when the hash space is cut into more parts than that, some
    part is equal in both.  Sets that share such a part meet in a run.
-2. Each set is compared with the lowest set it meets.  Groups of copies then hang
+2. Each set is compared with the lowest set of its runs.  Groups of copies then hang
    together without comparing all their pairs.
 3. Runs that still hold several groups are searched by signature trees.  Nodes
    hold the OR of their sets' bitmaps and their size range; two nodes are
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renewscope.llm.batches import slices
-from renewscope.llm.components import components
+from renewscope.llm.components import components, extended
 from renewscope.llm.words import mixed, shingles, word_hashes
 from renewscope.session import stored
 
@@ -220,6 +220,26 @@ def searched(runs: DataFrame, similarity: Similarity) -> DataFrame:
     return runs.groupBy("run").applyInArrow(search, "u long, v long").distinct()
 
 
+def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those of ``pairs(u, v)`` that lie in different groups."""
+    label = [groups.select(F.col("u").alias(c), F.col("low").alias(f"of_{c}")) for c in ("u", "v")]
+    found = pairs.join(label[0], "u", "left").join(label[1], "v", "left")
+    return found.where(F.coalesce("of_u", "u") != F.coalesce("of_v", "v")).select("u", "v")
+
+
+def open_runs(runs: DataFrame, groups: DataFrame, described: DataFrame) -> DataFrame:
+    """Members (run, set_id, low, n_shingles, bitmap) of runs of three sets or more that hold several groups.
+
+    Runs of two are settled by comparing their sets.  Of runs with the same members one is taken.
+    """
+    members = runs.select("run", F.col("other").alias("set_id")).union(runs.select("run", "low").distinct())
+    members = members.join(groups.withColumnRenamed("u", "set_id"), "set_id", "left").withColumn("low", F.coalesce("low", "set_id"))
+    found = members.groupBy("run").agg(F.min("low").alias("a"), F.max("low").alias("b"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("members"))
+    wanted = found.where("a <> b AND n > 2").groupBy("n", "members").agg(F.min("run").alias("run")).select("run")
+    bitmaps = described.where("parts IS NOT NULL").select("set_id", "n_shingles", "bitmap")
+    return stored(members.join(wanted, "run"), "open").join(bitmaps, "set_id").dropDuplicates(["run", "set_id"])
+
+
 def near_groups(docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents by chains of similar texts: ``key``, n_shingles and component_id.
 
@@ -230,20 +250,18 @@ def near_groups(docs: DataFrame, similarity: Similarity = Similarity(), key: str
     """
     described = stored(describe(docs, similarity, key, text), "sets")
     runs = stored(met(described), "runs")
-    sets = described.where("parts IS NOT NULL").groupBy("set_id").agg(F.min(F.struct("text_key", "n_shingles", "bitmap")).alias("of")).select("set_id", "of.*")
-    first = runs.groupBy("other").agg(F.min("low").alias("u")).withColumnRenamed("other", "v")
-    involved = runs.select(F.col("low").alias("set_id")).union(runs.select("other")).distinct().join(sets, "set_id")
-    shingled = stored(sets_of(docs, involved.select("text_key", "set_id"), similarity, text), "shingles")
-    links = stored(similar(first, shingled, similarity), "links")
-    groups = components(links)
-
-    members = runs.select("run", F.col("other").alias("set_id")).union(runs.select("run", "low").distinct())
-    members = members.join(groups.withColumnRenamed("u", "set_id"), "set_id", "left").withColumn("low", F.coalesce("low", "set_id"))
-    open_runs = members.groupBy("run").agg(F.min("low").alias("a"), F.max("low").alias("b")).where("a <> b").select("run")
-    pairs = searched(members.join(open_runs, "run").join(sets.drop("text_key"), "set_id"), similarity).join(first, ["u", "v"], "left_anti")
-    more = stored(similar(pairs, shingled, similarity), "links")
-    if not more.isEmpty():
-        groups = components(links.union(more))
+    pairs = runs.select(F.col("low").alias("u"), F.col("other").alias("v")).distinct()
+    involved = pairs.select("u").union(pairs.select("v")).distinct().withColumnRenamed("u", "set_id")
+    texts = described.where("parts IS NOT NULL").groupBy("set_id").agg(F.min("text_key").alias("text_key"))
+    shingled = stored(sets_of(docs, texts.join(involved, "set_id"), similarity, text), "shingles")
+
+    # Each set with the lowest one it meets, then with the lowest of its other runs, if they are still apart.
+    first = pairs.groupBy("v").agg(F.min("u").alias("u")).select("u", "v")
+    groups = stored(components(stored(similar(first, shingled, similarity), "links")), "groups")
+    second = apart(pairs, groups).join(first, ["u", "v"], "left_anti")
+    groups = extended(groups, stored(similar(second, shingled, similarity), "links"))
+    rest = searched(open_runs(runs, groups, described), similarity).join(pairs, ["u", "v"], "left_anti")
+    groups = extended(groups, stored(similar(rest, shingled, similarity), "links"))
 
     own = F.coalesce("low", "set_id")
     labelled = described.drop("bitmap", "parts").join(groups.withColumnRenamed("u", "set_id"), "set_id", "left").withColumn("group", own)
