@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from renewscope.llm.batches import Encoded, slices
-from renewscope.llm.merges import Merges, byte_chars
+from renewscope.llm.merges import Merges, byte_chars, spans
 from renewscope.llm.pieces import Splitter
 
 
@@ -52,24 +52,22 @@ class WordEncoder:
         self.merges, self.splitter = merges or Merges(tokenizer_json), Splitter(tokenizer_json)
 
     def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        pieces: list[bytes] = []
-        whole: list[tuple[int, int]] = []  # special tokens: position among the pieces, id
+        number: dict[bytes | int, int] = {}  # of each distinct piece or special token
+        which: list[int] = []
         per_word = np.empty(len(words), dtype=np.int64)
         for i, word in enumerate(words):
             found = self.splitter.split(word)
-            for piece in found:
-                if isinstance(piece, int):
-                    whole.append((len(pieces), piece))
-                    piece = b"."
-                pieces.append(piece)
+            which += [number.setdefault(piece, len(number)) for piece in found]
             per_word[i] = len(found)
-        ids, counts = self.merges.encode(pieces)
-        if whole:
-            at, special = np.array(whole).T
-            ids[(np.cumsum(counts) - counts)[at]] = special
-        total = np.concatenate([[0], np.cumsum(counts)])
+        special = [(i, piece) for piece, i in number.items() if isinstance(piece, int)]
+        ids, counts = self.merges.encode([b"." if isinstance(piece, int) else piece for piece in number])
+        starts = np.cumsum(counts) - counts
+        for i, token in special:
+            ids[starts[i]] = token
+        place = np.array(which, dtype=np.int64)
+        total = np.concatenate([[0], np.cumsum(counts[place])])
         bounds = np.concatenate([[0], np.cumsum(per_word)])
-        return ids, np.diff(total[bounds])
+        return ids[spans(starts[place], counts[place])], np.diff(total[bounds])
 
 
 class Decoder:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import re
-import unicodedata
 
 import regex
 from tokenizers import Tokenizer
@@ -48,11 +47,13 @@ class Splitter:
         return out
 
     def _plain(self, text: str) -> list[bytes]:
-        if text.isascii() and text.isalpha():
-            return [(text.lower() if self.folds else text).encode()]
-        if max(text) < "ɐ":
+        if max(text) < "ɐ":  # nothing here combines, so NFC changes nothing
             if self.folds:
-                text = unicodedata.normalize("NFC", text).lower()
+                text = text.lower()
+            if text.isalpha():
+                return [text.encode()]
+            if text[:-1].isalpha() and text[-1] in ".,":
+                return [text[:-1].encode(), text[-1].encode()]
             return [p.encode() for p in self.find(text)]
         if self.normalizer:
             text = self.normalizer.normalize_str(text)

@@ -27,14 +27,15 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         padded[b // BLOCK, :len(part)] = part
     flat = padded.ravel()
     selector = np.full(len(flat), ESCAPE, dtype=np.int8)
-    most, reach = flat, 1  # the bits that any of the next `reach` values has
+    # Bits of the widest of the next `reach` values; a double may round a value up, never down.
+    most, reach = np.frexp(flat.astype(np.float64))[1].astype(np.uint8), 1
     for s in reversed(range(len(LAYOUT))):
         n, bits = LAYOUT[s]
         while reach < n:
             step = min(reach, n - reach)
-            most = np.concatenate([most[:-step] | most[step:], most[-step:]])
+            most = np.concatenate([np.maximum(most[:-step], most[step:]), most[-step:]])
             reach += step
-        selector[most < np.uint64(1 << bits)] = s
+        selector[most <= bits] = s
     at = np.arange(n_blocks) * width
     ends = at + np.minimum(BLOCK, len(values) - np.arange(n_blocks) * BLOCK)
     block, places = np.arange(n_blocks), []

@@ -40,7 +40,8 @@ class Counter:
 
     def count(self, strings: list[str]) -> np.ndarray:
         totals = np.zeros(len(strings), dtype=np.int64)
-        rest: list[bytes] = []
+        rest: dict[bytes, int] = {}  # the number of each distinct piece to merge
+        which: list[int] = []
         owner: list[int] = []
         whole, split = self.whole, self.splitter.split
         for i, string in enumerate(strings):
@@ -49,11 +50,11 @@ class Counter:
                 if isinstance(piece, int) or piece in whole:
                     n += 1
                 else:
-                    rest.append(piece)
+                    which.append(rest.setdefault(piece, len(rest)))
                     owner.append(i)
             totals[i] = n
-        _, counts = self.merges.encode(rest)
-        return totals + np.bincount(np.array(owner, dtype=np.int64), counts, len(strings)).astype(np.int64)
+        _, counts = self.merges.encode(list(rest))
+        return totals + np.bincount(np.array(owner, dtype=np.int64), counts[np.array(which, dtype=np.int64)], len(strings)).astype(np.int64)
 
     def column(self, texts: pa.Array) -> np.ndarray:
         """Tokens of each text; null counts as empty."""
