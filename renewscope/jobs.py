@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from renewscope.plans import audit, cohort, daily, features, pairing, readiness, reconcile, \
     requests, risk
 from renewscope.sources import sinks
-from renewscope.session import checkpoint_dir, materialize
+from renewscope.session import materialize, shared_folder
 from renewscope.streaming import arrivals
 from renewscope.sources import documents
 from renewscope.sources import codes
@@ -352,7 +352,7 @@ def _sides(spark: SparkSession, base: str):
     """Both sides of every pair, built once and kept for all diffs of a job."""
     t = _t(spark, base)
     sides = reconcile.side_requests(_first_seen(t), t.pricing_message)
-    rn, nb = reconcile.side_frames(sides, t.pricing_message, t.rating_message)
+    rn, nb = reconcile.side_frames(sides, t.pricing_message, t.rating_message, t.pricing_detail)
     return t, materialize(rn), materialize(nb)
 
 
@@ -416,11 +416,9 @@ def pricing_log_arrivals(spark: SparkSession, base: str, work_dir: str | None =
     """Stream the pricing log to its end and report arrivals per day and kind.
 
     The stream's checkpoint and partial counts live under ``work_dir``, by
-    default the session's checkpoint folder, else a folder under the SQL
-    warehouse (both shared storage on a cluster).
+    default the session's checkpoint folder.
     """
-    work = work_dir or checkpoint_dir(spark) or \
-        f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_streaming"
+    work = work_dir or shared_folder(spark)
     return arrivals.pricing_log_arrivals(spark, f"{base.rstrip('/')}/pricing_message.parquet",
                                          work)
 
@@ -457,10 +455,6 @@ def build_requests(spark: SparkSession, base: str) -> DataFrame:
     return requests.build_requests(t, _run_ts(t), newest_day(t.rating_message))
 
 
-def _work_dir(spark: SparkSession) -> str:
-    return checkpoint_dir(spark) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}"
-
-
 def store_request_documents(spark: SparkSession, base: str, folder: str | None = None,
                             run_date=None) -> DataFrame:
     """Store the day's request and response documents; returns what the day holds."""
@@ -469,7 +463,7 @@ def store_request_documents(spark: SparkSession, base: str, folder: str | None =
 
     t = _t(spark, base)
     day = run_date or dt.date.fromisoformat(str(newest_invite_day_value(t)))
-    folder = folder or f"{_work_dir(spark)}/documents-{uuid.uuid4().hex}"
+    folder = folder or f"{shared_folder(spark)}/documents-{uuid.uuid4().hex}"
     reqs = build_requests(spark, base).select(F.lit("request").alias("kind"), "file_name",
                                               "request_id", "body")
     resp = t.quote_response.select(F.lit("response").alias("kind"), "file_name",
@@ -490,5 +484,5 @@ def daily_audit_run(spark: SparkSession, base: str, run_date=None,
 
     t = _t(spark, base)
     day = run_date or daily.default_run_date(t)
-    out = out_dir or f"{_work_dir(spark)}/audit-{uuid.uuid4().hex}"
+    out = out_dir or f"{shared_folder(spark)}/audit-{uuid.uuid4().hex}"
     return daily.run_summary(spark, day, daily.daily_audit_run(t, day, out))

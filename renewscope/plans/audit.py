@@ -20,10 +20,8 @@ PANEL_INSURERS = (("VAN11", "VAN12"), ("VAN21", "VAN22"), ("VAN31", "VAN32"))
 
 # Commission of a declined offer.
 DECLINED_COMMISSION = 99999
-# An offer with commission above this cannot be the cheapest, and counts as
-# this price when the cheapest is taken.
+# An offer with commission above this cannot be the cheapest.
 INELIGIBLE_COMMISSION = 9000
-INELIGIBLE_PRICE = 9999
 # Invited commission above this means the renewal was declined.
 RENEWAL_DECLINED_COMMISSION = 9500
 
@@ -81,10 +79,8 @@ def invited_price(pairs: DataFrame, feats: DataFrame) -> DataFrame:
 
 
 def _eligible(net: Column, commission: Column) -> Column:
-    """The net, or the ineligible price when declined, missing or over the cap."""
-    return (F.when(commission.isNull(), F.lit(INELIGIBLE_PRICE))
-             .when(commission > INELIGIBLE_COMMISSION, F.lit(INELIGIBLE_PRICE))
-             .otherwise(F.coalesce(net, F.lit(INELIGIBLE_PRICE)))).cast(MONEY)
+    """The net, or NULL when the offer is declined or has no commission."""
+    return F.when(commission <= INELIGIBLE_COMMISSION, net).cast(MONEY)
 
 
 def cheapest_offer(pairs: DataFrame, feats: DataFrame) -> DataFrame:
@@ -94,7 +90,8 @@ def cheapest_offer(pairs: DataFrame, feats: DataFrame) -> DataFrame:
     of the incumbent's brand (HP when the incumbent is HP, else HD), the
     eligibility test using the plain commission for both.  Its commission is
     found by equal net in the order incumbent, HP panel, HD panel; its
-    scheme in the order own-brand net, own-brand PNCD net, incumbent.
+    scheme in the order own-brand net, own-brand PNCD net, incumbent.  All are
+    NULL when no offer is eligible.
     """
     f = feats.select(F.col("submissionnumber").alias("rn_submission"), "*")
     a = pairs.select("rn_submission").join(f, "rn_submission", "left")
@@ -131,7 +128,7 @@ def cheapest_offer(pairs: DataFrame, feats: DataFrame) -> DataFrame:
                     (F.col("incumbent_brand") == brand)
                 scheme = F.when(cond, F.lit(pair[idx])) if scheme is None else \
                     scheme.when(cond, F.lit(pair[idx]))
-    scheme = scheme.otherwise(F.col("incumbent_scheme"))
+    scheme = scheme.when(cn.isNotNull() | cp.isNotNull(), F.col("incumbent_scheme"))
     a = a.withColumn("__cc", comm).withColumn("__ccp", comm_p)
     return a.select(
         "rn_submission", scheme.alias("cheapest_scheme"),

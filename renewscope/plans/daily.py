@@ -83,7 +83,7 @@ def daily_audit_run(t: Tables, run_date: dt.date, out_dir: str) -> list[tuple[st
     done.append(("price audit", spark.read.option("header", True).csv(c_path).count(), c_path))
 
     sides = reconcile.side_requests(seen, t.pricing_message)
-    rn, nb = reconcile.side_frames(sides, t.pricing_message, t.rating_message)
+    rn, nb = reconcile.side_frames(sides, t.pricing_message, t.rating_message, t.pricing_detail)
     issues = reconcile.data_issues(materialize(rn), materialize(nb), as_of)
     d_path = sinks.write_report(issues, f"{out}/reports", "data_issues", run_date,
                                 "rn_submission")

@@ -66,8 +66,8 @@ def _stand_in(name: str) -> Column:
     if name == "modifiedind":
         return F.when(F.size(F.coalesce(c, F.array())) > 0, "Y").otherwise("N")
     return c
-# Fields neither log carries: their flags are NULL (not compared).
-NOT_LOGGED = ("alarmimmobiliser", "coverperiod", "driversallowed", "ownedmonths", "ownedyears",
+# Fields that only the pricing log's further details carry.
+IN_DETAILS = ("alarmimmobiliser", "coverperiod", "driversallowed", "ownedmonths", "ownedyears",
               "vehicleage", "internalrackingshelving", "signwritten", "refrigerated")
 
 DRIVER_FIELDS = ("driverprn", "relationshiptoproposer", "dateofbirth", "ukresidencydate",
@@ -77,7 +77,7 @@ DRIVER_FIELDS = ("driverprn", "relationshiptoproposer", "dateofbirth", "ukreside
                  "publicliability", "membertradeorganisation", "employersbusiness_full",
                  "occupationcode_full", "employmenttype_full", "companyestablished",
                  "employersbusiness_part", "occupationcode_part", "employmenttype_part")
-DRIVER_NOT_LOGGED = ("anydriverpolicy", "publicliability", "membertradeorganisation",
+DRIVER_IN_DETAILS = ("anydriverpolicy", "publicliability", "membertradeorganisation",
                      "companyestablished")
 
 RECENT_YEARS = 5
@@ -102,10 +102,14 @@ def side_requests(pairs: DataFrame, pricing_message: DataFrame) -> DataFrame:
     A side's request is the least pricing request of its submission filed on
     its first-seen day.
     """
+    p = pairs.select(*PAIR_DATES).distinct()
+    wanted = p.select(F.col("rn_submission").alias("quote_reference"),
+                      F.col("rn_date_created").alias("date_created")).union(
+        p.select("nb_submission", "nb_date_created")).distinct()
     req = (pricing_message.filter(F.col("message_kind") == "request")
+           .join(wanted, ["quote_reference", "date_created"], "left_semi")
            .groupBy("quote_reference", "date_created")
            .agg(F.min("message_id").alias("message_id")))
-    p = pairs.select(*PAIR_DATES).distinct()
     rn = req.select(F.col("quote_reference").alias("rn_submission"),
                     F.col("date_created").alias("rn_date_created"),
                     F.col("message_id").alias("rn_id"))
@@ -117,20 +121,23 @@ def side_requests(pairs: DataFrame, pricing_message: DataFrame) -> DataFrame:
              .select(*PAIR_DATES, "rn_id", "nb_id"))
 
 
-def side_frames(sides: DataFrame, pricing_message: DataFrame,
-                rating_message: DataFrame) -> tuple[DataFrame, DataFrame]:
+def side_frames(sides: DataFrame, pricing_message: DataFrame, rating_message: DataFrame,
+                pricing_detail: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(renewal side, new-business side): one row per pair each.
 
     Every diff reads these two frames, so a job builds (and checkpoints) them
     once instead of re-reading the logs per diff.
     """
-    return (_side(sides, pricing_message, rating_message, "rn"),
-            _side(sides, pricing_message, rating_message, "nb"))
+    return (_side(sides, pricing_message, rating_message, pricing_detail, "rn"),
+            _side(sides, pricing_message, rating_message, pricing_detail, "nb"))
 
 
 def _side(sides: DataFrame, pricing_message: DataFrame, rating_message: DataFrame,
-          side: str) -> DataFrame:
-    """One side's request row plus its correlated rating request (may be NULL)."""
+          pricing_detail: DataFrame, side: str) -> DataFrame:
+    """One side's request row, its further details and its correlated rating request.
+
+    The last two may be NULL.
+    """
     req = pricing_message.select(F.col("message_id").alias(f"{side}_id"), "quote_reference",
                                  "correlation_id", F.col("date_created").alias("__d"),
                                  "policy", "vehicle", "drivers", "claims", "convictions")
@@ -147,7 +154,9 @@ def _side(sides: DataFrame, pricing_message: DataFrame, rating_message: DataFram
     rv = rating_message.select(F.col("message_id").alias("__rid"),
                                F.struct("vehicle", "ncd", "modifications", "hazardous_goods",
                                         "drivers").alias("__rv"))
-    return first.join(rv, "__rid", "left")
+    details = pricing_detail.select(F.col("message_id").alias(f"{side}_id"),
+                                    F.struct("vehicle", "drivers").alias("__pd"))
+    return first.join(rv, "__rid", "left").join(details, f"{side}_id", "left")
 
 
 def _policy_values(s: DataFrame) -> DataFrame:
@@ -156,19 +165,18 @@ def _policy_values(s: DataFrame) -> DataFrame:
     cols = {f: F.col(f"policy.{f}") for f in POLICY_FIELDS if f not in ALWAYS_EQUAL
             and f != "dateofbirth"}
     cols["dateofbirth"] = parse_day_first(proposer["birth_date"])
-    pricing_vehicle = set(s.schema["vehicle"].dataType.fieldNames())
     for f in VEHICLE_FIELDS:
-        if f in ALWAYS_EQUAL or f in NOT_LOGGED:
+        if f in ALWAYS_EQUAL:
             continue
-        cols[f] = _stand_in(f) if f in RATING_STAND_INS else (
-            F.col(f"vehicle.{f}") if f in pricing_vehicle else F.lit(None))
+        cols[f] = F.col(f"__pd.vehicle.{f}") if f in IN_DETAILS else (
+            _stand_in(f) if f in RATING_STAND_INS else F.col(f"vehicle.{f}"))
     return s.select(*PAIR, *[_default(k, v).alias(k) for k, v in cols.items()])
 
 
 def diff_policy(rn_side: DataFrame, nb_side: DataFrame) -> DataFrame:
     """0/1 flags for the policy and vehicle fields of each pair, plus two constant zeros.
 
-    Fields neither log carries give NULL flags (not compared).
+    A value missing on either side, or on both, is a mismatch.
     """
     rn = _policy_values(rn_side)
     nb = _policy_values(nb_side)
@@ -180,8 +188,6 @@ def diff_policy(rn_side: DataFrame, nb_side: DataFrame) -> DataFrame:
     for f in POLICY_FIELDS + VEHICLE_FIELDS:
         if f in ALWAYS_EQUAL:
             out.append(F.lit(0).alias(f))
-        elif f in NOT_LOGGED:
-            out.append(F.lit(None).cast("int").alias(f))
         else:
             out.append(_flag(F.col(f"r_{f}"), F.col(f"n_{f}")).alias(f))
     return j.select(*PAIR_DATES, *out)
@@ -189,9 +195,10 @@ def diff_policy(rn_side: DataFrame, nb_side: DataFrame) -> DataFrame:
 
 def side_drivers(s: DataFrame) -> DataFrame:
     """One row per driver number of a side: pricing fields plus rating-log ones."""
-    e = s.select(*PAIR, F.posexplode("drivers").alias("pos", "d"), "__rv")
-    e = e.select(*PAIR, "pos", F.col("d.driver_no").alias("driver_no"), "d", "__rv")
-    first = top1(e, [*PAIR, "driver_no"], [F.col("pos")], payload=["d", "__rv"])
+    e = s.select(*PAIR, F.posexplode("drivers").alias("pos", "d"), "__rv", "__pd")
+    e = e.select(*PAIR, "pos", F.col("d.driver_no").alias("driver_no"), "d", "__rv", "__pd")
+    first = top1(e, [*PAIR, "driver_no"], [F.col("pos")], payload=["d", "__rv", "__pd"])
+    more = F.get(F.filter("__pd.drivers", lambda r: r["driver_no"] == F.col("driver_no")), 0)
     rd = F.get(F.filter("__rv.drivers", lambda r: r["driver_no"] == F.col("driver_no")), 0)
     vals = {
         "driverprn": F.col("driver_no"),
@@ -211,6 +218,7 @@ def side_drivers(s: DataFrame) -> DataFrame:
         "employersbusiness_part": F.col("d.employersbusiness_part"),
         "occupationcode_part": F.col("d.occupationcode_part"),
         "employmenttype_part": F.col("d.employmenttype_part"),
+        **{f: more[f] for f in DRIVER_IN_DETAILS},
     }
     return first.select(*PAIR, "driver_no", *[_default(k, v).alias(k) for k, v in vals.items()])
 
@@ -223,8 +231,7 @@ def diff_drivers(rn_side: DataFrame, nb_side: DataFrame) -> DataFrame:
     rn = rn.select(*PAIR, "driver_no", *[F.col(c).alias(f"r_{c}") for c in names])
     nb = nb.select(*PAIR, "driver_no", *[F.col(c).alias(f"n_{c}") for c in names])
     j = rn.join(nb, [*PAIR, "driver_no"])
-    out = [F.lit(None).cast("int").alias(f) if f in DRIVER_NOT_LOGGED
-           else _flag(F.col(f"r_{f}"), F.col(f"n_{f}")).alias(f) for f in DRIVER_FIELDS]
+    out = [_flag(F.col(f"r_{f}"), F.col(f"n_{f}")).alias(f) for f in DRIVER_FIELDS]
     return j.select(*PAIR, "driver_no", *out)
 
 

@@ -21,12 +21,11 @@ from renewscope.functions.text import clean_conviction_code
 from renewscope.operators.nested import prune_column
 from renewscope.operators.top1 import top1
 from renewscope.plans import risk
+from renewscope.session import materialize
 from renewscope.sources.codes import code_lookup, load_code_table
 
-# Licence type every request declares, and the most modifications a request
-# can carry (more drop them all), as the quoting template requires.
+# Licence type every request declares.
 REQUEST_LICENCE_TYPE = "F_FM"
-MAX_MODIFICATIONS = 7
 # Days a request's timestamp lies ahead of the run.
 REQUEST_TIMESTAMP_DAYS = 30
 # Constant claim and conviction attributes of a prior-loss record.
@@ -55,8 +54,7 @@ def _by_driver(df: DataFrame, name: str, record: Column) -> DataFrame:
 
 
 def nest_risk(matched: DataFrame, rating_message: DataFrame, pricing_match: DataFrame,
-              excess: DataFrame, cohort: DataFrame, codes: DataFrame, as_of: Column,
-              max_modifications: int = MAX_MODIFICATIONS) -> DataFrame:
+              excess: DataFrame, cohort: DataFrame, codes: DataFrame, as_of: Column) -> DataFrame:
     """One nested risk row per invite with a proposer.
 
     Vehicle with cover, no-claims and modifications; the proposer with
@@ -108,8 +106,7 @@ def nest_risk(matched: DataFrame, rating_message: DataFrame, pricing_match: Data
                  _flag(F.col("ncd.protection_required"), "Y").alias("protected"),
                  _flag(F.col("ncd.country_earned"), "GB").alias("earnedInUk")).alias("ncd"),
         F.col("security_code").alias("security"),
-        F.when(F.size(F.coalesce(F.col("__m"), F.array())) <= max_modifications, mod_list)
-         .alias("modification"),
+        mod_list.alias("modification"),
     )
     vehicles = veh.select("invite_submission", F.col("household_vehicles"), van.alias("van"))
 
@@ -166,12 +163,12 @@ def nest_risk(matched: DataFrame, rating_message: DataFrame, pricing_match: Data
         F.col("addressline1").alias("line1"), F.col("addressline2").alias("line2"),
         F.col("addressline3").alias("line3"), F.col("city").alias("town"),
         F.col("county").alias("county"), F.col("postcode").alias("postcode")).alias("address"))
-    pm = pricing_match.select("invite_submission", "noofdriversinfamily", "originalchanneltype")
+    pm = pricing_match.select("invite_submission", "noofdriversinfamily", "originalchannelcode")
     out = (grouped.join(vehicles, "invite_submission").join(addr, "invite_submission", "left")
            .join(pm, "invite_submission", "left"))
     holder = F.col("policyholder").withField("address", F.col("address"))
     return out.select("invite_submission", "policy_number", "renewal_date", "household_vehicles",
-                      "noofdriversinfamily", "originalchanneltype", "van",
+                      "noofdriversinfamily", "originalchannelcode", "van",
                       F.struct(holder.alias("policyholder"),
                                F.col("additionalDriver").alias("additionalDriver")).alias("drivers"))
 
@@ -193,14 +190,14 @@ def stamp_requests(nested: DataFrame, run_ts: dt.datetime | Column) -> DataFrame
     return nested.select(
         "invite_submission", "policy_number",
         F.struct(
-            request_id(ts, F.col("invite_submission")).alias("aggsId"),
+            request_id(ts, F.col("invite_submission")).alias("requestId"),
             F.date_format(F.timestamp_add("DAY", F.lit(REQUEST_TIMESTAMP_DAYS), ts),
                           "yyyy-MM-dd'T'HH:mm:ss").alias("timestamp"),
             F.date_format("renewal_date", "yyyy-MM-dd").alias("inceptionDate"),
             F.col("household_vehicles").alias("noOfVehiclesHousehold"),
             F.coalesce(F.col("noofdriversinfamily").cast("string"), F.lit("?"))
-             .alias("noOfDriversinHouse"),
-            F.col("originalchanneltype").alias("aggsSource"),
+             .alias("noOfDriversHousehold"),
+            F.col("originalchannelcode").alias("source"),
             "van", "drivers").alias("request"))
 
 
@@ -220,7 +217,7 @@ def render_requests(pruned: DataFrame) -> DataFrame:
         "invite_submission", "policy_number",
         F.concat_ws(".", F.lit("final"), "invite_submission", "policy_number", F.lit("xml"))
          .alias("file_name"),
-        F.col("request.aggsId").alias("request_id"),
+        F.col("request.requestId").alias("request_id"),
         F.to_xml(F.col("request"), {"rowTag": "request"}).alias("body"))
 
 
@@ -229,15 +226,16 @@ def nested_requests(t, as_of: Column, cohort: DataFrame | None = None) -> DataFr
     from renewscope.plans import cohort as cohort_plan
 
     cohort = cohort if cohort is not None else cohort_plan.invite_base(t)
-    matched = risk.matched_requests(t).join(
-        cohort.select(F.col("invite_reference").alias("invite_submission")),
-        "invite_submission", "left_semi")
+    # The cohort's own invites: a policy invited in earlier years has several.
+    invites = cohort.select("policy_number", F.col("invite_reference").alias("invite_submission"),
+                            "invite_timestamp", "brand")
+    matched = materialize(risk.match_request(invites, t.rating_message))
     cohort = cohort.select(
         F.col("invite_reference").alias("invite_submission"), "policy_number", "renewal_date",
         "addressline1", "addressline2", "addressline3", "city", "county", "postcode")
     codes = load_code_table(t.code_list)
     return nest_risk(matched, t.rating_message,
-                     risk.match_pricing_request(matched, t.pricing_message),
+                     risk.match_pricing_request(matched, t.pricing_message, "originalchannelcode"),
                      risk.granted_excess(matched, t.rating_message), cohort, codes, as_of)
 
 

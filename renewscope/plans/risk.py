@@ -91,13 +91,15 @@ def matched_details(matched: DataFrame, rating_message: DataFrame, *cols: str) -
                   ["message_id", "date_created"])
 
 
-def match_pricing_request(matched: DataFrame, pricing_message: DataFrame) -> DataFrame:
+def match_pricing_request(matched: DataFrame, pricing_message: DataFrame,
+                          *more: str) -> DataFrame:
     """Nearest pricing request logged at or after each matched rating request."""
     req = (pricing_message.filter(F.col("message_kind") == "request")
            .select(F.col("quote_reference").alias("__ref"),
                    F.col("message_id").alias("pricing_message_id"),
                    F.col("insert_timestamp").alias("__pts"),
                    F.col("policy.originalchanneltype").alias("originalchanneltype"),
+                   *[F.col(f"policy.{c}").alias(c) for c in more],
                    F.col("policy.noofdriversinfamily").alias("noofdriversinfamily")))
     m = matched.select("invite_submission", F.col("message_id").alias("rating_message_id"),
                        F.col("insert_timestamp").alias("__rts"))
@@ -105,7 +107,7 @@ def match_pricing_request(matched: DataFrame, pricing_message: DataFrame) -> Dat
                   gap_seconds(F.col("__rts"), F.col("__pts")),
                   tie_break=[F.col("pricing_message_id")])
     return out.select("invite_submission", "rating_message_id", "pricing_message_id",
-                      "gap_seconds", "originalchanneltype", "noofdriversinfamily")
+                      "gap_seconds", "originalchanneltype", "noofdriversinfamily", *more)
 
 
 def granted_excess(matched: DataFrame, rating_message: DataFrame) -> DataFrame:

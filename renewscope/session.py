@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall-clock, AQE on (skew splitting and
@@ -29,7 +28,7 @@ JOB_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "renewscope", extra: dict | None = None,
                   driver_memory: str | None = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
@@ -41,7 +40,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     if master:
         builder = builder.master(master)
     conf = dict(JOB_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     if driver_memory:
         conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
@@ -94,11 +94,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a frame that several branches of a job reuse.
 
-    With a checkpoint folder (the cluster's shared ``spark.checkpoint.dir``)
-    the frame is written there and read back, so a lost executor does not
-    force the upstream parsing and joins to rerun.  Without one it is
-    persisted to memory and disk, which Spark recomputes from lineage on loss.
+    The frame is written to the shared checkpoint folder and read back, so a
+    lost executor does not force the upstream parsing and joins to rerun.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -1,8 +1,7 @@
 """Writing results: named tables, dated CSV reports and per-day documents.
 
-Every write replaces only what the run owns: a table's partition for the
-run date (dynamic partition overwrite) or a report folder named with the
-date, so rerunning a day is idempotent and other days are untouched.
+Every write replaces only what the run owns: a table's folder for the run
+date or a report folder named with the date, so rerunning a day is idempotent and other days are untouched.
 """
 
 from __future__ import annotations
@@ -18,18 +17,18 @@ def _day(run_date: dt.date) -> str:
 
 
 def publish_table(df: DataFrame, folder: str, name: str, run_date: dt.date) -> str:
-    """Write ``df`` as table ``name`` partitioned by run date, replacing that date only."""
+    """Write ``df`` as table ``name`` under its run date, replacing that date only.
+
+    The date's own folder is overwritten, so a rerun without rows leaves none behind.
+    """
     path = f"{folder.rstrip('/')}/{name}"
-    (df.withColumn("run_date", F.lit(run_date))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("run_date").parquet(path))
+    df.write.mode("overwrite").parquet(f"{path}/run_date={_day(run_date)}")
     return path
 
 
 def read_published(spark, folder: str, name: str, run_date: dt.date) -> DataFrame:
     """The rows a run date published to table ``name``."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}")
-    return df.filter(F.col("run_date") == F.lit(run_date)).drop("run_date")
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}/run_date={_day(run_date)}")
 
 
 def write_report(df: DataFrame, folder: str, name: str, run_date: dt.date,
@@ -47,11 +46,9 @@ def write_report(df: DataFrame, folder: str, name: str, run_date: dt.date,
 def store_documents(df: DataFrame, folder: str, run_date: dt.date) -> str:
     """Store documents (``kind``, ``file_name``, ``body``, ...) under the run date.
 
-    Dynamic partition overwrite replaces that day's folder only.
+    The day's own folder is overwritten, also when there is nothing to store.
     """
-    (df.withColumn("run_date", F.lit(run_date))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("run_date", "kind").parquet(folder))
+    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/run_date={_day(run_date)}")
     return folder
 
 

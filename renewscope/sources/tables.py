@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "dim_product", "dim_context", "dim_cost_type", "dim_policy",
     "fact_quote", "fact_transaction", "address_history",
-    "rating_message", "pricing_message", "quote_response", "code_list",
+    "rating_message", "pricing_message", "pricing_detail", "quote_response", "code_list",
 )
 
 

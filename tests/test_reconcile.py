@@ -18,7 +18,7 @@ def test_exact_diffs(spark, which, request, tmp_path):
     pairs = spark.read.parquet(str(tmp_path / "pairs"))
     t = jobs._t(spark, base)
     sides = reconcile.side_requests(pairs, t.pricing_message)
-    rn, nb = reconcile.side_frames(sides, t.pricing_message, t.rating_message)
+    rn, nb = reconcile.side_frames(sides, t.pricing_message, t.rating_message, t.pricing_detail)
     as_of = jobs.newest_day(t.pricing_message)
     checks = {
         "diff_counts": reconcile.diff_counts(rn, nb),
@@ -37,7 +37,7 @@ def test_quote_against_itself_has_no_differences(spark, sf_mid):
     same = sides.select(F.col("rn_submission"), F.col("rn_submission").alias("nb_submission"),
                         "rn_date_created", F.col("rn_date_created").alias("nb_date_created"),
                         "rn_id", F.col("rn_id").alias("nb_id")).distinct()
-    rn, nb = reconcile.side_frames(same, t.pricing_message, t.rating_message)
+    rn, nb = reconcile.side_frames(same, t.pricing_message, t.rating_message, t.pricing_detail)
     conv = reconcile.diff_convictions(rn, nb)
     assert conv.filter("code_flag + date_flag > 0 AND code IS NOT NULL "
                        "AND conviction_date IS NOT NULL").count() == 0
@@ -49,3 +49,11 @@ def test_quote_against_itself_has_no_differences(spark, sf_mid):
                                                  "covercode", "model")]).first()
     total = pol.count()
     assert total > 0 and all(v is None or v < total for v in row)
+
+
+def test_every_flag_is_zero_or_one(spark, sf_mid):
+    for job in (jobs.diff_policy, jobs.diff_drivers):
+        df = job(spark, sf_mid)
+        flags = [c for c, kind in df.dtypes if kind == "int" and c != "driver_no"]
+        bad = df.where(" OR ".join(f"{c} IS NULL OR {c} NOT IN (0, 1)" for c in flags))
+        assert len(flags) >= 25 and bad.count() == 0 and df.count() > 0

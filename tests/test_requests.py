@@ -58,14 +58,14 @@ def test_render_round_trip(spark, sf_mid):
     assert got == exp and len(got) > 0
 
 
-def test_more_than_seven_modifications_drop_all(spark, sf_mid):
+def test_all_modifications_stay(spark, sf_mid):
     t = jobs._t(spark, sf_mid)
     nested = requests.nested_requests(t, jobs.newest_day(t.rating_message))
     mods = jobs.vehicle_modifications(spark, sf_mid).groupBy("invite_submission").count()
     j = nested.join(mods, "invite_submission").select(
         "count", F.coalesce(F.size("van.modification"), F.lit(-1)).alias("n")).collect()
-    assert all((r.n == r["count"]) if r["count"] <= 7 else (r.n in (-1, 0)) for r in j)
-    assert j
+    assert all(r.n == r["count"] for r in j)
+    assert max(r["count"] for r in j) > 7
 
 
 def test_claims_follow_driver_number(spark, sf_mid):
