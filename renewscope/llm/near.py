@@ -30,7 +30,7 @@ from renewscope.llm.words import mixed, shingles, word_hashes
 from renewscope.session import stored
 
 SLICE_BYTES = 2 << 20
-BITS = 2048
+LEAST_BITS = 512
 LEAF = 16
 GROWTH = 1.6  # of the size classes; more than 1 / similarity
 
@@ -75,6 +75,19 @@ def filed(found: np.ndarray, similarity: Similarity) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def bitmap(found: np.ndarray) -> bytes:
+    """A bit for each shingle, among two to four times as many; their number is a power of two."""
+    size = max(LEAST_BITS, 1 << (2 * len(found) - 1).bit_length())
+    bits = np.zeros(size, dtype=bool)
+    bits[found % np.uint64(size)] = True
+    return np.packbits(bits).tobytes()
+
+
+def folded(bitmaps: list[bytes], size: int) -> np.ndarray:
+    """The bitmaps as rows of ``size`` bytes; bits of larger ones fall together."""
+    return np.stack([np.bitwise_or.reduce(np.frombuffer(b, np.uint64).reshape(-1, size // 8)) for b in bitmaps])
+
+
 def describe(docs: DataFrame, similarity: Similarity, key: str, text: str) -> DataFrame:
     """One row per document: key, text_key, n_shingles, set_id, bitmap and part keys.
 
@@ -101,9 +114,7 @@ def describe(docs: DataFrame, similarity: Similarity, key: str, text: str) -> Da
                 if len(seen) > 1_000_000:
                     seen.clear()
                 seen.add(set_id)
-                bits = np.zeros(BITS, dtype=bool)
-                bits[found % np.uint64(BITS)] = True
-                bitmaps.append(np.packbits(bits).tobytes())
+                bitmaps.append(bitmap(found))
                 parts.append(filed(found, similarity).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(bitmaps, pa.binary()), pa.array(parts, pa.list_(pa.int64()))],
@@ -135,6 +146,31 @@ def met(described: DataFrame) -> DataFrame:
     return filed_sets.repartition("run").sortWithinPartitions("run", "set_id").mapInArrow(run, "run long, low long, other long")
 
 
+def possible(pairs: DataFrame, bitmaps: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those of ``pairs(u, v)`` whose largest possible overlap reaches the threshold, by their bitmaps.
+
+    It spares sending whole sets for pairs that only share a passage.
+    """
+    of = [bitmaps.select(F.col("set_id").alias(c), F.col("n_shingles").alias(f"size_{c}"), F.col("bitmap").alias(f"bits_{c}")) for c in ("u", "v")]
+    p, q = similarity.part, similarity.whole
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = [batch.column(f"bits_{c}").to_pylist() for c in ("u", "v")]
+            sizes = np.array([batch.column(f"size_{c}").to_numpy() for c in ("u", "v")])
+            keep = q * sizes.min(axis=0) >= p * sizes.max(axis=0)
+            width = np.array([min(len(a), len(b)) for a, b in zip(*bits)], np.int64)
+            for w in np.unique(width[keep]):
+                rows = np.flatnonzero(keep & (width == w))
+                u, v = (folded([b[i] for i in rows], int(w)) for b in bits)
+                excess = [n[rows] - np.bitwise_count(b).sum(axis=1) for n, b in zip(sizes, (u, v))]
+                overlap = np.bitwise_count(u & v).sum(axis=1) + np.minimum(*excess)
+                keep[rows] = (p + q) * overlap >= p * sizes[:, rows].sum(axis=0)
+            yield pa.RecordBatch.from_arrays([batch.column("u"), batch.column("v")], ["u", "v"]).filter(pa.array(keep, pa.bool_()))
+
+    return pairs.join(of[1], "v").join(of[0], "u").mapInArrow(run, "u long, v long")
+
+
 def similar(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Those of ``pairs(u, v)`` whose sets (set_id, shingles) are similar."""
     of = [sets.select(F.col("set_id").alias(c), F.col("shingles").alias(f"of_{c}")) for c in ("u", "v")]
@@ -212,7 +248,8 @@ def searched(runs: DataFrame, similarity: Similarity) -> DataFrame:
     def search(members: pa.Table) -> pa.Table:
         members = members.sort_by([("n_shingles", "ascending"), ("set_id", "ascending")])
         sets, groups, sizes = (members.column(c).to_numpy() for c in ("set_id", "low", "n_shingles"))
-        bits = np.frombuffer(b"".join(members.column("bitmap").to_pylist()), np.uint64).reshape(len(sets), -1)
+        bitmaps = members.column("bitmap").to_pylist()
+        bits = folded(bitmaps, min(map(len, bitmaps)))
         found = [(sets[a][d], sets[b][d]) for a, b in Tree(bits, sizes).pairs(similarity) for d in [groups[a] != groups[b]]]
         u, v = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in (0, 1))
         return pa.table({"u": np.minimum(u, v), "v": np.maximum(u, v)})
@@ -250,18 +287,23 @@ def near_groups(docs: DataFrame, similarity: Similarity = Similarity(), key: str
     """
     described = stored(describe(docs, similarity, key, text), "sets")
     runs = stored(met(described), "runs")
-    pairs = runs.select(F.col("low").alias("u"), F.col("other").alias("v")).distinct()
-    involved = pairs.select("u").union(pairs.select("v")).distinct().withColumnRenamed("u", "set_id")
+    bitmaps = described.where("parts IS NOT NULL").select("set_id", "n_shingles", "bitmap").dropDuplicates(["set_id"])
+    pairs = stored(possible(runs.select(F.col("low").alias("u"), F.col("other").alias("v")).distinct(), bitmaps, similarity), "pairs")
     texts = described.where("parts IS NOT NULL").groupBy("set_id").agg(F.min("text_key").alias("text_key"))
-    shingled = stored(sets_of(docs, texts.join(involved, "set_id"), similarity, text), "shingles")
+
+    def linked(candidates: DataFrame) -> DataFrame:
+        candidates = stored(candidates, "candidates")
+        involved = candidates.select("u").union(candidates.select("v")).distinct().withColumnRenamed("u", "set_id")
+        shingled = sets_of(docs, stored(texts.join(involved, "set_id"), "involved"), similarity, text)
+        return stored(similar(candidates, stored(shingled, "shingles"), similarity), "links")
 
     # Each set with the lowest one it meets, then with the lowest of its other runs, if they are still apart.
     first = pairs.groupBy("v").agg(F.min("u").alias("u")).select("u", "v")
-    groups = stored(components(stored(similar(first, shingled, similarity), "links")), "groups")
+    groups = stored(components(linked(first)), "groups")
     second = apart(pairs, groups).join(first, ["u", "v"], "left_anti")
-    groups = extended(groups, stored(similar(second, shingled, similarity), "links"))
+    groups = extended(groups, linked(second))
     rest = searched(open_runs(runs, groups, described), similarity).join(pairs, ["u", "v"], "left_anti")
-    groups = extended(groups, stored(similar(rest, shingled, similarity), "links"))
+    groups = extended(groups, linked(rest))
 
     own = F.coalesce("low", "set_id")
     labelled = described.drop("bitmap", "parts").join(groups.withColumnRenamed("u", "set_id"), "set_id", "left").withColumn("group", own)

@@ -61,7 +61,7 @@ def test_tree_keeps_every_similar_pair():
     sets = [np.unique(maker.integers(0, 400, maker.integers(20, 60))) for _ in range(30)]
     sets += [np.unique(np.append(s[2:], 999)) for s in sets]
     sets.sort(key=len)
-    bits = np.zeros((len(sets), near.BITS), bool)
+    bits = np.zeros((len(sets), 2048), bool)
     for i, s in enumerate(sets):
         bits[i, s % 128] = True
     tree = near.Tree(np.packbits(bits, axis=1).view(np.uint64), np.array([len(s) for s in sets]))
