@@ -34,6 +34,17 @@ def test_toxicity(spark):
     assert toxicity.without_toxic(rows, labels).columns == rows.columns
 
 
+def test_toxic_words_are_learnt_from_labels(spark):
+    # Made-up words: "grumpf" and "zwock" stand for abuse in a language without a word list.
+    maker = random.Random(5)
+    plain = lambda: " ".join(maker.choices("lorem ipsum dolor sit amet elit sed magna quis nulla".split(), k=30))
+    texts = [f"{plain()} {('Grumpf', 'zwock')[i % 2]}! {plain()} {('zwock', 'grumpf')[i % 2]}" if i % 4 == 0 else plain() for i in range(400)]
+    rows = docs(spark, texts)
+    labels = rows.select("doc_id", (F.col("doc_id") % 4 == rows.first().doc_id % 4).cast("int").alias("toxic"))
+    got = toxicity.toxicity(rows, labels).join(labels, "doc_id").where("held_out")
+    assert got.count() > 40 and got.where("predicted <> toxic").isEmpty()
+
+
 def test_leaks_against_brute_force(spark):
     maker = random.Random(3)
     word = lambda: "".join(maker.choices("abcdefghij", k=5))
