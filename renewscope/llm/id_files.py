@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from renewscope.llm.batches import Encoded, slices
-from renewscope.llm.bpe import LibraryMerges, WordEncoder
+from renewscope.llm.bpe import WordEncoder
 from renewscope.llm.simple8b import pack, unpack
 
 FIELDS = "part int, seq int, first long, total long, keys array<long>, lengths array<int>, words binary, offsets binary"
@@ -35,7 +35,7 @@ def write_ids(docs: DataFrame, tokenizer_json: str, end_id: int, path: str, key:
     ordered = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).repartitionByRange("key").sortWithinPartitions("key", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json, LibraryMerges(tokenizer_json))
+        encoder = WordEncoder(tokenizer_json)
         part, seq, first = TaskContext.get().partitionId(), 0, 0
         for batch in slices(batches, "text"):
             for start, ids, bounds in Encoded(batch.column("text"), encoder).groups():
