@@ -16,40 +16,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from renewscope.llm.batches import Encoded, slices
 from renewscope.llm.merges import Merges, byte_chars, spans
 from renewscope.llm.pieces import Splitter
 
 
-class LibraryMerges:
-    """The tokenizer library's own merges, for pieces that are already split."""
-
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer(Tokenizer.from_str(tokenizer_json).model)
-        self.tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-
-    def encode(self, pieces: list[bytes], together: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all pieces in one array, and the number of ids of each piece."""
-        ids, counts = [np.zeros(0, dtype=np.int32)], [np.zeros(0, dtype=np.int64)]
-        for start in range(0, len(pieces), together):
-            part = [p.decode() for p in pieces[start:start + together]]
-            found = self.tokenizer.encode_batch([part], is_pretokenized=True, add_special_tokens=False)[0]
-            ids.append(np.array(found.ids, dtype=np.int32))
-            counts.append(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(part)))
-        return np.concatenate(ids), np.concatenate(counts)
-
-
 class WordEncoder:
-    """Encodes distinct words by the merge table of a tokenizer file.
-
-    ``merges`` may be another way to merge pieces that gives the same ids.
-    """
+    """Encodes distinct words by the merge table of a tokenizer file."""
 
-    def __init__(self, tokenizer_json: str, merges: Merges | LibraryMerges | None = None):
-        self.merges, self.splitter = merges or Merges(tokenizer_json), Splitter(tokenizer_json)
+    def __init__(self, tokenizer_json: str):
+        self.merges, self.splitter = Merges(tokenizer_json), Splitter(tokenizer_json)
 
     def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         number: dict[bytes | int, int] = {}  # of each distinct piece or special token

@@ -76,13 +76,14 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
 def placed(spark: SparkSession, path: str) -> DataFrame:
     """The stored rows with ``start``, the number of ids in all rows before them.
 
-    Only the sums of the parts, one row for each file, pass through one task.
+    Only the sums of the parts, one row for each file, pass through one task and
+    are broadcast; the packed rows stay where they are read.
     """
     stored = spark.read.schema(FIELDS).parquet(path)
     sums = stored.groupBy("part").agg(F.sum("total").alias("ids"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select("part", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("before"))
-    return stored.join(offsets, "part").withColumn("start", F.col("before") + F.col("first"))
+    return stored.join(F.broadcast(offsets), "part").withColumn("start", F.col("before") + F.col("first"))
 
 
 def digests(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
