@@ -9,7 +9,7 @@ and no new-business match, so it reads "New Business Declined".
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from renewscope.operators.top1 import nulls_last, top1
@@ -291,7 +291,7 @@ def verdict_summary(cases: DataFrame) -> DataFrame:
     The headline of a run: how many renewals were priced compliantly, how
     many were declined, and how many need review.
     """
-    total = cases.agg(F.count(F.lit(1)).alias("n")).scalar()
+    total = F.sum("n_pairs").over(Window.partitionBy())  # of the few grouped counts
     return (cases.groupBy("result", "incumbent_brand")
             .agg(F.count(F.lit(1)).alias("n_pairs"))
             .select("result", "incumbent_brand", "n_pairs",

@@ -123,9 +123,10 @@ def credit_features(pricing_message: DataFrame) -> DataFrame:
 
     Scores are the largest integer value of their key; the match is ``X``
     when the score is missing or 0 and the identity score missing or 99.
+    A value too large for an integer counts as missing.
     """
     e = requests(pricing_message).select(*QUOTE_KEY, F.explode_outer("enrichment").alias("e"))
-    value = F.when(F.col("e.value").rlike(_INTEGER_TEXT), F.trim("e.value").cast("int"))
+    value = F.when(F.col("e.value").rlike(_INTEGER_TEXT), F.trim("e.value").try_cast("int"))
     credit = F.col("e.type") == "Credit"
     agg = e.groupBy(*QUOTE_KEY).agg(
         F.max(F.when(credit & (F.col("e.key") == "Score"), value)).alias("score"),

@@ -86,3 +86,10 @@ def test_verdict_summary_adds_up(spark, sf_mid):
     rows = a.verdict_summary(cases).collect()
     assert sum(r.n_pairs for r in rows) == cases.count()
     assert abs(sum(r.share for r in rows) - 1.0) < 1e-3
+
+
+def test_verdict_summary_shares_add_up(spark):
+    cases = spark.createDataFrame([("No Errors", "HD")] * 3 + [("Net Rate Issue", None)], "result string, incumbent_brand string")
+    got = {tuple(r) for r in audit.verdict_summary(cases).collect()}
+    assert got == {("No Errors", "HD", 3, 0.75), ("Net Rate Issue", None, 1, 0.25)}
+    assert audit.verdict_summary(cases.limit(0)).isEmpty()

@@ -88,3 +88,11 @@ def test_claim_features_brute_force(spark, sf_mid):
         assert r.claimmonthssince == (min(months) if months else None)
         n += 1
     assert n > 0
+
+
+def test_credit_value_beyond_an_integer_counts_as_missing(spark):
+    row = """SELECT DATE'2024-01-01' AS date_created, 'c' AS correlation_id, 'request' AS message_kind,
+             array(named_struct('type', 'Credit', 'key', 'Score', 'value', '99999999999'),
+                   named_struct('type', 'Credit', 'key', 'IDScore', 'value', ' 12 ')) AS enrichment"""
+    got = features.credit_features(spark.sql(row)).first()
+    assert (got.score, got.id_score, got.credit_match) == (None, 12, "L")
