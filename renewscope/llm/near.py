@@ -26,12 +26,14 @@ from pyspark.sql import functions as F
 
 from renewscope.llm.batches import slices
 from renewscope.llm.components import components, extended
+from renewscope.llm.merges import spans
 from renewscope.llm.words import mixed, shingles, word_hashes
 from renewscope.session import stored
 
 SLICE_BYTES = 2 << 20
 LEAST_BITS = 512
 LEAF = 16
+PAIRS = 1 << 16  # looked up at a time
 GROWTH = 1.6  # of the size classes; more than 1 / similarity
 
 
@@ -76,8 +78,8 @@ def filed(found: np.ndarray, similarity: Similarity) -> np.ndarray:
 
 
 def bitmap(found: np.ndarray) -> bytes:
-    """A bit for each shingle, among two to four times as many; their number is a power of two."""
-    size = max(LEAST_BITS, 1 << (2 * len(found) - 1).bit_length())
+    """A bit for each shingle, among 16 to 32 times as many, so that few share one; their number is a power of two."""
+    size = max(LEAST_BITS, 1 << (16 * len(found) - 1).bit_length())
     bits = np.zeros(size, dtype=bool)
     bits[found % np.uint64(size)] = True
     return np.packbits(bits).tobytes()
@@ -240,21 +242,45 @@ class Tree:
             todo += [(i, j) for i in halves[0] for j in halves[1] if i <= j]
 
 
+class Earlier:
+    """Tells which pairs of a run's members also meet in an earlier run."""
+
+    def __init__(self, runs: pa.Array):
+        self.counts = runs.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        self.starts = np.cumsum(self.counts) - self.counts
+        known, self.codes = np.unique(runs.flatten().to_numpy(), return_inverse=True)
+        self.width = len(known)
+        self.filed = np.sort(np.repeat(np.arange(len(runs)), self.counts) * self.width + self.codes)
+
+    def met(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(a), dtype=bool)
+        if self.width:
+            pair = np.repeat(np.arange(len(a)), self.counts[a])
+            wanted = b[pair] * self.width + self.codes[spans(self.starts[a], self.counts[a])]
+            at = np.minimum(np.searchsorted(self.filed, wanted), len(self.filed) - 1)
+            out[pair[self.filed[at] == wanted]] = True
+        return out
+
+
 def searched(runs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs (u, v) of different groups that the signature tree of a run leaves.
+    """Pairs (u, v) of different groups that the signature trees leave, each from the first run it shares.
 
-    ``runs`` has run, set_id, low (its group so far), n_shingles and bitmap.
+    ``runs`` has run, set_id, low (its group so far), n_shingles, bitmap and the
+    set's earlier runs.
     """
     def search(members: pa.Table) -> pa.Table:
         members = members.sort_by([("n_shingles", "ascending"), ("set_id", "ascending")])
         sets, groups, sizes = (members.column(c).to_numpy() for c in ("set_id", "low", "n_shingles"))
         bitmaps = members.column("bitmap").to_pylist()
         bits = folded(bitmaps, min(map(len, bitmaps)))
-        found = [(sets[a][d], sets[b][d]) for a, b in Tree(bits, sizes).pairs(similarity) for d in [groups[a] != groups[b]]]
-        u, v = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in (0, 1))
+        earlier = Earlier(members.column("earlier").combine_chunks())
+        found = [(a[d], b[d]) for a, b in Tree(bits, sizes).pairs(similarity) for d in [groups[a] != groups[b]] if d.any()]
+        a, b = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in (0, 1))
+        new = np.concatenate([~earlier.met(a[i:i + PAIRS], b[i:i + PAIRS]) for i in range(0, len(a), PAIRS)] or [np.zeros(0, bool)])
+        u, v = sets[a[new]], sets[b[new]]
         return pa.table({"u": np.minimum(u, v), "v": np.maximum(u, v)})
 
-    return runs.groupBy("run").applyInArrow(search, "u long, v long").distinct()
+    return runs.groupBy("run").applyInArrow(search, "u long, v long")
 
 
 def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -264,8 +290,8 @@ def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return found.where(F.coalesce("of_u", "u") != F.coalesce("of_v", "v")).select("u", "v")
 
 
-def open_runs(runs: DataFrame, groups: DataFrame, described: DataFrame) -> DataFrame:
-    """Members (run, set_id, low, n_shingles, bitmap) of runs of three sets or more that hold several groups.
+def open_runs(runs: DataFrame, groups: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Members (run, set_id, low, n_shingles, bitmap, earlier) of runs of three sets or more that hold several groups.
 
     Runs of two are settled by comparing their sets.  Of runs with the same members one is taken.
     """
@@ -273,8 +299,9 @@ def open_runs(runs: DataFrame, groups: DataFrame, described: DataFrame) -> DataF
     members = members.join(groups.withColumnRenamed("u", "set_id"), "set_id", "left").withColumn("low", F.coalesce("low", "set_id"))
     found = members.groupBy("run").agg(F.min("low").alias("a"), F.max("low").alias("b"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("members"))
     wanted = found.where("a <> b AND n > 2").groupBy("n", "members").agg(F.min("run").alias("run")).select("run")
-    bitmaps = described.where("parts IS NOT NULL").select("set_id", "n_shingles", "bitmap")
-    return stored(members.join(wanted, "run"), "open").join(bitmaps, "set_id").dropDuplicates(["run", "set_id"])
+    members = stored(members.join(wanted, "run").distinct(), "open")
+    sets = members.groupBy("set_id").agg(F.collect_list("run").alias("runs")).join(bitmaps, "set_id")
+    return members.join(sets, "set_id").withColumn("earlier", F.expr("filter(runs, r -> r < run)")).drop("runs")
 
 
 def near_groups(docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -302,7 +329,7 @@ def near_groups(docs: DataFrame, similarity: Similarity = Similarity(), key: str
     groups = stored(components(linked(first)), "groups")
     second = apart(pairs, groups).join(first, ["u", "v"], "left_anti")
     groups = extended(groups, linked(second))
-    rest = searched(open_runs(runs, groups, described), similarity).join(pairs, ["u", "v"], "left_anti")
+    rest = searched(open_runs(runs, groups, bitmaps), similarity).join(pairs, ["u", "v"], "left_anti")
     groups = extended(groups, linked(rest))
 
     own = F.coalesce("low", "set_id")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from renewscope.llm import near
 from renewscope.llm.components import components
@@ -75,3 +76,10 @@ def test_components_of_chains(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, 90), (90, 95), (7, 7)]
     got = {r.u: r.low for r in components(spark.createDataFrame(edges, "u long, v long")).collect()}
     assert got == {i: 0 for i in range(41)} | {90: 90, 95: 90, 100: 90}
+
+
+def test_a_pair_counts_in_the_first_run_it_shares():
+    earlier = near.Earlier(pa.array([[3, 5], [5], [], [7, 3]], pa.list_(pa.int64())))
+    a, b = np.array([0, 0, 0, 1, 2]), np.array([1, 2, 3, 3, 3])
+    assert earlier.met(a, b).tolist() == [True, False, True, False, False]
+    assert not near.Earlier(pa.array([[], []], pa.list_(pa.int64()))).met(a[:1], b[:1]).any()
