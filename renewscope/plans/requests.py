@@ -34,19 +34,35 @@ PRIOR_LOSS_SOURCE = "Priorloss"
 # Address parts kept even when empty.
 MANDATORY_ADDRESS = ("line2", "line3", "town", "county")
 
-# Owner and keeper codes of the request, by declared ownership or keeper.
+# Owner codes of the request, by declared ownership; other values have none.
 OWNER_CODES = {
+    "1": "1_PR",
     "1_leased_private": "4_LP",
+    "2": "2_SP",
+    "3": "3_CO",
+    "4": "4_LC",
+    "6": "6_FP",
+    "7": "7_CL",
+    "8": "8_FC",
+    "9": "9_CS",
+    "9_society_club": "9_OT",
+    "E": "E_CP",
+    "H": "H_FO",
+    "H_sibling": "H_FS",
 }
-KEEPER_CODES = {
-    "1_leased_private": "1_LP",
-}
+# Keeper codes differ in one value.
+KEEPER_CODES = OWNER_CODES | {"1_leased_private": "1_LP"}
 
 
 def _flag(c: Column, value: str) -> Column:
     return F.when(c == value, "true").otherwise("false")
 
 
+def recode(c: Column, codes: dict[str, str]) -> Column:
+    """The code listed for the value; NULL for a value without one."""
+    return F.try_element_at(F.create_map(*[F.lit(x) for pair in codes.items() for x in pair]), c)
+
+
 def _by_driver(df: DataFrame, name: str, record: Column) -> DataFrame:
     """Per (invite, driver): a list of child records in a fixed order."""
     return (df.groupBy("invite_submission", "driver_no")
@@ -87,10 +103,8 @@ def nest_risk(matched: DataFrame, rating_message: DataFrame, pricing_match: Data
         _flag(v["drive_side"], "R").alias("rightHandDrive"), _flag(v["tracker"], "Y").alias("tracker"),
         _flag(v["trailer"], "Y").alias("towing"), _flag(F.col("hazardous_goods"), "Y").alias("hazardous"),
         v["kept_overnight"].alias("parkedOvernight"), v["kept_daytime"].alias("parkedDaytime"),
-        F.coalesce(F.create_map(*[x for k, c in OWNER_CODES.items() for x in (F.lit(k), F.lit(c))])
-                   [v["ownership"]], v["ownership"]).alias("owner"),
-        F.coalesce(F.create_map(*[x for k, c in KEEPER_CODES.items() for x in (F.lit(k), F.lit(c))])
-                   [v["keeper"]], v["keeper"]).alias("registeredKeeper"),
+        recode(v["ownership"], OWNER_CODES).alias("owner"),
+        recode(v["keeper"], KEEPER_CODES).alias("registeredKeeper"),
         v["annual_mileage"].alias("annualMileage"),
         F.when(v["gross_weight"].isNull() | F.isnan(v["gross_weight"]), F.lit(10.0))
          .otherwise(v["gross_weight"]).alias("grossWeight"),

@@ -77,3 +77,9 @@ def test_claims_follow_driver_number(spark, sf_mid):
     claims = jobs.recent_claims(spark, sf_mid).groupBy("invite_submission", "driver_no").count()
     j = per.join(claims, ["invite_submission", "driver_no"], "left").collect()
     assert all(r.n == max(r["count"] or 0, 0) or (r.n == -1 and not r["count"]) for r in j)
+
+
+def test_owner_and_keeper_codes(spark):
+    df = spark.createDataFrame([("1",), ("1_leased_private",), ("H_sibling",), ("unlisted",), (None,)], "v string")
+    got = df.select(requests.recode(df.v, requests.OWNER_CODES), requests.recode(df.v, requests.KEEPER_CODES)).collect()
+    assert [tuple(r) for r in got] == [("1_PR", "1_PR"), ("4_LP", "1_LP"), ("H_FS", "H_FS"), (None, None), (None, None)]
