@@ -11,7 +11,7 @@ roll-up of the stored partials, so distinct quotes are counted exactly.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,11 +62,11 @@ def arrivals_report(spark: SparkSession, out_dir: str) -> DataFrame:
 def pricing_log_arrivals(spark: SparkSession, source: str, work_dir: str) -> DataFrame:
     """Run the watch to the end of what has landed and return the report.
 
-    ``work_dir`` is a shared folder; the stream's checkpoint and partials go
-    in a new sub-folder of it.
+    ``work_dir`` is a shared folder; the stream's checkpoint and partials have
+    a sub-folder there for each source, so that a later call resumes the watch.
     """
     schema = spark.read.parquet(source).schema
-    run = f"{work_dir.rstrip('/')}/arrivals-{uuid.uuid4().hex}"
+    run = f"{work_dir.rstrip('/')}/arrivals-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
     q = start_arrivals_watch(spark, source, schema, f"{run}/partials", f"{run}/checkpoint")
     q.awaitTermination()
     return arrivals_report(spark, f"{run}/partials")

@@ -41,3 +41,15 @@ def test_arrivals_restart_counts_each_message_once(spark, sf_small, sf_mid, tmp_
 
 def arrivals_total(spark, out):
     return arrivals.arrivals_report(spark, out).agg({"n_messages": "sum"}).first()[0]
+
+
+def test_a_later_call_reads_new_files_only(spark, sf_small, tmp_path):
+    log = tmp_path / "log"
+    log.mkdir()
+    work = str(tmp_path / "work")
+    total = lambda: arrivals.pricing_log_arrivals(spark, str(log), work).agg({"n_messages": "sum"}).first()[0]
+    shutil.copy(f"{sf_small}/pricing_message.parquet", log / "part-0.parquet")
+    first = total()
+    shutil.copy(f"{sf_small}/pricing_message.parquet", log / "part-1.parquet")
+    assert total() == 2 * first
+    assert len(list((tmp_path / "work").glob("*/partials/batch_id=*"))) == 2
