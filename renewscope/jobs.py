@@ -323,8 +323,7 @@ def cheapest_offer(spark: SparkSession, base: str) -> DataFrame:
 
 def best_nb_offer(spark: SparkSession, base: str) -> DataFrame:
     t, pairs, feats = _audit_inputs(spark, base)
-    return audit.best_nb_offer(pairs.select("rn_submission", "nb_submission").distinct(),
-                               t.pricing_message, audit.renewal_features(feats))
+    return audit.best_nb_offer(pairs, t.pricing_message, audit.renewal_features(feats))
 
 
 def case_breakdown(spark: SparkSession, base: str) -> DataFrame:
@@ -416,7 +415,8 @@ def pricing_log_arrivals(spark: SparkSession, base: str, work_dir: str | None =
     """Stream the pricing log to its end and report arrivals per day and kind.
 
     The stream's checkpoint and partial counts live under ``work_dir``, by
-    default the session's checkpoint folder.
+    default the session's checkpoint folder.  A later call with the same folder
+    reads only files that are new.
     """
     work = work_dir or shared_folder(spark)
     return arrivals.pricing_log_arrivals(spark, f"{base.rstrip('/')}/pricing_message.parquet",

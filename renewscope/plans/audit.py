@@ -146,8 +146,11 @@ def best_nb_offer(pairs: DataFrame, pricing_message: DataFrame, feats: DataFrame
     response commissions on (submission, scheme, brand, new details);
     declined offers (commission 99999) are dropped.  The lowest net per
     (NB submission, brand) wins (ties: scheme, then message ids), and only
-    the renewal incumbent's brand is kept.
+    the renewal incumbent's brand is kept.  The log is read from the day before
+    the first new-business day of the pairs.
     """
+    since = pairs.agg(F.date_sub(F.min("nb_date_created"), 1).alias("since")).scalar()
+    pricing_message = pricing_message.filter(F.col("date_created") >= since)
     nb_ids = pairs.select(F.col("nb_submission").alias("quote_reference")).distinct()
     a = (requests(pricing_message).join(nb_ids, "quote_reference", "left_semi")
          .select("quote_reference", F.col("message_id").alias("__a"), F.explode("offers").alias("o"))
@@ -274,7 +277,7 @@ def case_breakdown(pairs: DataFrame, features: DataFrame, pricing_message: DataF
     p = pairs.select("rn_submission", "nb_submission").distinct()
     inv = invited_price(p, feats)
     cheap = cheapest_offer(p, feats)
-    nb = best_nb_offer(p, pricing_message, feats)
+    nb = best_nb_offer(pairs, pricing_message, feats)
     priced = (p.join(inv, "rn_submission", "left").join(cheap, "rn_submission", "left")
               .join(nb, ["rn_submission", "nb_submission"], "left"))
     return price_verdict(priced).select(*CASE_BREAKDOWN_COLUMNS)
