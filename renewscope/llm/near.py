@@ -31,7 +31,7 @@ from renewscope.llm.words import mixed, shingles, word_hashes
 from renewscope.session import stored
 
 SLICE_BYTES = 2 << 20
-LEAST_BITS = 512
+LEAST_BITS = 4096  # few shingles of a text of ordinary length share one
 LEAF = 16
 PAIRS = 1 << 16  # looked up at a time
 GROWTH = 1.6  # of the size classes; more than 1 / similarity
@@ -78,8 +78,8 @@ def filed(found: np.ndarray, similarity: Similarity) -> np.ndarray:
 
 
 def bitmap(found: np.ndarray) -> bytes:
-    """A bit for each shingle, among 16 to 32 times as many, so that few share one; their number is a power of two."""
-    size = max(LEAST_BITS, 1 << (16 * len(found) - 1).bit_length())
+    """A bit for each shingle, among two to four times as many or ``LEAST_BITS``; their number is a power of two."""
+    size = max(LEAST_BITS, 1 << (2 * len(found) - 1).bit_length())
     bits = np.zeros(size, dtype=bool)
     bits[found % np.uint64(size)] = True
     return np.packbits(bits).tobytes()
