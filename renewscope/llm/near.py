@@ -10,8 +10,9 @@ the start.  For the others:
    together without comparing all their pairs.
 3. Runs that still hold several groups are searched by signature trees.  Nodes
    hold the OR of their sets' bitmaps and their size range; two nodes are
-   descended together only if their largest possible overlap reaches the
-   threshold.  Pairs that remain are compared exactly.
+   descended together only if they hold different groups and their largest possible
+   overlap reaches the threshold.  Pairs that remain are compared exactly.  A large
+   run is dealt into blocks, and each pair of blocks is searched by itself.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from renewscope.llm.batches import slices
@@ -33,6 +34,7 @@ from renewscope.session import stored
 SLICE_BYTES = 2 << 20
 LEAST_BITS = 4096  # few shingles of a text of ordinary length share one
 LEAF = 16
+BLOCK_BYTES = 8 << 20  # of bitmaps and run lists; a search holds two blocks
 PAIRS = 1 << 16  # looked up at a time
 GROWTH = 1.6  # of the size classes; more than 1 / similarity
 
@@ -203,37 +205,50 @@ def sets_of(docs: DataFrame, wanted: DataFrame, similarity: Similarity, text: st
 
 
 class Tree:
-    """Sets in order of size, halved down to leaves; each node has the OR of its bitmaps."""
+    """Sets halved down to leaves; each node has the OR of its bitmaps, and its group if it holds only one.
 
-    def __init__(self, bits: np.ndarray, sizes: np.ndarray):
+    Neighbours should be alike in group and size.  Without ``groups`` each set is one of its own.
+    """
+
+    def __init__(self, bits: np.ndarray, sizes: np.ndarray, groups: np.ndarray | None = None):
         self.bits, self.sizes = bits, sizes
+        self.groups = np.arange(len(sizes)) if groups is None else groups
         self.excess = sizes - np.bitwise_count(bits).sum(axis=1)  # shingles that share a bit
         self.nodes: dict[tuple[int, int], tuple] = {}
 
     def node(self, a: int, b: int) -> tuple:
-        """OR of the bitmaps, smallest and largest size, and most shared bits of sets a to b - 1."""
+        """OR of the bitmaps, smallest and largest size, most shared bits, and only group or None of sets a to b - 1."""
         if (a, b) not in self.nodes:
             if b - a <= LEAF:
-                own = np.bitwise_or.reduce(self.bits[a:b]), self.sizes[a], self.sizes[b - 1], self.excess[a:b].max()
+                sizes, group = self.sizes[a:b], self.groups[a]
+                own = np.bitwise_or.reduce(self.bits[a:b]), sizes.min(), sizes.max(), self.excess[a:b].max(), group if (self.groups[a:b] == group).all() else None
             else:
                 x, y = self.node(a, (a + b) // 2), self.node((a + b) // 2, b)
-                own = x[0] | y[0], x[1], y[2], max(x[3], y[3])
+                own = x[0] | y[0], min(x[1], y[1]), max(x[2], y[2]), max(x[3], y[3]), x[4] if x[4] == y[4] else None
             self.nodes[a, b] = own
         return self.nodes[a, b]
 
-    def pairs(self, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions of all pairs whose largest possible overlap reaches the threshold."""
+    def pairs(self, similarity: Similarity, parted: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions of all pairs of different groups whose largest possible overlap reaches the threshold.
+
+        With ``parted``, only pairs of a set before that position and one from there on.
+        """
         p, q = similarity.part, similarity.whole
-        todo = [((0, len(self.sizes)),) * 2]
+        todo = [((0, parted), (parted, len(self.sizes)))] if parted else [((0, len(self.sizes)),) * 2]
         while todo:
             x, y = todo.pop()
-            (bits, low, high, more), (other, other_low, _, other_more) = self.node(*x), self.node(*y)
+            (bits, low, high, more, group), (other, other_low, other_high, other_more, other_group) = self.node(*x), self.node(*y)
+            if group is not None and group == other_group:
+                continue
+            if q * high < p * other_low or q * other_high < p * low:
+                continue
             overlap = int(np.bitwise_count(bits & other).sum()) + min(more, other_more)
-            if q * high < p * other_low or (p + q) * overlap < p * (low + other_low):
+            if (p + q) * overlap < p * (low + other_low):
                 continue
             if x[1] - x[0] <= LEAF and y[1] - y[0] <= LEAF:
                 a, b = (g.ravel() for g in np.meshgrid(np.arange(*x), np.arange(*y), indexing="ij"))
-                a, b = a[a < b], b[a < b]
+                apart = (a < b) & (self.groups[a] != self.groups[b])
+                a, b = a[apart], b[apart]
                 overlap = np.bitwise_count(self.bits[a] & self.bits[b]).sum(axis=1) + np.minimum(self.excess[a], self.excess[b])
                 keep = (p + q) * overlap >= p * (self.sizes[a] + self.sizes[b])
                 yield a[keep], b[keep]
@@ -262,25 +277,53 @@ class Earlier:
         return out
 
 
+def dealt(members: DataFrame) -> DataFrame:
+    """``members`` of runs with their block, once for each pair of blocks (left, right) that it has to be searched in.
+
+    A group of more than BLOCK_BYTES has blocks of its own, which need not meet each
+    other; the other groups of its run share the blocks before them.
+    """
+    size = F.sum(F.lit(LEAST_BITS // 8) + 4 * F.col("n_shingles"))
+    groups = members.groupBy("run", "low").agg(size.alias("size"))
+    shares = groups.groupBy("run", F.when(F.col("size") > BLOCK_BYTES, F.col("low")).alias("owner")).agg(F.ceil(F.sum("size") / BLOCK_BYTES).alias("n"))
+    of_run = Window.partitionBy("run")
+    shares = shares.withColumns({"total": F.sum("n").over(of_run), "end": F.sum("n").over(of_run.orderBy(F.asc_nulls_first("owner")))}).where("total > 1")
+    # Only runs of several blocks are listed, so both tables are small.
+    split = shares.groupBy("run").agg(F.max("total").alias("total"), F.max(F.when(F.col("owner").isNull(), F.col("n"))).alias("shared"))
+    owned = shares.where("owner IS NOT NULL").select("run", F.col("owner").alias("low"), (F.col("end") - F.col("n")).alias("first"), "end")
+    placed = members.join(F.broadcast(split), "run", "left").join(F.broadcast(owned), ["run", "low"], "left")
+    placed = placed.withColumn("block", F.expr("coalesce(first, 0) + pmod(xxhash64(set_id), coalesce(end - first, shared, 1))"))
+    placed = placed.withColumn("other", F.explode(F.expr("filter(sequence(0, coalesce(total, 1) - 1), b -> first IS NULL OR b < first OR b >= end)")))
+    return placed.select(*members.columns, "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
+
+
 def searched(runs: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs (u, v) of different groups that the signature trees leave, each from the first run it shares.
 
-    ``runs`` has run, set_id, low (its group so far), n_shingles, bitmap and the
-    set's earlier runs.
+    ``runs`` has run, set_id, low (its group so far), n_shingles, block, left and
+    right, bitmap and the set's earlier runs.
     """
     def search(members: pa.Table) -> pa.Table:
-        members = members.sort_by([("n_shingles", "ascending"), ("set_id", "ascending")])
-        sets, groups, sizes = (members.column(c).to_numpy() for c in ("set_id", "low", "n_shingles"))
+        sets, groups, sizes, block = (members.column(c).to_numpy() for c in ("set_id", "low", "n_shingles", "block"))
+        _, code = np.unique(groups, return_inverse=True)
+        least = np.full(len(sets), np.iinfo(np.int64).max)
+        np.minimum.at(least, code, sizes)
+        order = np.lexsort((sets, sizes, groups, least[code], block))
+        sets, groups, sizes, block = sets[order], groups[order], sizes[order], block[order]
+        parted = int(np.searchsorted(block, members.column("right")[0].as_py()))
+        if members.column("left")[0] != members.column("right")[0] and parted in (0, len(sets)):
+            return pa.table({"u": sets[:0], "v": sets[:0]})  # one of the two blocks is empty
+        members = members.select(["bitmap", "earlier"]).take(order)
         bitmaps = members.column("bitmap").to_pylist()
         bits = folded(bitmaps, min(map(len, bitmaps)))
         earlier = Earlier(members.column("earlier").combine_chunks())
-        found = [(a[d], b[d]) for a, b in Tree(bits, sizes).pairs(similarity) for d in [groups[a] != groups[b]] if d.any()]
+        found = list(Tree(bits, sizes, groups).pairs(similarity, parted))
         a, b = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in (0, 1))
         new = np.concatenate([~earlier.met(a[i:i + PAIRS], b[i:i + PAIRS]) for i in range(0, len(a), PAIRS)] or [np.zeros(0, bool)])
         u, v = sets[a[new]], sets[b[new]]
         return pa.table({"u": np.minimum(u, v), "v": np.maximum(u, v)})
 
-    return runs.groupBy("run").applyInArrow(search, "u long, v long")
+    return runs.groupBy("run", "left", "right").applyInArrow(search, "u long, v long")
 
 
 def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -291,7 +334,7 @@ def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def open_runs(runs: DataFrame, groups: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Members (run, set_id, low, n_shingles, bitmap, earlier) of runs of three sets or more that hold several groups.
+    """Members of runs of three sets or more that hold several groups, as ``searched`` takes them.
 
     Runs of two are settled by comparing their sets.  Of runs with the same members one is taken.
     """
@@ -299,9 +342,9 @@ def open_runs(runs: DataFrame, groups: DataFrame, bitmaps: DataFrame) -> DataFra
     members = members.join(groups.withColumnRenamed("u", "set_id"), "set_id", "left").withColumn("low", F.coalesce("low", "set_id"))
     found = members.groupBy("run").agg(F.min("low").alias("a"), F.max("low").alias("b"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("members"))
     wanted = found.where("a <> b AND n > 2").groupBy("n", "members").agg(F.min("run").alias("run")).select("run")
-    members = stored(members.join(wanted, "run").distinct(), "open")
-    sets = members.groupBy("set_id").agg(F.collect_list("run").alias("runs")).join(bitmaps, "set_id")
-    return members.join(sets, "set_id").withColumn("earlier", F.expr("filter(runs, r -> r < run)")).drop("runs")
+    members = stored(members.join(wanted, "run").distinct().join(bitmaps.select("set_id", "n_shingles"), "set_id"), "open")
+    sets = members.groupBy("set_id").agg(F.collect_list("run").alias("runs")).join(bitmaps.select("set_id", "bitmap"), "set_id")
+    return dealt(members).join(sets, "set_id").withColumn("earlier", F.expr("filter(runs, r -> r < run)")).drop("runs")
 
 
 def near_groups(docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:

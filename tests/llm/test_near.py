@@ -72,6 +72,32 @@ def test_tree_keeps_every_similar_pair():
     assert similar and similar <= found and len(found) < len(sets) ** 2 / 4
 
 
+def test_tree_skips_pairs_within_a_group():
+    # 30,000 copies of one made-up text and an outsider: all pairs of copies would take hours.
+    bits, groups = np.full((30_001, 8), 2**40 - 1, np.uint64), np.append(np.zeros(30_000, np.int64), 1)
+    tree = near.Tree(bits, np.full(len(bits), 320), groups)
+    found = [p for a, b in tree.pairs(near.Similarity()) for p in zip(a.tolist(), b.tolist())]
+    assert sorted(found) == [(i, 30_000) for i in range(30_000)]
+
+
+def test_large_runs_are_searched_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK_BYTES", 20_000)
+    rows = [(1, i, 0 if i < 900 else i, 100) for i in range(1000)] + [(2, i, i, 100) for i in range(5)]
+    cells = {}
+    for r in near.dealt(spark.createDataFrame(rows, "run long, set_id long, low long, n_shingles long")).collect():
+        cells.setdefault((r.run, r.left, r.right), []).append((r.set_id, r.low, r.block))
+    assert max(map(len, cells.values())) < 100 and len(cells[2, 0, 0]) == 5
+    met = [(run, *sorted((a[0], b[0]))) for (run, left, right), own in cells.items() for a in own for b in own
+           if a[0] != b[0] and a[1] != b[1] and (a[2], b[2]) == (left, right) and (left < right or a[0] < b[0])]
+    assert len(met) == len(set(met)) == 900 * 100 + 100 * 99 // 2 + 10
+
+    monkeypatch.setattr(near, "BLOCK_BYTES", 3000)
+    texts = made_up_texts()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near.near_groups(docs).collect()}
+    assert got == brute_force(texts, 85, 100, 4)
+
+
 def test_components_of_chains(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, 90), (90, 95), (7, 7)]
     got = {r.u: r.low for r in components(spark.createDataFrame(edges, "u long, v long")).collect()}
