@@ -2,7 +2,7 @@
 
 Three patterns give the base spans: values assigned to a credential's name,
 access key ids and long hexadecimal strings.  A value in a credential context
-that no pattern covers counts as a password if guessing it is costly.  The cost
+that no pattern covers wholly counts as a password if guessing it is costly.  The cost
 is that of the cheapest way to put the value together from common words, dates,
 repeats, keyboard walks and brute-force characters, found by dynamic programming.
 """
@@ -29,8 +29,8 @@ LEAST = {"assign": 8, "access": 16, "hex": 32}
 LONG_HEX = re.compile(r"[0-9a-f]{32,}")
 NAMES = re.compile(r"passw|secret|token|api_?key", re.ASCII | re.IGNORECASE)
 
-# A credential's name, then a value that may have any printable characters.
-CONTEXT = re.compile(r"""\b(?:password|passwd|passphrase|pwd|secret|token|api_?key|credentials?|login)\b["']?\x20*(?:[:=]|\bis\b)\x20*["']?([!-~]{6,128})""", re.ASCII | re.IGNORECASE)
+# A credential's name, then a value that may have any printable characters: up to its closing quote, or to the next space.
+CONTEXT = re.compile(r"""\b(?:password|passwd|passphrase|pwd|secret|token|api_?key|credentials?|login)\b["']?\x20*(?:[:=]|\bis\b)\x20*(?:"((?:\\[!-~]|[!#-\[\]-~])*)"|'((?:\\[!-~]|[!-&(-\[\]-~])*)'|["']?([!-~]{6,128}))""", re.ASCII | re.IGNORECASE)
 # Base-10 logarithm of the guesses from which a value counts as a password.
 HARD = 10.0
 # Words that people build passwords from, by how soon a guesser tries them.
@@ -92,12 +92,12 @@ def spans(text: str) -> list[tuple[int, str, int]]:
 
 
 def passwords(text: str, known: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
-    """Values in a credential context that are hard to guess and lie outside the ``known`` spans."""
+    """Values in a credential context that are hard to guess and not wholly inside one of the ``known`` spans."""
     found = []
     for m in CONTEXT.finditer(text):
-        value = m[1].rstrip("\"'.,;:!?)")
-        start, end = m.start(1), m.start(1) + len(value)
-        if value and not any(a < end and start < b for a, _, b in known) and guess_cost(value) >= HARD:
+        value = m[m.lastindex] if m.lastindex < 3 else m[3].rstrip("\"'.,;:!?)")
+        start, end = m.start(m.lastindex), m.start(m.lastindex) + len(value)
+        if value and not any(a <= start and end <= b for a, _, b in known) and guess_cost(value) >= HARD:
             found.append((start, "password", end))
     return found
 

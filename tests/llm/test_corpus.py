@@ -23,6 +23,16 @@ def test_secrets(spark):
     assert secrets.guess_cost("aaaaaaaa") < secrets.guess_cost("qwerty1990") < secrets.guess_cost("k#9Zp!v2Qw")
 
 
+def found_passwords(text):
+    return [text[a:b] for a, _, b in secrets.passwords(text, secrets.spans(text))]
+
+
+def test_passwords_that_a_pattern_covers_in_part():
+    # The credentials here are made up for the test.
+    assert found_passwords("password: Tr0ub4dor&3xyz") == ["Tr0ub4dor&3xyz"]
+    assert found_passwords('{"password":"Tr0ub4dor&3xyz!","token":"abcdefgh1234","user":"x"}') == ["Tr0ub4dor&3xyz!"]
+
+
 def test_toxicity(spark):
     texts = ["You are an idiot, you stupid loser!"] * 3 + [f"a calm note number {i} about the weather" for i in range(60)] + [f"what a pathetic clown, id1ot {i}" for i in range(60)] + [None, ""]
     rows = docs(spark, texts)
