@@ -29,8 +29,8 @@ LEAST = {"assign": 8, "access": 16, "hex": 32}
 LONG_HEX = re.compile(r"[0-9a-f]{32,}")
 NAMES = re.compile(r"passw|secret|token|api_?key", re.ASCII | re.IGNORECASE)
 
-# A credential's name, then a value that may have any printable characters: up to its closing quote, or to the next space.
-CONTEXT = re.compile(r"""\b(?:password|passwd|passphrase|pwd|secret|token|api_?key|credentials?|login)\b["']?\x20*(?:[:=]|\bis\b)\x20*(?:"((?:\\[!-~]|[!#-\[\]-~])*)"|'((?:\\[!-~]|[!-&(-\[\]-~])*)'|["']?([!-~]{6,128}))""", re.ASCII | re.IGNORECASE)
+# A credential's name, perhaps the end of a longer one, then a value that may have any printable characters: up to its closing quote, or to the next space.
+CONTEXT = re.compile(r"""(?:password|passwd|passphrase|pwd|secret|token|api_?key|credentials?|login)\b["']?\x20*(?:[:=]|\bis\b)\x20*(?:"((?:\\[!-~]|[!#-\[\]-~])*)"|'((?:\\[!-~]|[!-&(-\[\]-~])*)'|["']?([!-~]{6,128}))""", re.ASCII | re.IGNORECASE)
 # Base-10 logarithm of the guesses from which a value counts as a password.
 HARD = 10.0
 # Words that people build passwords from, by how soon a guesser tries them.

@@ -33,6 +33,12 @@ def test_passwords_that_a_pattern_covers_in_part():
     assert found_passwords('{"password":"Tr0ub4dor&3xyz!","token":"abcdefgh1234","user":"x"}') == ["Tr0ub4dor&3xyz!"]
 
 
+def test_passwords_behind_longer_names():
+    # The credentials here are made up for the test.
+    for name in ("DB_PASSWORD=", "user_password: ", "MYSQL_PWD=", "my-secret: "):
+        assert found_passwords(name + "x#K9mQ2$vLw") == ["x#K9mQ2$vLw"]
+
+
 def test_toxicity(spark):
     texts = ["You are an idiot, you stupid loser!"] * 3 + [f"a calm note number {i} about the weather" for i in range(60)] + [f"what a pathetic clown, id1ot {i}" for i in range(60)] + [None, ""]
     rows = docs(spark, texts)
