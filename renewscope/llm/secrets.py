@@ -30,7 +30,7 @@ LONG_HEX = re.compile(r"[0-9a-f]{32,}")
 NAMES = re.compile(r"passw|secret|token|api_?key", re.ASCII | re.IGNORECASE)
 
 # A credential's name, perhaps the end of a longer one, then a value that may have any printable characters: up to its closing quote, or to the next space.
-CONTEXT = re.compile(r"""(?:password|passwd|passphrase|pwd|secret|token|api_?key|credentials?|login)\b["']?\x20*(?:[:=]|\bis\b)\x20*(?:"((?:\\[!-~]|[!#-\[\]-~])*)"|'((?:\\[!-~]|[!-&(-\[\]-~])*)'|["']?([!-~]{6,128}))""", re.ASCII | re.IGNORECASE)
+CONTEXT = re.compile(r"""(?:password|passwd|passphrase|pwd|secret|token|api_?key|credentials?|login)\b["']?\x20*(?:[:=]|\bis\b)\x20*(?:"((?:\\[!-~]|[!#-\[\]-~])*)"|'((?:\\[!-~]|[!-&(-\[\]-~])*)'|["']?([!-~]{6,}))""", re.ASCII | re.IGNORECASE)
 # Base-10 logarithm of the guesses from which a value counts as a password.
 HARD = 10.0
 # Words that people build passwords from, by how soon a guesser tries them.
@@ -41,11 +41,19 @@ RANK = {word: i + 1 for i, word in enumerate(COMMON)}
 KEYBOARD = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 WALKS = [*KEYBOARD, *(row[::-1] for row in KEYBOARD)]
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:(?:19|20)\d\d|\d\d)")
+# A repeat costs by the logarithm of its length, so of a long one only the first MANY rounds are looked at.
+MANY = 64
+LONG_REPEAT = re.compile(r"(.{1,4}?)\1{%d,}" % MANY)
 LEET = str.maketrans("4301$5@7", "aeolssat")
 
 
-def guess_cost(value: str) -> float:
-    """Base-10 logarithm of the guesses that the cheapest segmentation of ``value`` takes."""
+def guess_cost(value: str, enough: float = math.inf) -> float:
+    """Base-10 logarithm of the guesses that the cheapest segmentation of ``value`` takes.
+
+    Once the cost is known to reach ``enough``, that lower bound is returned.
+    """
+    left_out = sum(math.log10(len(m[0]) / len(m[1]) / MANY) for m in LONG_REPEAT.finditer(value))
+    value = LONG_REPEAT.sub(lambda m: m[1] * MANY, value)
     lower = value.lower()
     plain = lower.translate(LEET)
     n = len(value)
@@ -76,7 +84,10 @@ def guess_cost(value: str) -> float:
             while value[a:a + unit] == value[b:b + unit] and b + unit <= n:
                 b += unit
                 reach(b, here + unit * math.log10(alphabet) + math.log10((b - a) / unit))
-    return best[n]
+        # No segment is longer than eight times MANY, and every way to the end passes one of these places.
+        if a + 1 < n and (least := min(best[a + 1:a + 1 + 8 * MANY])) >= enough:
+            return least
+    return best[n] + left_out
 
 
 def spans(text: str) -> list[tuple[int, str, int]]:
@@ -97,7 +108,7 @@ def passwords(text: str, known: list[tuple[int, str, int]]) -> list[tuple[int, s
     for m in CONTEXT.finditer(text):
         value = m[m.lastindex] if m.lastindex < 3 else m[3].rstrip("\"'.,;:!?)")
         start, end = m.start(m.lastindex), m.start(m.lastindex) + len(value)
-        if value and not any(a <= start and end <= b for a, _, b in known) and guess_cost(value) >= HARD:
+        if value and not any(a <= start and end <= b for a, _, b in known) and guess_cost(value, HARD) >= HARD:
             found.append((start, "password", end))
     return found
 

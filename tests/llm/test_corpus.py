@@ -39,6 +39,14 @@ def test_passwords_behind_longer_names():
         assert found_passwords(name + "x#K9mQ2$vLw") == ["x#K9mQ2$vLw"]
 
 
+def test_long_passwords_are_found_to_their_end():
+    # The credentials here are made up for the test.
+    value = "".join(random.Random(4).choices("abcdefghijkmnpqrstuvwxyz#$%&23456789", k=5000))
+    for name in ("pwd=", "passphrase: ", "secret is "):
+        assert found_passwords(name + value + " and more") == [value]
+    assert found_passwords("pwd=" + "a" * 200_000) == [] and found_passwords("pwd=" + "a" * 200_000 + value) == ["a" * 200_000 + value]
+
+
 def test_toxicity(spark):
     texts = ["You are an idiot, you stupid loser!"] * 3 + [f"a calm note number {i} about the weather" for i in range(60)] + [f"what a pathetic clown, id1ot {i}" for i in range(60)] + [None, ""]
     rows = docs(spark, texts)
