@@ -18,7 +18,12 @@ EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-
 IP = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4})(?![\d/-]|\.\d)"
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d]|[.-]\d)"
+# A run of digit groups, which may hold card numbers among others; it ends before a date or a phone number.
+CARD = rf"(?<![\d.-])\d(?:(?:(?![ -](?:{DATE}|{PHONE}|\d\d/\d))[ -]?\d){{12,}}+(?!\.\d)|(?:[ -]?\d){{12,18}}(?![\d]|[.-]\d))"
+# From each group on, the longest run of groups that a card number can have; and the usual ways to write one.
+GROUPS = r"(?<!\d)(?=(\d(?:[ -]?\d){12,18})(?!\d))"
+USUAL = r"^(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)"
+LONG = r"^\d{4}([ -])\d{4}\1\d{4}\1\d{4}\1\d{3}$"
 ANY = "|".join((EMAIL, IP, DATE, PHONE, CARD))
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)  # 17 * 4297 days end with 2099
 
@@ -73,6 +78,24 @@ def card(key: str, value: Column) -> Column:
     return F.when(check_digit(body) == F.substr(number, F.length(number), F.lit(1)), refilled(value, F.concat(inner, check_digit(inner))))
 
 
+def cards(key: str, value: Column) -> Column:
+    """``value``, a run of digit groups, with other card numbers for those in it (new), and their number (n).
+
+    Numbers written in a usual way are found anywhere; others at the start and behind another card number.
+    """
+    tried = F.flatten(F.transform(F.regexp_extract_all(value, F.lit(GROUPS), F.lit(1)), lambda run: F.array(F.regexp_extract(run, USUAL, 0), run)))
+    valid = F.filter(F.transform(F.array_remove(tried, ""), lambda c: F.struct(c.alias("old"), card(key, c).alias("new"))), lambda c: c["new"].isNotNull())
+
+    def replace(state: Column, c: Column) -> Column:
+        at = F.instr(state["rest"], c["old"])
+        taken = (at > 0) & ((at <= 2) | c["old"].rlike(USUAL + "$") | c["old"].rlike(LONG))
+        before = F.substr(state["rest"], F.lit(1), at - 1)
+        return F.when(taken, F.struct(F.concat(state["done"], before, c["new"]).alias("done"), F.substr(state["rest"], at + F.length(c["old"])).alias("rest"), (state["n"] + 1).alias("n"))).otherwise(state)
+
+    start = F.struct(F.lit("").alias("done"), value.alias("rest"), F.lit(0).alias("n"))
+    return F.aggregate(valid, start, replace, lambda s: F.struct(F.concat(s["done"], s["rest"]).alias("new"), s["n"].alias("n")))
+
+
 def phone(key: str, value: Column) -> Column:
     """The same country code and form with other digits."""
     number = digits(value)
@@ -106,13 +129,14 @@ def email(key: str, value: Column) -> Column:
 
 
 def pseudonym(key: str, value: Column) -> Column:
-    """The pseudonym of a match of ANY; the value itself if it isn't valid."""
+    """What stands for a match of ANY (new), and how many values that replaces (n); the match itself if it isn't valid."""
     found = (F.when(value.contains("@"), email(key, value))
              .when(value.rlike(f"^{IP}$"), address(key, value))
              .when(value.rlike(f"^{DATE}$"), date(key, value))
-             .when(value.rlike(f"^{PHONE}$"), phone(key, value))
-             .otherwise(card(key, value)))
-    return F.coalesce(found, value)
+             .when(value.rlike(f"^{PHONE}$"), phone(key, value)))
+    single = value.contains("@") | value.rlike(f"^(?:{IP}|{DATE}|{PHONE})$")
+    new = F.coalesce(found, value)
+    return F.when(single, F.struct(new.alias("new"), (new != value).cast("int").alias("n"))).otherwise(cards(key, value))
 
 
 def pseudonymised(docs: DataFrame, key: str, text: str = "text", count: str | None = None) -> DataFrame:
@@ -122,10 +146,10 @@ def pseudonymised(docs: DataFrame, key: str, text: str = "text", count: str | No
     release.  ``count`` names a column for the number of replaced values.
     """
     matches = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    found = docs.select("*", F.transform(matches, lambda m: F.struct(m.alias("old"), pseudonym(key, m).alias("new"))).alias("pii_found"))
+    found = docs.select("*", F.transform(matches, lambda m: pseudonym(key, m)).alias("pii_found"))
     between = F.split(text, ANY, -1)
     joined = F.array_join(F.transform(between, lambda gap, i: F.concat(gap, F.coalesce(F.get("pii_found", i)["new"], F.lit("")))), "")
     out = {text: F.when(F.size("pii_found") > 0, joined).otherwise(F.col(text))}
     if count:
-        out[count] = F.coalesce(F.size(F.filter("pii_found", lambda p: p["old"] != p["new"])), F.lit(0))
+        out[count] = F.coalesce(F.aggregate("pii_found", F.lit(0), lambda n, p: n + p["n"]), F.lit(0))
     return found.withColumns(out).drop("pii_found")

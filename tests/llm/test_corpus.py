@@ -104,6 +104,18 @@ def test_pseudonyms(spark):
     assert got[5] is None and got[6] == ""
 
 
+def test_card_numbers_among_other_digits(spark):
+    # The card numbers are made up for the test.
+    card = "4539 5787 6362 1486"
+    plain = card.replace(" ", "")
+    texts = [f"{card} 12/25", f"{plain} 123", f"order 2024 {card} 123", f"{card} {card}", f"{card} 31/12/1984", f"{plain[:8]} {plain[8:]} 12345678", "1234 5678 9012 3456 12"]
+    got = pseudonyms.pseudonymised(docs(spark, texts), "key", count="n").orderBy("doc_id").collect()
+    new = got[0].text[:19]
+    assert new != card and [r.n for r in got] == [1, 1, 1, 2, 2, 1, 0]
+    assert [r.text for r in got[:4]] == [f"{new} 12/25", f"{new.replace(' ', '')} 123", f"order 2024 {new} 123", f"{new} {new}"]
+    assert got[4].text.startswith(new) and "31/12/1984" not in got[4].text and got[5].text.endswith(" 12345678") and got[6].text == texts[6]
+
+
 def test_permutation_is_one_to_one(spark):
     rows = spark.range(17 * 43).select(pseudonyms.permuted("key", F.col("id"), 17, 43).alias("new"))
     assert sorted(r.new for r in rows.collect()) == list(range(17 * 43))
