@@ -113,13 +113,17 @@ def address(key: str, value: Column) -> Column:
 
 
 def date(key: str, value: Column) -> Column:
-    """Another date from 1900 to 2099 in the same form; null if there is no such date."""
+    """Another date from 1900 to 2099 in the same form; null if there is no such date.
+
+    The month comes first only where the value is no date with the day first.
+    """
     iso = value.rlike("^.{4}-")
     parts = F.regexp_replace(value, r"[/.]", "-")
-    day = F.when(iso, F.try_to_date(parts, "yyyy-MM-dd")).otherwise(F.try_to_date(parts, "dd-MM-yyyy"))
+    day_first = F.try_to_date(parts, "dd-MM-yyyy")
+    day = F.when(iso, F.try_to_date(parts, "yyyy-MM-dd")).otherwise(F.coalesce(day_first, F.try_to_date(parts, "MM-dd-yyyy")))
     since = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
     new = F.date_add(F.lit(FIRST_DAY).cast("date"), permuted(key, since.cast("long"), *DAYS).cast("int"))
-    written = F.when(iso, F.date_format(new, "yyyyMMdd")).otherwise(F.date_format(new, "ddMMyyyy"))
+    written = F.when(iso, F.date_format(new, "yyyyMMdd")).when(day_first.isNotNull(), F.date_format(new, "ddMMyyyy")).otherwise(F.date_format(new, "MMddyyyy"))
     return F.when((since >= 0) & (since < DAYS[0] * DAYS[1]), refilled(value, written))
 
 

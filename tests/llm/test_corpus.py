@@ -116,6 +116,12 @@ def test_card_numbers_among_other_digits(spark):
     assert got[4].text.startswith(new) and "31/12/1984" not in got[4].text and got[5].text.endswith(" 12345678") and got[6].text == texts[6]
 
 
+def test_dates_with_the_month_first(spark):
+    # The dates are made up for the test.
+    got = [r.text for r in pseudonyms.pseudonymised(docs(spark, ["12/31/1984", "31/12/1984", "13/31/1984"]), "key").orderBy("doc_id").collect()]
+    assert got[0] != "12/31/1984" and got[0] == f"{got[1][3:5]}/{got[1][:2]}/{got[1][6:]}" and got[2] == "13/31/1984"
+
+
 def test_permutation_is_one_to_one(spark):
     rows = spark.range(17 * 43).select(pseudonyms.permuted("key", F.col("id"), 17, 43).alias("new"))
     assert sorted(r.new for r in rows.collect()) == list(range(17 * 43))
