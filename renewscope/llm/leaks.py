@@ -1,8 +1,9 @@
 """Finds passages of benchmark items in documents, whole or slightly edited.
 
 A passage leaks when some run of a document's words can be turned into an item's
-with edits of a fifth of its words at most.  Words are runs of letters and digits
-in lower case, so punctuation and case make no difference.
+with edits of a fifth of its words at most; items of few words must occur unchanged.
+Words are runs of letters and digits in lower case, so punctuation and case make no
+difference.  In scripts without spaces each character is a word.
 
 1. An item is cut into one more piece than it may have edits, so one piece at
    least is found unchanged.  It places an item-sized window in the document.
@@ -28,14 +29,21 @@ from renewscope.llm.words import mixed, shingles, word_hashes
 
 SLICE_BYTES = 2 << 20
 BLOCK_ITEMS = 20_000  # items searched for in one pass over the documents
-LEAST_WORDS = 8  # shorter items can't be told from ordinary prose and are left out
+LEAST_WORDS = 8  # shorter items, once edited, can't be told from ordinary prose; they are searched for as they are
 WALKS, TABLES, SAMPLED = 4, 12, 2  # walks, hash tables of each, places compared in each table
+OTHER_MARKS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 PARTS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and the first word of each text and the end."""
-    return word_hashes(pc.utf8_lower(pc.fill_null(texts, "")), PARTS)[:2]
+    texts = pc.utf8_lower(pc.fill_null(texts, ""))
+    wide = pc.invert(pc.string_is_ascii(texts))
+    if pc.any(wide).as_py():
+        parted = pc.replace_substring_regex(texts.filter(wide), OTHER_MARKS, " ")
+        texts = pc.replace_with_mask(texts, wide, pc.replace_substring_regex(parted, UNSPACED, r" \1 "))
+    return word_hashes(texts, PARTS)[:2]
 
 
 def embedded(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, walk: int) -> np.ndarray:
@@ -69,9 +77,9 @@ class Items:
     def __init__(self, ids: list, texts: list[str | None]):
         words, bounds = hashed(pa.array(texts, pa.string()))
         sizes = np.diff(bounds)
-        kept = np.flatnonzero(sizes >= LEAST_WORDS)
+        kept = np.flatnonzero(sizes)
         self.ids, self.words, self.starts, self.sizes = [ids[i] for i in kept], words, bounds[:-1][kept], sizes[kept]
-        self.allowed = self.sizes // 5
+        self.allowed = np.where(self.sizes < LEAST_WORDS, 0, self.sizes // 5)
         self.pieces = {}  # by width: sorted hashes, the item of each, its place in the item
         width = self.sizes // (self.allowed + 1)
         for w in np.unique(width):
@@ -128,7 +136,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     """Leaked items by document: ``key``, ``item``, n_words (of the item) and n_edits.
 
     The benchmark is sent to the tasks in blocks of some BLOCK_ITEMS items, each
-    searched for in its own pass.  Null and short items and null texts leak nothing.
+    searched for in its own pass.  Null texts and items without words leak nothing.
     """
     slim = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     wanted = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text")).where("text IS NOT NULL")

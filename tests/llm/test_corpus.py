@@ -89,6 +89,15 @@ def test_leaks_against_brute_force(spark):
     assert leaks.find_leaks(docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_short_items_and_scripts_without_spaces(spark):
+    # The items are made up for the test.
+    items = ["Name the red planet?", "太陽系で一番大きい惑星はどれですか。", "«первый»—второй…третий", "?!", "木星"]
+    texts = ["So: name the RED planet!", "name the blue planet", "問題：太陽系で一番大きな惑星はどれですか？", "太陽の話", "первый второй третий", "Name the red", "planet 木、星 木星"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.n_edits for r in leaks.find_leaks(docs(spark, texts).coalesce(1), benchmark).collect()}
+    assert got == {(0, 0): 0, (2, 1): 1, (4, 2): 0, (6, 4): 0}
+
+
 def test_pseudonyms(spark):
     # Names, numbers and addresses are made up for the test.
     texts = ["Mail Jo.Doe@mail.example.com or jo.doe@MAIL.example.com", "4539 5787 6362 1486 and 4539578763621487", "at 137.187.58.226, not 999.1.1.1", "+1 (980) 555-2833", "born 31/12/1980 or 31/02/1980", None, "", "4539578763621486 again"]
