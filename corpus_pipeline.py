@@ -9,6 +9,7 @@ lost executor never costs more than one of them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from renewscope.llm import bpe, jobs, leaks, near, pseudonyms, toxicity
 from renewscope.session import stored
@@ -20,19 +21,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return toxicity.without_toxic(docs, read_table(spark, base, "labels"))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, in ``row_no``; stored, as a second reading could number them differently."""
+    return stored(docs.withColumn("row_no", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document, that of the lowest id, of each group sharing four fifths of its five-word shingles.
 
-    Texts without words stay, as do rows without an id; rows that repeat an id stay or go together.
+    Texts without words stay.  Of rows that repeat an id one stays, and a row without
+    an id only if its whole group has none.
     """
-    groups = near.near_groups(docs, near.Similarity(part=80, whole=100, width=5))
-    return docs.join(stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies"), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_no")
+    groups = near.near_groups(rows.select(order.alias("row"), "text"), near.Similarity(part=80, whole=100, width=5), key="row")
+    copies = groups.where("row.row_no <> component_id.row_no").select("row.row_no")
+    return rows.join(stored(copies, "copies"), "row_no", "left_anti").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents without a passage of the benchmark; rows without an id stay."""
-    found = leaks.find_leaks(docs, read_table(spark, base, "benchmark"))
-    return docs.join(stored(found.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(*docs.columns)
+    """Documents without a passage of the benchmark."""
+    rows = numbered(docs)
+    found = leaks.find_leaks(rows, read_table(spark, base, "benchmark"), key="row_no")
+    return rows.join(stored(found.select("row_no").distinct(), "leaks"), "row_no", "left_anti").select(*docs.columns)
 
 
 def hide_private(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
