@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renewscope.llm import bpe, id_files, leaks, near, pseudonyms, reshard, token_counts, top_inner, toxicity
+from renewscope.llm import bpe, filter_audit, id_files, leaks, near, pseudonyms, reshard, token_counts, top_inner, toxicity
 from renewscope.llm import secrets as secret_search
 from renewscope.session import shared_folder
 from renewscope.sources.tables import read_table
@@ -83,3 +83,8 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The ten highest inner products for every hundredth vector against all vectors."""
     return top_inner.top_inner(read_table(spark, base, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def audit_filters(spark: SparkSession, base: str) -> DataFrame:
+    """What five text filters remove from each language's documents, in every order."""
+    return filter_audit.filter_audit(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
