@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renewscope.llm import bpe, filter_audit, id_files, leaks, near, pseudonyms, reshard, token_counts, top_inner, toxicity
+from renewscope.llm import alignment, bpe, filter_audit, id_files, languages, leaks, near, pseudonyms, reshard, token_counts, top_inner, toxicity
 from renewscope.llm import secrets as secret_search
 from renewscope.session import shared_folder
 from renewscope.sources.tables import read_table
@@ -88,3 +88,14 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def audit_filters(spark: SparkSession, base: str) -> DataFrame:
     """What five text filters remove from each language's documents, in every order."""
     return filter_audit.filter_audit(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learnt from those that state one."""
+    return languages.languages(read_table(spark, base, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in every document."""
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    return alignment.alignment(read_table(spark, base, "documents"), tokenizer("byte_bpe_50k.json"), model)
