@@ -78,13 +78,13 @@ def rarity(texts: DataFrame) -> np.ndarray:
     return np.log((1 + docs[-1]) / (1 + docs[:-1])) + 1
 
 
-def shares(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct buckets of a text and their TF-IDF."""
-    counts = np.zeros(BUCKETS)
+def counted(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of a text, and how often each occurs."""
+    counts = np.zeros(BUCKETS, np.int64)
     for part in grams(text):
         counts += np.bincount(part, minlength=BUCKETS)
     found = np.flatnonzero(counts)
-    return found, counts[found] * idf[found] / counts.sum()
+    return found, counts[found]
 
 
 def probabilities(logits: np.ndarray) -> np.ndarray:
@@ -113,15 +113,24 @@ class Leader:
 
 
 def labelled_sample(docs: DataFrame, key: str, text: str, lang: str, per_language: int, seed: int) -> DataFrame:
-    """(text, lang, draw) of some ``per_language`` documents of each language; copies of a text count once.
+    """(lang, draw, found, times) of some ``per_language`` documents of each language; copies of a text count once.
 
-    ``draw`` is an even hash of the text.
+    ``found`` and ``times`` are the n-gram counts, ``draw`` is an even hash of the text.
+    The rows lie in SHARDS files, in random order.
     """
     known = docs.where(~held_out(key) & F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
     known = known.withColumn("draw", F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)))
     sizes = known.groupBy("lang").agg((per_language * 1_000_000 / F.count("*")).alias("most"))
     taken = known.join(F.broadcast(sizes), "lang").where("draw < most")
-    return stored(taken.groupBy(F.xxhash64("text").alias("text_key"), "lang").agg(F.first("text").alias("text"), F.first("draw").alias("draw")).drop("text_key"), "languages")
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", PART):
+            rows = [counted(t) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("draw"), *(pa.array(c, pa.list_(pa.int32())) for c in zip(*rows))], ["lang", "draw", "found", "times"])
+
+    described = taken.mapInArrow(describe, "lang string, draw long, found array<int>, times array<int>").where(F.size("found") > 0)
+    alike = described.groupBy("draw", "lang", "found", "times").count().drop("count")
+    return stored(alike.repartition(SHARDS, "draw").sortWithinPartitions("draw", "lang"), "languages")
 
 
 class Detector:
@@ -150,53 +159,51 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "l
     them the state that the driver averages, are those of the column ``lang``.
     """
     sample = labelled_sample(docs, key, text, lang, per_language, seed)
-    languages = [r.lang for r in sample.select("lang").distinct().orderBy("lang").collect()]
-    if not languages:
+    names = [r.lang for r in sample.select("lang").distinct().orderBy("lang").collect()]
+    if not names:
         return Detector([], np.zeros((BUCKETS, 0)))
     idf = rarity(docs.where(~held_out(key) & F.col(lang).isNotNull()).select(F.col(text).alias("text")))
-    number = {name: i for i, name in enumerate(languages)}
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", PART):
-            rows = [shares(t, idf) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array([number[x] for x in batch.column("lang").to_pylist()], pa.int32()), batch.column("draw"),
-                                              pa.array([r[0] for r in rows], pa.list_(pa.int32())), pa.array([r[1] for r in rows], pa.list_(pa.float64()))],
-                                             ["label", "draw", "found", "shares"])
-
-    described = stored(sample.mapInArrow(describe, "label int, draw long, found array<int>, shares array<double>").where(F.size("found") > 0), "grams")
-    growing, rest = described.where("draw % 5 > 0"), described.where("draw % 5 = 0")
+    growing, rest = sample.where("draw % 5 > 0"), sample.where("draw % 5 = 0")
     if growing.isEmpty() or rest.isEmpty():
-        growing = rest = described
-    state = Leader(*np.zeros((2, BUCKETS, len(languages))))
+        growing = rest = sample
+    state = Leader(*np.zeros((2, BUCKETS, len(names))))
     for _ in range(PASSES):
-        state = one_pass(growing, state)
+        state = one_pass(growing, names, idf, state)
     weights = state.weights()
-    return Detector(languages, weights * idf[:, None] / temperature(rest, weights))
+    return Detector(names, weights * idf[:, None] / temperature(rest, names, idf, weights))
+
 
+def examples(batch: pa.RecordBatch, names: list[str], idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """The buckets, their TF-IDF and the language's number of each row."""
+    for lang, found, times in zip(*(batch.column(c) for c in ("lang", "found", "times"))):
+        found, times = found.values.to_numpy(), times.values.to_numpy()
+        yield found, times * idf[found] / times.sum(), names.index(lang.as_py())
 
-def one_pass(rows: DataFrame, state: Leader) -> Leader:
-    """Every shard learns its rows from ``state`` on; returns the average of their states."""
+
+def one_pass(rows: DataFrame, names: list[str], idf: np.ndarray, state: Leader) -> Leader:
+    """Every partition of ``rows`` learns from ``state`` on; returns the average of their states."""
     z, n = state.z, state.n
 
-    def learn(shard: pa.Table) -> pa.Table:
-        own = Leader(z.copy(), n.copy())
-        for i in np.argsort(shard["draw"].to_numpy(), kind="stable").tolist():
-            own.learn(shard["found"][i].values.to_numpy(), shard["shares"][i].values.to_numpy(), shard["label"][i].as_py())
-        return pa.table({"z": [own.z.tobytes()], "n": [own.n.tobytes()]})
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, size = Leader(z.copy(), n.copy()), 0
+        for batch in batches:
+            for found, values, label in examples(batch, names, idf):
+                own.learn(found, values, label)
+            size += batch.num_rows
+        if size:
+            yield pa.RecordBatch.from_arrays([pa.array([own.z.tobytes()]), pa.array([own.n.tobytes()])], ["z", "n"])
 
-    shards = rows.groupBy((F.col("draw") / 5).cast("long") % SHARDS).applyInArrow(learn, "z binary, n binary").collect()
-    mean = [sum(np.frombuffer(s[name]) for s in shards).reshape(z.shape) / len(shards) for name in ("z", "n")]
-    return Leader(*mean)
+    shards = rows.coalesce(SHARDS).mapInArrow(learn, "z binary, n binary").collect()
+    return Leader(*(sum(np.frombuffer(s[name]) for s in shards).reshape(z.shape) / len(shards) for name in ("z", "n")))
 
 
-def temperature(rows: DataFrame, weights: np.ndarray) -> float:
+def temperature(rows: DataFrame, names: list[str], idf: np.ndarray, weights: np.ndarray) -> float:
     """The temperature under which ``rows`` are likeliest, counting one more error than seen, so that no score is certain."""
     def likelihoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             right, wrong = np.zeros((2, len(TEMPERATURES)))
-            for label, found, values in zip(*(batch.column(c) for c in ("label", "found", "shares"))):
-                logits = values.values.to_numpy() @ weights[found.values.to_numpy()]
-                chance = probabilities(logits / TEMPERATURES[:, None])[:, label.as_py()]
+            for found, values, label in examples(batch, names, idf):
+                chance = probabilities(values @ weights[found] / TEMPERATURES[:, None])[:, label]
                 right += np.log(np.maximum(chance, 1e-12))
                 wrong += np.log(np.maximum(1 - chance, 1e-12))
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(right))), pa.array(right), pa.array(wrong), pa.array([batch.num_rows] * len(right))], ["place", "right", "wrong", "docs"])

@@ -74,11 +74,21 @@ def test_pieces_equal_whole_texts(monkeypatch):
     @settings(max_examples=300, deadline=None)
     @given(st.text(alphabet=st.one_of(st.sampled_from("  \n\t'sab1.,"), st.characters(codec="utf-8", exclude_characters="▁")), min_size=1, max_size=40))
     def check(text):
-        pieces = [p for part in aligner.align(list(alignment.parts(text))) for p in part]
-        _, _, groups = whole(text)
+        found = aligner.align([p for part in alignment.parts(text) for p in alignment.BETWEEN_WORDS.split(part)])
+        a, b, groups = whole(text)
+        assert found.exact.all() == bool(groups)
         if groups:
-            assert ";".join(aligner.written[p] for p in pieces) == ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups)
-        else:
-            assert not all(aligner.tokens[p][3] for p in pieces)
+            assert b"".join(found.written.to_pylist()).decode() == "".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) + ";" for x, y in groups)
+            assert found.counts.sum(axis=0).tolist() == [len(a), len(b), len(groups)]
 
     check()
+
+
+def test_long_texts_in_parts(spark, monkeypatch):
+    text = "some words, 日本語の and\n others " * 40
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    wanted = alignment.alignment(docs, A, MODEL).first()
+    batch = docs.select("text").toArrow().to_batches()
+    monkeypatch.setattr(alignment, "PART", 50)
+    one = alignment.align_batches(iter(batch), A, MODEL, "text")
+    assert next(one).column("groups_sha256")[0].as_py() == wanted.groups_sha256
