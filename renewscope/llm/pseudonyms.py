@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from renewscope.llm.batches import unused
+
 ROUNDS = 8
 # What may be personal data; each kind is validated afterwards.
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}"
@@ -149,11 +151,11 @@ def pseudonymised(docs: DataFrame, key: str, text: str = "text", count: str | No
     ``key`` is the secret that links pseudonyms: keep it, and use another for each
     release.  ``count`` names a column for the number of replaced values.
     """
-    matches = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    found = docs.select("*", F.transform(matches, lambda m: pseudonym(key, m)).alias("pii_found"))
+    matches, pairs = F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), unused(docs, "found")
+    found = docs.select("*", F.transform(matches, lambda m: pseudonym(key, m)).alias(pairs))
     between = F.split(text, ANY, -1)
-    joined = F.array_join(F.transform(between, lambda gap, i: F.concat(gap, F.coalesce(F.get("pii_found", i)["new"], F.lit("")))), "")
-    out = {text: F.when(F.size("pii_found") > 0, joined).otherwise(F.col(text))}
+    joined = F.array_join(F.transform(between, lambda gap, i: F.concat(gap, F.coalesce(F.get(pairs, i)["new"], F.lit("")))), "")
+    out = {text: F.when(F.size(pairs) > 0, joined).otherwise(F.col(text))}
     if count:
-        out[count] = F.coalesce(F.aggregate("pii_found", F.lit(0), lambda n, p: n + p["n"]), F.lit(0))
-    return found.withColumns(out).drop("pii_found")
+        out[count] = F.coalesce(F.aggregate(pairs, F.lit(0), lambda n, p: n + p["n"]), F.lit(0))
+    return found.withColumns(out).drop(pairs)

@@ -22,7 +22,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from renewscope.llm.batches import slices
+from renewscope.llm.batches import slices, unused
 from renewscope.llm.words import word_hashes
 from renewscope.session import stored
 
@@ -45,7 +45,7 @@ MASKED = r"(?:^|[^\pL\d])(?:" + "|".join("".join(f"[{re.escape(MASKS[c])}]" if c
 FIND = re.compile(r"(?<!\w)(?:" + "|".join(map(re.escape, ABUSE)) + r")(?!\w)")
 PERSON = re.compile(r"(?<!\w)(?:" + "|".join(SECOND_PERSON) + r")(?!\w)")
 
-KIND = np.zeros(256, np.int64)  # 1 letter or digit, 2 capital, 3 exclamation or question mark, 4 other symbol
+KIND = np.zeros(256, np.uint8)  # 1 letter or digit, 2 capital, 3 exclamation or question mark, 4 other symbol
 KIND[[b for b in range(256) if b > 127 or chr(b).isalnum()]] = 1
 KIND[65:91] = 2
 KIND[[33, 63]] = 3
@@ -76,8 +76,7 @@ def measured(texts: pa.Array, learnt: np.ndarray) -> np.ndarray:
     if offsets[-1] > offsets[0]:
         kind = KIND[np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]]
         for column, wanted in ((5, 2), (6, 3), (7, 4)):
-            total = np.concatenate([[0], np.cumsum(kind == wanted)])
-            out[:, column] = np.diff(total[offsets - offsets[0]]) / size
+            out[:, column] = np.diff(np.searchsorted(np.flatnonzero(kind == wanted), offsets - offsets[0])) / size
     suspect = np.flatnonzero(pc.match_substring_regex(lower, MASKED).to_numpy(zero_copy_only=False) | pc.match_substring_regex(lower, WORDS).to_numpy(zero_copy_only=False))
     for i, text in zip(suspect, lower.take(pa.array(suspect)).to_pylist()):
         plain = list(FIND.finditer(text))
@@ -157,8 +156,9 @@ class Scorer:
         kept = [c for c in docs.columns if c != score and (keep_text or c != text)]
         if self.trees is None:
             return docs.select(*kept).withColumn(score, F.lit(self.share))
-        described = with_features(docs, self.learnt, text, "toxicity_features")
-        vectors = described.select(F.struct(*kept).alias("row_kept"), array_to_vector("toxicity_features").alias("vector"))
+        features = unused(docs, "features")
+        described = with_features(docs, self.learnt, text, features)
+        vectors = described.select(F.struct(*kept).alias("row_kept"), array_to_vector(features).alias("vector"))
         raw = self.trees.transform(vectors).select("row_kept", vector_to_array("probability")[1].alias("margin"))
         return self.calibration.transform(raw).select("row_kept.*", F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("calibrated"))).alias(score))
 
@@ -196,4 +196,5 @@ def toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
 
 def without_toxic(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the documents that are probably toxic; its columns stay."""
-    return fit(docs, labels, key, text).score(docs, text, "toxicity_score").where("toxicity_score < 0.5").select(*docs.columns)
+    score = unused(docs, "score")
+    return fit(docs, labels, key, text).score(docs, text, score).where(F.col(score) < 0.5).select(*docs.columns)

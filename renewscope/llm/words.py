@@ -9,6 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from renewscope.llm.batches import runs
+
+BLOCK = 1 << 18
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 STEP = 0xD1342543DE82EF95  # an odd multiplier; products wrap at 64 bits
 
@@ -49,9 +52,13 @@ def word_hashes(texts: pa.Array, space: np.ndarray = SPACE) -> tuple[np.ndarray,
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), starts, offsets
     lengths = np.diff(starts, append=len(data))
-    place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    values = np.where(inside[starts[0]:], LETTER[data[starts[0]:]], np.uint64(0)) * powers(int(lengths.max()))[place]
-    return mixed(np.add.reduceat(values, starts - starts[0])), np.searchsorted(starts, offsets), starts, offsets
+    factors, hashes = powers(int(lengths.max())), np.empty(len(starts), np.uint64)
+    for first, stop in runs(lengths, BLOCK):  # a block at a time, as this takes some 30 bytes for each byte of text
+        start, end = starts[first], starts[stop - 1] + lengths[stop - 1]
+        place = np.arange(start, end) - np.repeat(starts[first:stop], lengths[first:stop])
+        values = np.where(inside[start:end], LETTER[data[start:end]], np.uint64(0)) * factors[place]
+        hashes[first:stop] = np.add.reduceat(values, starts[first:stop] - start)
+    return mixed(hashes), np.searchsorted(starts, offsets), starts, offsets
 
 
 def shingles(words: np.ndarray, width: int) -> np.ndarray:

@@ -69,6 +69,13 @@ def test_toxic_words_are_learnt_from_labels(spark):
     assert got.count() > 40 and got.where("predicted <> toxic").isEmpty()
 
 
+def test_columns_with_any_name_stay(spark):
+    rows = docs(spark, ["You are an idiot, you stupid loser!", "a calm note", None]).selectExpr("*", "1 AS score", "'a' AS Features", "2 AS found", "3 AS row_no")
+    labels = rows.selectExpr("doc_id", "int(doc_id = 0) AS toxic")
+    assert set(toxicity.without_toxic(rows, labels).collect()) <= set(rows.collect())
+    assert pseudonyms.pseudonymised(rows, "key").collect() == rows.collect()
+
+
 def test_leaks_against_brute_force(spark):
     maker = random.Random(3)
     word = lambda: "".join(maker.choices("abcdefghij", k=5))
