@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewscope.llm import bpe, jobs, leaks, near, pseudonyms, toxicity
+from renewscope.llm.batches import unused
 from renewscope.session import stored
 from renewscope.sources.tables import read_table
 
@@ -21,9 +22,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return toxicity.without_toxic(docs, read_table(spark, base, "labels"))
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for each row, in ``row_no``; stored, as a second reading could number them differently."""
-    return stored(docs.withColumn("row_no", F.monotonically_increasing_id()), "numbered")
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number of its own for each row, and that column's name; stored, as a second reading could number them differently."""
+    row_no = unused(docs, "row_no")
+    return stored(docs.withColumn(row_no, F.monotonically_increasing_id()), "numbered"), row_no
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -32,18 +34,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
     Texts without words stay.  Of rows that repeat an id one stays, and a row without
     an id only if its whole group has none.
     """
-    rows = numbered(docs)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_no")
+    rows, row_no = numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row_no).alias("row_no"))
     groups = near.near_groups(rows.select(order.alias("row"), "text"), near.Similarity(part=80, whole=100, width=5), key="row")
-    copies = groups.where("row.row_no <> component_id.row_no").select("row.row_no")
-    return rows.join(stored(copies, "copies"), "row_no", "left_anti").select(*docs.columns)
+    copies = groups.where("row.row_no <> component_id.row_no").select(F.col("row.row_no").alias(row_no))
+    return rows.join(stored(copies, "copies"), row_no, "left_anti").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    rows = numbered(docs)
-    found = leaks.find_leaks(rows, read_table(spark, base, "benchmark"), key="row_no")
-    return rows.join(stored(found.select("row_no").distinct(), "leaks"), "row_no", "left_anti").select(*docs.columns)
+    rows, row_no = numbered(docs)
+    found = leaks.find_leaks(rows, read_table(spark, base, "benchmark"), key=row_no)
+    return rows.join(stored(found.select(row_no).distinct(), "leaks"), row_no, "left_anti").select(*docs.columns)
 
 
 def hide_private(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
