@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from renewscope.plans import audit, cohort, daily, features, pairing, readiness, reconcile, \
-    requests, risk
+from renewscope.plans import audit, cohort, coverage, daily, features, pairing, price_reports, \
+    readiness, reconcile, requests, risk
 from renewscope.sources import sinks
 from renewscope.session import materialize, shared_folder
 from renewscope.streaming import arrivals
@@ -74,8 +74,8 @@ def quote_star(spark: SparkSession, base: str) -> DataFrame:
                              t.dim_cost_type)
 
 
-def invite_base(spark: SparkSession, base: str) -> DataFrame:
-    return cohort.invite_base(_t(spark, base))
+def invite_base(spark: SparkSession, base: str, renewal_from=None, renewal_to=None) -> DataFrame:
+    return cohort.invite_base(_t(spark, base), renewal_from, renewal_to)
 
 
 def renewal_breakdown(spark: SparkSession, base: str) -> DataFrame:
@@ -229,6 +229,31 @@ def brand_quote(spark: SparkSession, base: str) -> DataFrame:
     return pairing.brand_quote(t.quote_response, t.fact_quote, t.dim_product, t.dim_context)
 
 
+def audit_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Renewals per invite day, and how many of them each stage of the audit reaches."""
+    t = _t(spark, base)
+    parsed = materialize(documents.parse_responses(t.quote_response))
+    invites = pairing.invite_submissions(t.fact_quote, t.dim_context)
+    pairs, _ = pairing.pair_submissions(parsed, invites, newest_invite_day(t))
+    return coverage.audit_funnel(cohort.van_invites(t), t.address_history, t.rating_message, parsed,
+                                 pairing.first_seen_dates(pairs, t.pricing_message))
+
+
+# Price reports -------------------------------------------------------------------
+
+def renewal_price_change(spark: SparkSession, base: str) -> DataFrame:
+    """Sold and invited price of every renewing term, and whether it renewed."""
+    t = _t(spark, base)
+    return price_reports.renewal_price_change(t.dim_policy, t.fact_quote, t.dim_context, t.dim_cost_type)
+
+
+def scheme_price_gap(spark: SparkSession, base: str) -> DataFrame:
+    """Renewal against new-business prices per month and insurer scheme."""
+    t = _t(spark, base)
+    return price_reports.scheme_price_gap(reconcile.side_requests(_first_seen(t), t.pricing_message),
+                                          t.pricing_message)
+
+
 # Quote features -------------------------------------------------------------
 
 def quote_offers(spark: SparkSession, base: str) -> DataFrame:

@@ -268,13 +268,12 @@ def _in_range(c: Column, lo: dt.date | None, hi: dt.date | None) -> Column:
     return cond
 
 
-def invite_base(t: Tables, renewal_from: dt.date | None = None,
+def van_invites(t: Tables, renewal_from: dt.date | None = None,
                 renewal_to: dt.date | None = None) -> DataFrame:
-    """Daily renewal cohort with address and prices (29 columns).
+    """First policy-system van invite per policy number, with its term and product.
 
-    First policy-system van invite per policy number whose term starts
-    (renews) in ``[renewal_from, renewal_to]``; ``None`` leaves a side open.
-    Policies with no address created by the invite are dropped.
+    Only terms that start (renew) in ``[renewal_from, renewal_to]`` count;
+    ``None`` leaves a side open.
     """
     ctx = (t.dim_context.filter(is_invite() & (F.col("source_system") == POLICY_SYSTEM))
            .select("context_key"))
@@ -292,8 +291,18 @@ def invite_base(t: Tables, renewal_from: dt.date | None = None,
     first = top1(per_term.join(terms, "policy_key"), ["policy_number"],
                  [F.col("quote_timestamp"), *nulls_last(F.col("submission_number")),
                   F.col("policy_key")])
-    first = first.join(t.dim_product.select("product_key", "lob", "brand", "scheme"),
-                       "product_key").withColumnRenamed("quote_timestamp", "invite_timestamp")
+    return first.join(t.dim_product.select("product_key", "lob", "brand", "scheme"),
+                      "product_key").withColumnRenamed("quote_timestamp", "invite_timestamp")
+
+
+def invite_base(t: Tables, renewal_from: dt.date | None = None,
+                renewal_to: dt.date | None = None) -> DataFrame:
+    """Daily renewal cohort with address and prices (29 columns).
+
+    The invites are those of :func:`van_invites`; policies with no address
+    created by the invite are dropped.
+    """
+    first = van_invites(t, renewal_from, renewal_to)
     # One linear chain: the address match carries the invite along, then the
     # invite's own cost lines are joined and summed once per policy.
     base = oldest_address_asof(first, t.address_history)

@@ -34,6 +34,12 @@ TRANSACTION_PREFERENCE = ("Renewal", "QuoteDetail", "MTA")
 RECENT_CLAIM_DAYS = 1826
 
 
+def describes_renewal() -> Column:
+    """Predicate on the rating log: requests that can describe a renewing risk."""
+    return ((F.col("message_kind") == "request") & F.col("tran_name").isNotNull()
+            & ~F.col("tran_name").isin(*TEMPORARY_TRANSACTIONS))
+
+
 def _tran_rank(c: Column) -> Column:
     rank = F.lit(len(TRANSACTION_PREFERENCE))
     for i, name in reversed(list(enumerate(TRANSACTION_PREFERENCE))):
@@ -65,9 +71,7 @@ def match_request(invites: DataFrame, rating_message: DataFrame) -> DataFrame:
     Equal gaps prefer Renewal, QuoteDetail, MTA, then others, then the
     smallest message id.
     """
-    req = (rating_message
-           .filter((F.col("message_kind") == "request") & F.col("tran_name").isNotNull()
-                   & ~F.col("tran_name").isin(*TEMPORARY_TRANSACTIONS))
+    req = (rating_message.filter(describes_renewal())
            .select(F.col("quote_reference").alias("__ref"), F.col("brand").alias("__brand"),
                    "message_id", "insert_timestamp", "tran_name", "date_created"))
     on = (invites["invite_submission"] == req["__ref"]) & (invites["brand"] == req["__brand"])

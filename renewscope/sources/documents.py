@@ -37,10 +37,13 @@ def well_formed(body: Column) -> Column:
 
 
 def read_documents(spark, folder: str) -> DataFrame:
-    """One row per file of a folder: ``file_name`` and whole ``body`` text."""
-    df = spark.read.text(folder, wholetext=True)
-    return df.select(F.col("_metadata.file_name").alias("file_name"),
-                     F.col("value").alias("body"))
+    """One row per file of a folder: ``file_name`` and whole ``body`` text (UTF-8).
+
+    Spark's readers pass over files of no bytes at all, so these give no row.
+    """
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"),
+                        F.col("content").cast("string").alias("body"))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
