@@ -8,17 +8,19 @@ cover the whole history, or are derived from the logs themselves.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
 from renewscope.plans import audit, cohort, coverage, daily, features, pairing, price_reports, \
     readiness, reconcile, requests, risk
-from renewscope.sources import sinks
 from renewscope.session import materialize, shared_folder
 from renewscope.streaming import arrivals
 from renewscope.sources import documents
-from renewscope.sources import codes
+from renewscope.sources import codes, keyed
 from renewscope.sources.tables import Tables
 
 
@@ -482,19 +484,30 @@ def build_requests(spark: SparkSession, base: str) -> DataFrame:
 
 def store_request_documents(spark: SparkSession, base: str, folder: str | None = None,
                             run_date=None) -> DataFrame:
-    """Store the day's request and response documents; returns what the day holds."""
-    import datetime as dt
-    import uuid
+    """Store the day's request and response documents by submission; returns what the day holds.
 
+    ``sources.keyed.find_key`` finds one submission's documents again.
+    """
     t = _t(spark, base)
     day = run_date or dt.date.fromisoformat(str(newest_invite_day_value(t)))
     folder = folder or f"{shared_folder(spark)}/documents-{uuid.uuid4().hex}"
-    reqs = build_requests(spark, base).select(F.lit("request").alias("kind"), "file_name",
-                                              "request_id", "body")
-    resp = t.quote_response.select(F.lit("response").alias("kind"), "file_name",
-                                   F.lit(None).cast("string").alias("request_id"), "body")
-    sinks.store_documents(reqs.unionByName(resp), folder, day)
-    return spark.read.parquet(folder).filter(F.col("run_date") == F.lit(day))
+    docs = requests.request_documents(build_requests(spark, base)).unionByName(
+        documents.reply_documents(t.quote_response))
+    keyed.write_day(docs, folder, day, "submission", daily.DOCUMENT_GROUPS)
+    return spark.read.parquet(folder).filter(F.col("run_date") == F.lit(day)).drop("key_group")
+
+
+def store_message_logs(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Store both message logs by filing day and submission; returns what each day holds."""
+    t = _t(spark, base)
+    run = uuid.uuid4().hex
+    folder = folder or f"{shared_folder(spark)}/logs-{run}"
+    stored_logs = {}
+    for name in ("rating_message", "pricing_message"):
+        log = keyed.LogTable(spark, f"{name}_{run}", f"{folder}/{name}", t.table(name))
+        log.load(t.table(name))
+        stored_logs[name] = log.read()
+    return keyed.log_summary(stored_logs)
 
 
 def newest_invite_day_value(t: Tables):
@@ -505,8 +518,6 @@ def newest_invite_day_value(t: Tables):
 def daily_audit_run(spark: SparkSession, base: str, run_date=None,
                     out_dir: str | None = None) -> DataFrame:
     """Run the whole audit for one date; returns the stage summary."""
-    import uuid
-
     t = _t(spark, base)
     day = run_date or daily.default_run_date(t)
     out = out_dir or f"{shared_folder(spark)}/audit-{uuid.uuid4().hex}"

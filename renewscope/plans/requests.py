@@ -235,6 +235,12 @@ def render_requests(pruned: DataFrame) -> DataFrame:
         F.to_xml(F.col("request"), {"rowTag": "request"}).alias("body"))
 
 
+def request_documents(built: DataFrame) -> DataFrame:
+    """Rendered requests as documents to store."""
+    return built.select(F.lit("request").alias("kind"), F.col("invite_submission").alias("submission"),
+                        "policy_number", "file_name", "request_id", "body")
+
+
 def nested_requests(t, as_of: Column, cohort: DataFrame | None = None) -> DataFrame:
     """Nested risk of every cohort invite (default cohort: all renewal dates)."""
     from renewscope.plans import cohort as cohort_plan

@@ -46,6 +46,14 @@ def read_documents(spark, folder: str) -> DataFrame:
                         F.col("content").cast("string").alias("body"))
 
 
+def reply_documents(responses: DataFrame) -> DataFrame:
+    """Reply files as documents to store; their names hold the submission and the policy number."""
+    name = F.col("file_name")
+    return responses.select(F.lit("response").alias("kind"), renewal_id(response_rn_raw(name)).alias("submission"),
+                            F.split_part(name, F.lit("."), F.lit(3)).alias("policy_number"), "file_name",
+                            F.lit(None).cast("string").alias("request_id"), "body")
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Per file: renewal id, new-business id, validity and number of quotes.
 

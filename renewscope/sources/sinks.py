@@ -1,4 +1,4 @@
-"""Writing results: named tables, dated CSV reports and per-day documents.
+"""Writing results: named tables and dated CSV reports.
 
 Every write replaces only what the run owns: a table's folder for the run
 date or a report folder named with the date, so rerunning a day is idempotent and other days are untouched.
@@ -28,7 +28,7 @@ def publish_table(df: DataFrame, folder: str, name: str, run_date: dt.date) -> s
 
 def read_published(spark, folder: str, name: str, run_date: dt.date) -> DataFrame:
     """The rows a run date published to table ``name``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}/run_date={_day(run_date)}")
+    return read_day(spark, f"{folder.rstrip('/')}/{name}", run_date)
 
 
 def write_report(df: DataFrame, folder: str, name: str, run_date: dt.date,
@@ -43,15 +43,6 @@ def write_report(df: DataFrame, folder: str, name: str, run_date: dt.date,
     return path
 
 
-def store_documents(df: DataFrame, folder: str, run_date: dt.date) -> str:
-    """Store documents (``kind``, ``file_name``, ``body``, ...) under the run date.
-
-    The day's own folder is overwritten, also when there is nothing to store.
-    """
-    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/run_date={_day(run_date)}")
-    return folder
-
-
-def export_xml(df: DataFrame, folder: str, row_tag: str = "document") -> None:
-    """Export rows as XML files with Spark's XML writer."""
-    df.write.mode("overwrite").option("rowTag", row_tag).xml(folder)
+def read_day(spark, folder: str, run_date: dt.date) -> DataFrame:
+    """What ``folder`` holds for one run date."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/run_date={_day(run_date)}")

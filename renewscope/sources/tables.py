@@ -18,9 +18,13 @@ TABLE_NAMES = (
 )
 
 
+def table_path(base: str, name: str) -> str:
+    return f"{base.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table stored as ``<base>/<name>.parquet``."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(base, name))
 
 
 class Tables:
@@ -37,12 +41,12 @@ class Tables:
         self.paths = dict(paths or {})
         self._frames: dict[str, DataFrame] = {}
 
+    def path(self, name: str) -> str:
+        return self.paths.get(name) or table_path(self.base, name)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if name in self.paths:
-                self._frames[name] = self.spark.read.parquet(self.paths[name])
-            else:
-                self._frames[name] = read_table(self.spark, self.base, name)
+            self._frames[name] = self.spark.read.parquet(self.path(name))
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
