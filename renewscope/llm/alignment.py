@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from renewscope.llm.batches import slices
+from renewscope.llm.batches import runs, slices
 from renewscope.llm.merges import byte_chars, spans
 from renewscope.session import stored
 
-PART = 6 << 20  # characters of a text, and bytes of a batch, that are aligned at once
-ENCODED = 10_000  # pieces that the libraries encode at once
+PART = 2 << 20  # characters of a text, and bytes of a batch, that are aligned at once
+ENCODED = 5_000  # pieces that the libraries encode at once
+LOOKED_UP = 4 << 20  # bytes of links that are looked up at once
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -93,6 +94,8 @@ class Aligner:
         names_b = [self.b.id_to_piece(i) for i in range(len(self.b))]
         if any("\u2581" in name.lstrip("\u2581") for name in names_b):
             raise ValueError("the model has pieces that span words")
+        if (max(names_a) + 1) * len(names_b) > 1 << 31:
+            raise ValueError("the vocabularies are too large for links of 32 bits")
         self.bytes_a = pa.array([bytes(map(byte_of.__getitem__, names_a.get(i, ""))) for i in range(max(names_a) + 1)], pa.binary())
         self.bytes_b = pa.array([bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("\u2581", " ").encode() for i, name in enumerate(names_b)], pa.binary())
         self.size = max(len(self.bytes_a), len(names_b))
@@ -139,7 +142,7 @@ def joined(table: pa.Array, which: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets.copy()), strings.buffers()[2] or pa.py_buffer(b"")])
 
 
-COLUMNS = "n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>"
+COLUMNS = "n_a long, n_b long, n_groups long, groups_sha256 string, links array<int>"
 
 
 def align_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str, model: bytes, text: str) -> Iterator[pa.RecordBatch]:
@@ -168,7 +171,7 @@ def align_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str, model:
                     digest.update((b";" if k else b"") + memoryview(whole)[:-1])
         column = np.concatenate(links or [np.zeros(0, np.int64)])[np.repeat(good, sums[:, 2])]
         sums[~good] = 0
-        column = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sums[:, 2])]), pa.int32()), pa.array(column))
+        column = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sums[:, 2])]), pa.int32()), pa.array(column, pa.int32()))
         written = pa.array([d.hexdigest() if g else "" for d, g in zip(digests, good)], pa.string())
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *map(pa.array, sums.T.copy()), written, column], [*kept, *(c.split()[0] for c in COLUMNS.split(", "))])
 
@@ -196,18 +199,20 @@ def with_counts(rows: DataFrame, size_b: int, most: int) -> DataFrame:
     link, times, best = (common[c].to_numpy() for c in ("link", "times", "best"))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = batch.column("links")
-            found = own.flatten().to_numpy()
-            row = np.repeat(np.arange(len(own)), np.asarray(own.value_lengths()))
-            place = np.minimum(np.searchsorted(link, found), max(0, len(link) - 1))
-            known = link[place] == found if len(link) else np.zeros(len(found), bool)
-            count = lambda values: pa.array(np.bincount(row[known], values[place[known]], len(own)).astype(np.int64))
-            left = np.concatenate([[0], np.cumsum(np.bincount(row[~known], minlength=len(own)))])
-            yield pa.RecordBatch.from_arrays([batch.column("row_no"), count(best), count(times), pa.ListArray.from_arrays(pa.array(left, pa.int32()), pa.array(found[~known]))],
-                                             ["row_no", "n_best", "count_sum", "rest"])
-
-    looked_up = stored(rows.select("row_no", "links").mapInArrow(look_up, "row_no long, n_best long, count_sum long, rest array<long>"), "looked-up")
+        for whole in batches:
+            sizes = 4 * whole.column("links").value_lengths().to_numpy(zero_copy_only=False)
+            for batch in (whole.slice(start, stop - start) for start, stop in runs(sizes, LOOKED_UP)):
+                own = batch.column("links")
+                found = own.flatten().to_numpy()
+                row = np.repeat(np.arange(len(own)), np.asarray(own.value_lengths()))
+                place = np.minimum(np.searchsorted(link, found), max(0, len(link) - 1))
+                known = link[place] == found if len(link) else np.zeros(len(found), bool)
+                count = lambda values: pa.array(np.bincount(row[known], values[place[known]], len(own)).astype(np.int64))
+                left = np.concatenate([[0], np.cumsum(np.bincount(row[~known], minlength=len(own)))])
+                yield pa.RecordBatch.from_arrays([batch.column("row_no"), count(best), count(times), pa.ListArray.from_arrays(pa.array(left, pa.int32()), pa.array(found[~known]))],
+                                                 ["row_no", "n_best", "count_sum", "rest"])
+
+    looked_up = stored(rows.select("row_no", "links").mapInArrow(look_up, "row_no long, n_best long, count_sum long, rest array<int>"), "looked-up")
     rare = looked_up.select("row_no", F.explode("rest").alias("link")).join(counted, "link").groupBy("row_no").agg(F.count_if("best").alias("more_best"), F.sum("times").alias("more"))
     return looked_up.join(rare, "row_no", "left").select("row_no", (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"), (F.col("count_sum") + F.coalesce("more", F.lit(0))).alias("count_sum"))
 
