@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewscope.plans import audit, cohort, coverage, daily, features, pairing, price_reports, \
-    readiness, reconcile, requests, risk
+    readiness, reconcile, request_fields, requests, risk
 from renewscope.session import materialize, shared_folder
 from renewscope.streaming import arrivals
 from renewscope.sources import documents
@@ -164,6 +164,32 @@ def describe_convictions(spark: SparkSession, base: str) -> DataFrame:
     return risk.describe_convictions(t.rating_message, t.code_list)
 
 
+def driver_fields(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return request_fields.driver_fields(risk.matched_requests(t), t.rating_message)
+
+
+def vehicle_fields(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    matched = risk.matched_requests(t)
+    return request_fields.vehicle_fields(matched, t.rating_message,
+                                         risk.match_pricing_request(matched, t.pricing_message),
+                                         t.pricing_detail)
+
+
+def describe_drivers(spark: SparkSession, base: str) -> DataFrame:
+    return request_fields.describe_drivers(_t(spark, base).rating_message)
+
+
+def describe_ownership(spark: SparkSession, base: str) -> DataFrame:
+    return request_fields.describe_ownership(_t(spark, base).rating_message)
+
+
+def bad_dates_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Unparseable driver dates per filing day of the rating log."""
+    return risk.bad_dates_by_day(risk.parse_driver_dates(_t(spark, base).rating_message))
+
+
 def split_drivers(spark: SparkSession, base: str) -> DataFrame:
     return risk.split_drivers(_t(spark, base).rating_message)
 
@@ -256,6 +282,30 @@ def scheme_price_gap(spark: SparkSession, base: str) -> DataFrame:
                                           t.pricing_message)
 
 
+def _pair_prices(t: Tables) -> DataFrame:
+    return price_reports.pair_prices(reconcile.side_requests(_first_seen(t), t.pricing_message),
+                                     t.pricing_message)
+
+
+def overpaid_renewals(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted renewals that cost more than the same customer's new-business quote."""
+    t = _t(spark, base)
+    return price_reports.overpaid_renewals(_pair_prices(t), t.fact_quote, t.dim_context, t.dim_policy)
+
+
+def gap_causes(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """Risk differences that go with dearer renewals."""
+    t, rn, nb = _sides(spark, base)
+    sides = rn.select(*reconcile.PAIR_DATES, "rn_id").join(nb.select(*reconcile.PAIR, "nb_id"), reconcile.PAIR)
+    return price_reports.gap_causes(reconcile.issue_summary(rn, nb, _as_of(t, as_of)),
+                                    price_reports.pair_prices(sides, t.pricing_message))
+
+
+def repriced_quotes(spark: SparkSession, base: str) -> DataFrame:
+    """Price movements of quotes that were priced more than once."""
+    return price_reports.repriced_quotes(_t(spark, base).pricing_message)
+
+
 # Quote features -------------------------------------------------------------
 
 def quote_offers(spark: SparkSession, base: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewscope.operators.top1 import nulls_last, top1
-from renewscope.plans.cohort import MONEY_SUM, bound_transactions, next_term_invite
+from renewscope.plans.cohort import MONEY_SUM, bound_transactions, invite_lines, next_term_invite
+from renewscope.plans.reconcile import PAIR, PAIR_DATES
 
 # A commission above this marks a declined offer.
 MOST_COMMISSION = 9000
@@ -80,3 +81,101 @@ def scheme_price_gap(sides: DataFrame, pricing_message: DataFrame) -> DataFrame:
         F.count("*").alias("pairs"), F.count_if(F.col("rn") > F.col("nb")).alias("renewal_higher"),
         F.count_if(F.col("rn") < F.col("nb")).alias("renewal_lower"),
         F.sum("rn").cast(MONEY_SUM).alias("renewal_net"), F.sum("nb").cast(MONEY_SUM).alias("new_business_net"))
+
+
+def counted_offers(offers: Column | str) -> Column:
+    """Offers that state a price to pay: marked as new details and not declined."""
+    return F.filter(offers, lambda o: (o["new_details"] == "Y") & (o["commission"] <= MOST_COMMISSION))
+
+
+def pair_prices(sides: DataFrame, pricing_message: DataFrame) -> DataFrame:
+    """Lowest renewal and new-business price of every pair that has both.
+
+    Only brands that insured the customer before count; the renewal request
+    names them, and says whether prices with protected no-claims apply.
+    """
+    def asked(side: str, *more: str) -> DataFrame:
+        return pricing_message.select(F.col("message_id").alias(f"{side}_id"), F.col("date_created").alias(f"{side}_date_created"),
+                                      F.col("offers").alias(f"{side}_offers"), *more)
+
+    both = (sides.join(asked("rn", "pncd"), ["rn_id", "rn_date_created"])
+            .join(asked("nb"), ["nb_id", "nb_date_created"]))
+    incumbent = F.filter("rn_offers", lambda o: (o["new_details"] == "Y") & (o["is_incumbent"] == "Y"))
+    both = both.withColumn("brands", F.transform(incumbent, lambda o: o["brand"]))
+
+    def lowest(side: str) -> Column:
+        own = F.filter(counted_offers(f"{side}_offers"), lambda o: F.array_contains("brands", o["brand"]))
+        return F.array_min(F.transform(own, lambda o: F.when(F.col("pncd") == "Y", o["net_pncd"]).otherwise(o["net"])))
+
+    priced = both.select(*PAIR, lowest("rn").alias("renewal_price"), lowest("nb").alias("new_business_price"))
+    return priced.filter("renewal_price IS NOT NULL AND new_business_price IS NOT NULL")
+
+
+def overpaid_renewals(prices: DataFrame, fact_quote: DataFrame, dim_context: DataFrame,
+                      dim_policy: DataFrame) -> DataFrame:
+    """Accepted renewals dearer than the customer's own new-business quote: refunds due.
+
+    A policy term counts once, by its earliest invited pair with both prices.
+    It is accepted by the first sold renewal line at or after that invite.
+    """
+    invited = (invite_lines(fact_quote, dim_context)
+               .groupBy("policy_key", F.col("submission_number").alias("rn_submission"))
+               .agg(F.min("quote_timestamp").alias("invited_at")))
+    first = top1(invited.join(prices, "rn_submission"), ["policy_key"],
+                 [F.col("invited_at"), F.col("rn_submission"), F.col("nb_submission")])
+    dearer = first.withColumn("overpaid", (F.col("renewal_price") - F.col("new_business_price")).cast("decimal(13,2)")).filter("overpaid > 0")
+    renewals = dim_context.filter(F.col("context_type") == "Renewal").select("context_key")
+    sold = (fact_quote.filter(F.col("sale_flag") == 1).join(renewals, "context_key")
+            .select("policy_key", F.col("quote_timestamp").alias("accepted_at")))
+    accepted = (dearer.select("policy_key", "invited_at").join(sold, "policy_key")
+                .filter(F.col("accepted_at") >= F.col("invited_at"))
+                .groupBy("policy_key").agg(F.min("accepted_at").alias("accepted_at")))
+    return (dearer.join(accepted, "policy_key")
+            .join(dim_policy.select("policy_key", "policy_number"), "policy_key", "left")
+            .select("policy_key", "policy_number", *PAIR, "invited_at", "accepted_at",
+                    "renewal_price", "new_business_price", "overpaid"))
+
+
+def gap_causes(issues: DataFrame, prices: DataFrame) -> DataFrame:
+    """How often renewals are dearer with and without each kind of risk difference.
+
+    ``issues`` has one column per kind, above 0 where the two quotes differ.
+    ``none`` stands for pairs whose quotes describe the same risk.
+    """
+    kinds = [c for c in issues.columns if c not in PAIR_DATES]
+    has = {k: F.coalesce(F.col(k) > 0, F.lit(False)) for k in kinds}
+    has["none"] = ~F.greatest(*has.values())
+    dearer = F.col("renewal_price") > F.col("new_business_price")
+    counts = issues.join(prices, PAIR).agg(
+        F.count("*").alias("pairs"), F.count_if(dearer).alias("dearer"),
+        *[F.struct(F.count_if(h).alias("pairs"), F.count_if(h & dearer).alias("dearer")).alias(f"with_{k}") for k, h in has.items()])
+    rows = [F.struct(F.lit(k).alias("issue"), F.col(f"with_{k}.pairs").alias("pairs_with"), F.col(f"with_{k}.dearer").alias("dearer_with"),
+                     (F.col("pairs") - F.col(f"with_{k}.pairs")).alias("pairs_without"),
+                     (F.col("dearer") - F.col(f"with_{k}.dearer")).alias("dearer_without")) for k in has]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def repriced_quotes(pricing_message: DataFrame) -> DataFrame:
+    """How each scheme's lowest price moved over the pricings of one quote.
+
+    Pricings without the scheme are passed over; schemes offered in a single
+    pricing are left out.
+    """
+    def cheapest(offers: Column) -> Column:
+        schemes = F.array_distinct(F.transform(offers, lambda o: o["scheme"]))
+        return F.transform(schemes, lambda s: F.struct(s.alias("scheme"), F.array_min(
+            F.transform(F.filter(offers, lambda o: o["scheme"] == s), lambda o: o["net"])).alias("net")))
+
+    offers = F.filter(counted_offers("offers"), lambda o: o["scheme"].isNotNull() & o["net"].isNotNull())
+    priced = (pricing_message.filter(F.col("message_kind") == "request")
+              .select("quote_reference", "insert_timestamp", "message_id", offers.alias("counted"))
+              .select("quote_reference", "insert_timestamp", "message_id", F.inline(cheapest(F.col("counted")))))
+    at = F.struct("insert_timestamp", "message_id", "net")
+    moved = (priced.groupBy("quote_reference", "scheme")
+             .agg(F.count("*").alias("pricings"), F.min(at).alias("first"), F.max(at).alias("last"),
+                  F.min("net").alias("lowest_net"), F.max("net").alias("highest_net"))
+             .filter(F.col("pricings") > 1))
+    return moved.select("quote_reference", "scheme", "pricings",
+                        F.col("first.insert_timestamp").alias("first_priced"), F.col("last.insert_timestamp").alias("last_priced"),
+                        F.col("first.net").alias("first_net"), F.col("last.net").alias("last_net"), "lowest_net", "highest_net",
+                        (F.col("last.net") - F.col("first.net")).cast("decimal(13,2)").alias("net_change"))

@@ -21,6 +21,9 @@ from renewscope.functions.text import clean_conviction_code
 from renewscope.operators.nested import prune_column
 from renewscope.operators.top1 import top1
 from renewscope.plans import risk
+from renewscope.plans.code_names import KEEPER_CODES, LICENCE_TYPES, MARITAL_STATUSES, OWNER_CODES, \
+    OWNERS, RELATIONSHIPS, TITLES, recode
+from renewscope.plans.request_fields import is_yes, main_user_numbers, medical_code
 from renewscope.session import materialize
 from renewscope.sources.codes import code_lookup, load_code_table
 
@@ -34,35 +37,11 @@ PRIOR_LOSS_SOURCE = "Priorloss"
 # Address parts kept even when empty.
 MANDATORY_ADDRESS = ("line2", "line3", "town", "county")
 
-# Owner codes of the request, by declared ownership; other values have none.
-OWNER_CODES = {
-    "1": "1_PR",
-    "1_leased_private": "4_LP",
-    "2": "2_SP",
-    "3": "3_CO",
-    "4": "4_LC",
-    "6": "6_FP",
-    "7": "7_CL",
-    "8": "8_FC",
-    "9": "9_CS",
-    "9_society_club": "9_OT",
-    "E": "E_CP",
-    "H": "H_FO",
-    "H_sibling": "H_FS",
-}
-# Keeper codes differ in one value.
-KEEPER_CODES = OWNER_CODES | {"1_leased_private": "1_LP"}
-
 
 def _flag(c: Column, value: str) -> Column:
     return F.when(c == value, "true").otherwise("false")
 
 
-def recode(c: Column, codes: dict[str, str]) -> Column:
-    """The code listed for the value; NULL for a value without one."""
-    return F.try_element_at(F.create_map(*[F.lit(x) for pair in codes.items() for x in pair]), c)
-
-
 def _by_driver(df: DataFrame, name: str, record: Column) -> DataFrame:
     """Per (invite, driver): a list of child records in a fixed order."""
     return (df.groupBy("invite_submission", "driver_no")
@@ -70,12 +49,14 @@ def _by_driver(df: DataFrame, name: str, record: Column) -> DataFrame:
 
 
 def nest_risk(matched: DataFrame, rating_message: DataFrame, pricing_match: DataFrame,
-              excess: DataFrame, cohort: DataFrame, codes: DataFrame, as_of: Column) -> DataFrame:
+              pricing_detail: DataFrame, excess: DataFrame, cohort: DataFrame, codes: DataFrame,
+              as_of: Column) -> DataFrame:
     """One nested risk row per invite with a proposer.
 
-    Vehicle with cover, no-claims and modifications; the proposer with
-    address, licence, employments, claims and convictions; additional drivers
-    the same without address.  Children attach by driver number.
+    Vehicle with equipment, cover, no-claims and modifications; the proposer
+    with address, household, licence, employments, claims and convictions;
+    additional drivers the same without address and household.  Children
+    attach by driver number.
     """
     conv_desc = code_lookup(codes, "conviction").withColumnRenamed("code", "__cc")
     biz_desc = code_lookup(codes, "business").withColumnRenamed("code", "__bc")
@@ -83,7 +64,8 @@ def nest_risk(matched: DataFrame, rating_message: DataFrame, pricing_match: Data
 
     veh = risk.matched_details(matched, rating_message, "vehicle", "ncd", "use_code",
                                "security_code", "cover_code", "instalments_requested",
-                               "household_vehicles", "hazardous_goods", "modifications")
+                               "household_vehicles", "hazardous_goods", "modifications",
+                               "homeowner", "children", "years_at_address")
     mods = (veh.select("invite_submission", F.posexplode("modifications").alias("pos", "code"))
             .join(mod_desc, F.col("code") == F.col("__mc"), "left")
             .groupBy("invite_submission")
@@ -93,6 +75,7 @@ def nest_risk(matched: DataFrame, rating_message: DataFrame, pricing_match: Data
     v = F.col("vehicle")
     mod_list = F.transform(F.col("__m"), lambda m: F.struct(m["code"].alias("code"),
                                                             m["description"].alias("codeDesc")))
+    owner, keeper = recode(v["ownership"], OWNER_CODES), recode(v["keeper"], KEEPER_CODES)
     van = F.struct(
         v["model_code"].alias("abiCode"), v["registration"].alias("registration"),
         v["first_reg_year"].alias("yearOfManufacture"), v["value"].alias("value"),
@@ -103,8 +86,8 @@ def nest_risk(matched: DataFrame, rating_message: DataFrame, pricing_match: Data
         _flag(v["drive_side"], "R").alias("rightHandDrive"), _flag(v["tracker"], "Y").alias("tracker"),
         _flag(v["trailer"], "Y").alias("towing"), _flag(F.col("hazardous_goods"), "Y").alias("hazardous"),
         v["kept_overnight"].alias("parkedOvernight"), v["kept_daytime"].alias("parkedDaytime"),
-        recode(v["ownership"], OWNER_CODES).alias("owner"),
-        recode(v["keeper"], KEEPER_CODES).alias("registeredKeeper"),
+        owner.alias("owner"), recode(owner, OWNERS).alias("ownerDesc"),
+        keeper.alias("registeredKeeper"), recode(keeper, OWNERS).alias("registeredKeeperDesc"),
         v["annual_mileage"].alias("annualMileage"),
         F.when(v["gross_weight"].isNull() | F.isnan(v["gross_weight"]), F.lit(10.0))
          .otherwise(v["gross_weight"]).alias("grossWeight"),
@@ -118,17 +101,25 @@ def nest_risk(matched: DataFrame, rating_message: DataFrame, pricing_match: Data
         F.struct(F.col("ncd.claimed_years").alias("years"),
                  F.col("ncd.entitlement_reason").alias("howEarned"),
                  _flag(F.col("ncd.protection_required"), "Y").alias("protected"),
-                 _flag(F.col("ncd.country_earned"), "GB").alias("earnedInUk")).alias("ncd"),
+                 _flag(F.col("ncd.country_earned"), "GB").alias("earnedInUk"),
+                 F.col("ncd.years_earned").isNotNull().cast("string").alias("namedDriver"),
+                 F.coalesce("ncd.years_earned", F.lit(0)).alias("namedDriverYears")).alias("ncd"),
         F.col("security_code").alias("security"),
         mod_list.alias("modification"),
     )
-    vehicles = veh.select("invite_submission", F.col("household_vehicles"), van.alias("van"))
+    household = F.struct(_flag(F.col("homeowner"), "Y").alias("homeOwner"),
+                         is_yes(F.col("children"), 1).cast("string").alias("anyChildren"),
+                         F.coalesce("years_at_address", F.lit(0)).alias("yearsAtAddress"))
+    vehicles = veh.select("invite_submission", F.col("household_vehicles"), van.alias("van"),
+                          household.alias("household"))
 
     # Drivers: first element per number; children attach by number.
-    d = risk.matched_details(matched, rating_message, "drivers")
-    d = d.select("invite_submission", F.posexplode("drivers").alias("pos", "e")) \
-         .select("invite_submission", "pos", F.col("e.driver_no").alias("driver_no"), "e")
-    d = top1(d, ["invite_submission", "driver_no"], [F.col("pos")], payload=["e"])
+    d = risk.matched_details(matched, rating_message, "drivers", "driven_by")
+    d = d.select("invite_submission", main_user_numbers(F.col("driven_by")).alias("main_users"),
+                 F.posexplode("drivers").alias("pos", "e")) \
+         .select("invite_submission", "pos", F.col("e.driver_no").alias("driver_no"), "e",
+                 F.array_contains("main_users", F.col("e.driver_no")).alias("main_user"))
+    d = top1(d, ["invite_submission", "driver_no"], [F.col("pos")], payload=["e", "main_user"])
     occ = risk.driver_occupations(matched, rating_message) \
         .join(biz_desc, F.col("business_code") == F.col("__bc"), "left")
     occ = _by_driver(occ, "employment", F.struct(
@@ -153,12 +144,21 @@ def nest_risk(matched: DataFrame, rating_message: DataFrame, pricing_match: Data
     e = F.col("e")
     person = F.struct(
         F.col("driver_no").alias("driverNumber"),
-        F.struct(e["title"].alias("title"), e["first_name"].alias("forename"),
+        F.struct(e["title"].alias("title"), recode(e["title"], TITLES).alias("titleDesc"),
+                 e["first_name"].alias("forename"),
                  e["last_name"].alias("surname")).alias("fullName"),
         F.date_format(parse_day_first(e["birth_date"]), "yyyy-MM-dd").alias("dateOfBirth"),
-        e["marital_status"].alias("maritalStatus"), e["relationship"].alias("relationship"),
-        F.when(e["medical"] == "N", "99_NO").otherwise("99_D0").alias("medicalConditions"),
+        F.date_format(parse_day_first(e["residency_date"]), "yyyy-MM-dd").alias("ukResidentSince"),
+        e["marital_status"].alias("maritalStatus"),
+        recode(e["marital_status"], MARITAL_STATUSES).alias("maritalStatusDesc"),
+        e["relationship"].alias("relationship"),
+        recode(e["relationship"], RELATIONSHIPS).alias("relationshipDesc"),
+        F.when(F.col("main_user"), "true").otherwise("false").alias("mainUser"),
+        medical_code(e["medical"]).alias("medicalConditions"),
+        _flag(e["policy_cancelled"], "Y").alias("policyDeclined"),
+        _flag(e["non_motoring_conviction"], "Y").alias("nonMotoringConvictions"),
         F.struct(F.lit(REQUEST_LICENCE_TYPE).alias("type"),
+                 F.lit(LICENCE_TYPES[REQUEST_LICENCE_TYPE]).alias("typeDesc"),
                  F.coalesce(e["licence_number"], F.lit("?")).alias("number"),
                  F.date_format(parse_day_first(e["licence_date"]), "yyyy-MM-dd").alias("date"))
          .alias("licence"),
@@ -177,12 +177,21 @@ def nest_risk(matched: DataFrame, rating_message: DataFrame, pricing_match: Data
         F.col("addressline1").alias("line1"), F.col("addressline2").alias("line2"),
         F.col("addressline3").alias("line3"), F.col("city").alias("town"),
         F.col("county").alias("county"), F.col("postcode").alias("postcode")).alias("address"))
-    pm = pricing_match.select("invite_submission", "noofdriversinfamily", "originalchannelcode")
+    equipment = pricing_detail.select(F.col("message_id").alias("pricing_message_id"),
+                                      F.col("vehicle").alias("equipment"))
+    pm = (pricing_match.select("invite_submission", "noofdriversinfamily", "originalchannelcode",
+                               "pricing_message_id")
+          .join(equipment, "pricing_message_id", "left"))
     out = (grouped.join(vehicles, "invite_submission").join(addr, "invite_submission", "left")
            .join(pm, "invite_submission", "left"))
-    holder = F.col("policyholder").withField("address", F.col("address"))
+    holder = (F.col("policyholder").withField("address", F.col("address"))
+              .withField("household", F.col("household")))
+    van = F.col("van").withField("equipment", F.struct(
+        _flag(F.col("equipment.internalrackingshelving"), "Y").alias("internalRacking"),
+        _flag(F.col("equipment.refrigerated"), "Y").alias("refrigerated"),
+        _flag(F.col("equipment.signwritten"), "Y").alias("signWritten")))
     return out.select("invite_submission", "policy_number", "renewal_date", "household_vehicles",
-                      "noofdriversinfamily", "originalchannelcode", "van",
+                      "noofdriversinfamily", "originalchannelcode", van.alias("van"),
                       F.struct(holder.alias("policyholder"),
                                F.col("additionalDriver").alias("additionalDriver")).alias("drivers"))
 
@@ -254,9 +263,12 @@ def nested_requests(t, as_of: Column, cohort: DataFrame | None = None) -> DataFr
         F.col("invite_reference").alias("invite_submission"), "policy_number", "renewal_date",
         "addressline1", "addressline2", "addressline3", "city", "county", "postcode")
     codes = load_code_table(t.code_list)
-    return nest_risk(matched, t.rating_message,
+    # Every child list comes from the matched messages, so these leave the log once.
+    messages = materialize(t.rating_message.join(
+        matched.select("message_id", "date_created").distinct(), ["message_id", "date_created"], "left_semi"))
+    return nest_risk(matched, messages,
                      risk.match_pricing_request(matched, t.pricing_message, "originalchannelcode"),
-                     risk.granted_excess(matched, t.rating_message), cohort, codes, as_of)
+                     t.pricing_detail, risk.granted_excess(matched, t.rating_message), cohort, codes, as_of)
 
 
 def build_requests(t, run_ts: dt.datetime | Column, as_of: Column,
