@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -169,3 +170,35 @@ def test_top_inner_against_all_products(spark):
         scores = sorted((-int(whole[i] @ whole[q]), i) for i in range(300) if i != q)[:10]
         assert [(-r.score, r.vec_id) for r in sorted(got, key=lambda r: r.rank) if r.query_id == q] == scores
     assert {r.query_id for r in got} == {0, 100, 200}
+
+
+def valid_account(text):
+    plain = text.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def test_more_kinds_of_personal_data(spark):
+    # All numbers and addresses are made up for the test.
+    forms = {"+49 30 12345678": r"\+49 30 \d{8}", "+44 20 7946 0958": r"\+44 \d\d \d{4} \d{4}", "06 12 34 56 78": r"06( \d\d){4}", "5551234567": r"\d{10}",
+             "123-45-6789": r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", "12/31/84": r"(0[1-9]|1[0-2])/[0-3]\d/\d\d", "1.2.1984": r"[1-9]\d?\.[1-9]\d?\.(19|20)\d\d",
+             "2001:db8::ff00:42:8329": r"2001(:[0-9a-f]{4}){7}", "DE89 3704 0044 0532 0130 00": r"DE\d\d( \d{4}){4} \d\d", "GB29NWBK60161331926819": r"GB\d\dNWBK\d{14}"}
+    texts = [f"My data: {value}, again {value}." for value in forms]
+    got = pseudonyms.pseudonymised(docs(spark, texts), "key", count="n").orderBy("doc_id").collect()
+    for (value, form), row in zip(forms.items(), got):
+        first, second = row.text.removeprefix("My data: ").removesuffix(".").split(", again ")
+        assert first == second != value and re.fullmatch(form, first) and row.n == 2, (value, row.text)
+        assert not value[:2].isupper() or valid_account(first)
+
+
+def test_same_value_in_other_forms(spark):
+    # All numbers and addresses are made up for the test.
+    texts = ["+1 555-223-4567", "+15552234567", "2001:db8::1", "2001:0DB8:0:0:0:0:0:1", "BE68 5390 0754 7034 PLEASE", "BE68539007547034", "1.2.1984", "01.02.1984"]
+    got = [r.text for r in pseudonyms.pseudonymised(docs(spark, texts), "key").orderBy("doc_id").collect()]
+    assert re.sub("[ -]", "", got[0]) == got[1] != texts[1] and got[2] == got[3]
+    assert got[4] == "BE" + " ".join((got[5][2:4], *[got[5][i:i + 4] for i in (4, 8, 12)])) + " PLEASE" and got[5] != texts[5]
+    assert [int(p) for p in got[6].split(".")] == [int(p) for p in got[7].split(".")]
+
+
+def test_what_only_looks_like_personal_data_stays(spark):
+    texts = ["version 1.2.10, std::vector, a::b", "BE68 5390 0754 7035", "000-12-3456 and 666-12-3456", "1234567890 rows, 3.1415926535", "32/13/84", "2001:db8:1", "at 12:30:45", "7/8 of it", "1 2 3 4 5"]
+    assert [r.text for r in pseudonyms.pseudonymised(docs(spark, texts), "key").orderBy("doc_id").collect()] == texts
