@@ -244,11 +244,7 @@ def stack_sides(spark: SparkSession, base: str) -> DataFrame:
 
 def correlate_messages(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return _correlated(t, _first_seen(t))
-
-
-def _correlated(t: Tables, seen: DataFrame) -> DataFrame:
-    return pairing.correlate_messages(pairing.stack_sides(seen), t.pricing_message,
+    return pairing.correlate_messages(pairing.stack_sides(_first_seen(t)), t.pricing_message,
                                       t.rating_message)
 
 
@@ -336,8 +332,10 @@ def quote_entities(spark: SparkSession, base: str) -> DataFrame:
 
 def _entities(t: Tables, seen: DataFrame) -> DataFrame:
     """Nested entities of every quote the pairs' correlation chose."""
-    chosen = features.chosen_quotes(_correlated(t, seen))
-    return materialize(features.quote_entities(chosen, t.pricing_message, t.rating_message))
+    located = pairing.locate_messages(pairing.stack_sides(seen), t.pricing_message, t.rating_message)
+    chosen = materialize(features.chosen_quotes(located))
+    return materialize(features.quote_entities(chosen, t.pricing_message, t.rating_message,
+                                               t.pricing_detail))
 
 
 def offer_pivot(spark: SparkSession, base: str) -> DataFrame:
@@ -427,7 +425,7 @@ def price_verdict(spark: SparkSession, base: str) -> DataFrame:
 def _sides(spark: SparkSession, base: str):
     """Both sides of every pair, built once and kept for all diffs of a job."""
     t = _t(spark, base)
-    sides = reconcile.side_requests(_first_seen(t), t.pricing_message)
+    sides = materialize(reconcile.side_requests(_first_seen(t), t.pricing_message))
     rn, nb = reconcile.side_frames(sides, t.pricing_message, t.rating_message, t.pricing_detail)
     return t, materialize(rn), materialize(nb)
 

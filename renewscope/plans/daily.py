@@ -87,8 +87,9 @@ def run_pairing(run: Run) -> list[Result]:
 
 def run_price_audit(run: Run) -> list[Result]:
     t, seen = run.t, run.published("pairs_first_seen")
-    correlated = pairing.correlate_messages(pairing.stack_sides(seen), t.pricing_message, t.rating_message)
-    entities = features.quote_entities(features.chosen_quotes(correlated), t.pricing_message, t.rating_message)
+    located = pairing.locate_messages(pairing.stack_sides(seen), t.pricing_message, t.rating_message)
+    chosen = materialize(features.chosen_quotes(located))
+    entities = features.quote_entities(chosen, t.pricing_message, t.rating_message, t.pricing_detail)
     feats = run.publish(features.quote_features(entities), "quote_features")
     cases = run.publish(audit.case_breakdown(seen, feats, t.pricing_message), "case_breakdown")
     return [("price audit", cases.count(), run.report(cases, "case_breakdown", "rn_submission"))]
@@ -96,7 +97,7 @@ def run_price_audit(run: Run) -> list[Result]:
 
 def run_reconciliation(run: Run) -> list[Result]:
     t = run.t
-    sides = reconcile.side_requests(run.published("pairs_first_seen"), t.pricing_message)
+    sides = materialize(reconcile.side_requests(run.published("pairs_first_seen"), t.pricing_message))
     rn, nb = reconcile.side_frames(sides, t.pricing_message, t.rating_message, t.pricing_detail)
     issues = run.publish(reconcile.data_issues(materialize(rn), materialize(nb), F.lit(run.day)), "data_issues")
     return [("reconciliation", issues.count(), run.report(issues, "data_issues", "rn_submission"))]
@@ -118,7 +119,7 @@ STAGES = (
     Stage("cohort", run_cohort, WAREHOUSE),
     Stage("requests", run_requests, (*LOGS, "code_list"), ("cohort",)),
     Stage("pairing", run_pairing, ("quote_response", "fact_quote", "dim_context", "pricing_message")),
-    Stage("price_audit", run_price_audit, LOGS, ("pairing",)),
+    Stage("price_audit", run_price_audit, (*LOGS, "pricing_detail"), ("pairing",)),
     Stage("reconciliation", run_reconciliation, (*LOGS, "pricing_detail"), ("pairing",)),
 )
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from renewscope.functions.dates import completed_years, months_since_floor_sql, parse_day_first, \
     within_years_sql
+from renewscope.operators.days import on_days_of
 from renewscope.operators.slots import slot_pivot
 from renewscope.operators.top1 import top1
 
@@ -173,11 +174,11 @@ def completed_years_by_driver(pricing_message: DataFrame, rating_message: DataFr
 
 # Entities of chosen quotes -------------------------------------------------
 
-def chosen_quotes(correlated: DataFrame) -> DataFrame:
+def chosen_quotes(located: DataFrame) -> DataFrame:
     """Stacked submissions that found a pricing request, one row per quote key."""
-    return (correlated.filter(F.col("request_id").isNotNull())
+    return (located.filter(F.col("request_id").isNotNull())
             .select(F.col("submission").alias("submissionnumber"), *QUOTE_KEY,
-                    "request_id", "rating_id", "response_id"))
+                    "request_id", "rating_id", "rating_day", "response_id", "response_day"))
 
 
 POLICY_FIELDS = ("policynumber", "transactiontype", "originalchanneltype", "originalchannelcode",
@@ -188,10 +189,20 @@ VEHICLE_FIELDS = ("model", "manufacturer", "bodytype", "firstregdyear", "cubicca
                   "fueltype", "value", "annualmileage", "covercode", "classofuse", "volxsamt",
                   "ownership", "keeper", "grossweight", "claimedyears", "claimedyearsearned",
                   "claimedprotectionreqdind", "nonstandardvan", "motortrade")
-
-
-def quote_entities(chosen: DataFrame, pricing_message: DataFrame,
-                   rating_message: DataFrame) -> DataFrame:
+# Fields that the pricing log keeps apart, in its further details.
+POLICY_DETAILS = ("accountnumber", "campaigncode", "currentdate", "enddate", "firstseendate",
+                  "daystoinception", "seentoinception", "emaildomain", "insurertenure", "deposit",
+                  "existingcustomer", "userrole", "mtacount", "lastmtadate")
+VEHICLE_DETAILS = ("alarmimmobiliser", "claimedentitlementreason", "coverperiod", "driversallowed",
+                   "righthanddrive", "locationkeptovernight", "modifiedind", "noofseats",
+                   "ownedmonths", "ownedyears", "personalimportind", "purchasedate",
+                   "trackerdevicefittedind", "transmissiontype", "vehicleage",
+                   "carryhazardousgoods", "internalrackingshelving", "signwritten",
+                   "refrigerated", "towtrailer")
+
+
+def quote_entities(chosen: DataFrame, pricing_message: DataFrame, rating_message: DataFrame,
+                   pricing_detail: DataFrame) -> DataFrame:
     """One nested row per chosen quote: policy, vehicle and child lists.
 
     Policy and vehicle come from the pricing request; the proposer's birth
@@ -199,25 +210,33 @@ def quote_entities(chosen: DataFrame, pricing_message: DataFrame,
     the correlated rating request.  Quotes without a rating proposer are
     dropped, as the audit requires both logs.  Child lists stay nested
     (drivers, claims, convictions, enrichment, offers) with the response's
-    offer results beside them.
+    offer results beside them.  ``policy_details`` and ``vehicle_details`` hold
+    the request's further details, NULL where it has none.  ``chosen`` should be
+    stored: its days decide which days of the logs are read.
     """
-    # The filing day is a join key, so on a log partitioned by day dynamic
-    # partition pruning reads only the chosen days' nested columns.
-    req = pricing_message.select(
+    req = on_days_of(pricing_message, chosen, "date_created").select(
         F.col("message_id").alias("request_id"), "date_created", "pncd",
         "policy", "vehicle", "drivers", "claims", "convictions", "enrichment", "offers")
-    rat = rating_message.select(F.col("message_id").alias("rating_id"),
-                                F.col("drivers").alias("__rd"),
-                                F.col("vehicle.postcode").alias("postcodefull"))
-    res = pricing_message.select(F.col("message_id").alias("response_id"), "offer_results")
+    rat = on_days_of(rating_message, chosen, "rating_day").select(
+        F.col("message_id").alias("rating_id"), F.col("date_created").alias("rating_day"),
+        F.col("drivers").alias("__rd"), F.col("vehicle.postcode").alias("postcodefull"))
+    res = on_days_of(pricing_message, chosen, "response_day").select(
+        F.col("message_id").alias("response_id"), F.col("date_created").alias("response_day"),
+        "offer_results")
+    details = pricing_detail.select(F.col("message_id").alias("request_id"),
+                                    F.col("policy").alias("policy_details"),
+                                    F.col("vehicle").alias("vehicle_details"))
     q = (chosen.join(req, ["request_id", "date_created"])
-         .join(rat, "rating_id").join(res, "response_id", "left"))
+         .join(rat, ["rating_id", "rating_day"])
+         .join(res, ["response_id", "response_day"], "left")
+         .join(details, "request_id", "left"))
     proposer = F.get(F.filter("__rd", lambda d: F.coalesce(d["driver_no"], F.lit(1)) == 1), 0)
     q = q.withColumn("dateofbirth", parse_day_first(proposer["birth_date"])) \
          .filter(proposer.isNotNull())
     return q.select("submissionnumber", *QUOTE_KEY, "request_id", "rating_id", "response_id",
                     "pncd", *[F.col(f"policy.{f}").alias(f) for f in POLICY_FIELDS],
-                    "dateofbirth", "vehicle", "postcodefull", "drivers",
+                    "dateofbirth", "policy_details", "vehicle", "vehicle_details", "postcodefull",
+                    "drivers",
                     F.col("__rd").alias("rating_drivers"), "claims", "convictions",
                     "enrichment", "offers", "offer_results")
 
@@ -535,7 +554,8 @@ def quote_features(entities: DataFrame, panel=PANEL_SCHEMES) -> DataFrame:
     """
     key = ["submissionnumber", *QUOTE_KEY]
     pol = entities.select(*key, "request_id", "rating_id", "response_id", "pncd",
-                          *POLICY_FIELDS, "dateofbirth", *claim_feature_columns(),
+                          *POLICY_FIELDS, *[f"policy_details.{f}" for f in POLICY_DETAILS],
+                          "dateofbirth", *claim_feature_columns(),
                           *conviction_feature_columns())
     offers = offer_pivot(entities, panel)
     resp = entities.select(*QUOTE_KEY, "response_id", "offer_results") \
@@ -549,7 +569,8 @@ def quote_features(entities: DataFrame, panel=PANEL_SCHEMES) -> DataFrame:
         F.col("commission").alias("selected_commission"),
         F.col("commission_pncd").alias("selected_commission_pncd"))
     veh = entities.filter(F.col("vehicle").isNotNull()).select(
-        *QUOTE_KEY, *[F.col(f"vehicle.{f}").alias(f) for f in VEHICLE_FIELDS], "postcodefull")
+        *QUOTE_KEY, *[f"vehicle.{f}" for f in VEHICLE_FIELDS],
+        *[f"vehicle_details.{f}" for f in VEHICLE_DETAILS], "postcodefull")
     veh = veh.select("*",
                      _lookup(F.col("classofuse"), USE_DESCRIPTIONS, UNDEFINED).alias("classofuse_mod"),
                      _lookup(F.col("covercode"), COVER_DESCRIPTIONS, UNDEFINED).alias("cover_code_mod"),

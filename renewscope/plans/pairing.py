@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewscope.functions.text import renewal_id, response_rn_raw
+from renewscope.operators.days import on_days_of
 from renewscope.operators.top1 import top1
 from renewscope.plans.cohort import invite_lines
 from renewscope.sources.documents import shred_quotes
@@ -94,18 +95,24 @@ def correlate_messages(stacked: DataFrame, pricing_message: DataFrame,
     the one before.  The three minima are independent.  A submission with no
     request that day keeps one row of NULLs.
     """
+    return locate_messages(stacked, pricing_message, rating_message).drop("rating_day", "response_day")
+
+
+def locate_messages(stacked: DataFrame, pricing_message: DataFrame,
+                    rating_message: DataFrame) -> DataFrame:
+    """``correlate_messages`` with the filing days of the rating and response messages.
+
+    A step that reads more of these messages joins on id and day, so that it
+    opens the log of those days only.
+    """
     subs = stacked.select("submission", "date_created").distinct()
     ids = subs.select(F.col("submission").alias("quote_reference")).distinct()
-    # Only days within one of a stacked day can matter; on a log partitioned
-    # by date_created these bounds prune the scan to those days.
-    bounds = subs.agg(F.date_sub(F.min("date_created"), 1).alias("lo"),
-                      F.date_add(F.max("date_created"), 1).alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
 
     def per_day(log: DataFrame, kinds: list[str]) -> DataFrame:
         # Pre-aggregate per (reference, correlation, day, kind) before any band join.
-        return (log.filter(F.col("message_kind").isin(*kinds)
-                           & F.col("date_created").between(lo, hi))
+        # Only days within one of a stacked day can matter.
+        return (on_days_of(log, subs, "date_created", before=1, after=1)
+                .filter(F.col("message_kind").isin(*kinds))
                 .select("quote_reference", "correlation_id", "date_created", "message_kind",
                         "message_id")
                 .join(ids, "quote_reference", "left_semi")
@@ -126,14 +133,15 @@ def correlate_messages(stacked: DataFrame, pricing_message: DataFrame,
         j = j.filter((F.col("__d") >= F.date_add("date_created", lo_days))
                      & (F.col("__d") <= F.date_add("date_created", hi_days)))
         return (j.groupBy("submission", "date_created", "correlation_id")
-                 .agg(F.min("message_id").alias(name)))
+                 .agg(F.min("message_id").alias(f"{name}_id"),
+                      F.min_by("__d", "message_id").alias(f"{name}_day")))
 
-    rating = banded(per_day(rating_message, ["request"]), 0, 1, "rating_id")
-    response = banded(priced.filter(F.col("message_kind") == "response"), -1, 0, "response_id")
+    rating = banded(per_day(rating_message, ["request"]), 0, 1, "rating")
+    response = banded(priced.filter(F.col("message_kind") == "response"), -1, 0, "response")
     keys = ["submission", "date_created", "correlation_id"]
     return (base.join(rating, keys, "left").join(response, keys, "left")
-                .select("submission", "date_created", "correlation_id", "request_id",
-                        "rating_id", "response_id"))
+                .select(*keys, "request_id", "rating_id", "rating_day", "response_id",
+                        "response_day"))
 
 
 def brand_quote(responses: DataFrame, fact_quote: DataFrame, dim_product: DataFrame,

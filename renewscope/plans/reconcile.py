@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewscope.functions.dates import parse_day_first
-from renewscope.operators.top1 import top1
+from renewscope.operators.days import on_days_of
+from renewscope.operators.top1 import nulls_last, top1
 
 PAIR = ["rn_submission", "nb_submission"]
 PAIR_DATES = ["rn_submission", "nb_submission", "rn_date_created", "nb_date_created"]
@@ -136,27 +137,34 @@ def _side(sides: DataFrame, pricing_message: DataFrame, rating_message: DataFram
           pricing_detail: DataFrame, side: str) -> DataFrame:
     """One side's request row, its further details and its correlated rating request.
 
-    The last two may be NULL.
+    The last two may be NULL.  Messages are first chosen by their ids alone;
+    the nested columns are then read by id and filing day.  ``sides`` should be
+    stored: its days decide which days of the logs are read.
     """
-    req = pricing_message.select(F.col("message_id").alias(f"{side}_id"), "quote_reference",
-                                 "correlation_id", F.col("date_created").alias("__d"),
-                                 "policy", "vehicle", "drivers", "claims", "convictions")
-    s = sides.select(*PAIR_DATES, f"{side}_id").join(req, f"{side}_id")
+    mid, day = f"{side}_id", f"{side}_date_created"
+    pricing_message = on_days_of(pricing_message, sides, day)
+    rating_message = on_days_of(rating_message, sides, day, after=1)
+    ids = pricing_message.select(F.col("message_id").alias(mid), F.col("date_created").alias(day),
+                                 "quote_reference", "correlation_id")
+    # The rating request is filed on the day of the pricing request or the next.
+    s = (sides.select(*PAIR_DATES, mid).join(ids, [mid, day])
+         .withColumn("__rday", F.explode(F.array(F.col(day), F.date_add(day, 1)))))
     rat = (rating_message.filter(F.col("message_kind") == "request")
-           .select(F.col("quote_reference").alias("__ref"), F.col("correlation_id").alias("__c"),
-                   F.col("date_created").alias("__rd"), F.col("message_id").alias("__rid")))
-    on = ((s["quote_reference"] == rat["__ref"]) & (s["correlation_id"] == rat["__c"])
-          & (rat["__rd"] >= s["__d"]) & (rat["__rd"] <= F.date_add(s["__d"], 1)))
-    linked = s.join(rat, on, "left")
-    keep = [c for c in linked.columns if c not in PAIR and c not in ("__ref", "__c", "__rd",
-                                                                       "__rid")]
-    first = top1(linked, PAIR, [F.col("__rid")], payload=[*keep, "__rid"])
+           .select("quote_reference", "correlation_id", F.col("date_created").alias("__rday"),
+                   F.col("message_id").alias("__rid")))
+    linked = s.join(rat, ["quote_reference", "correlation_id", "__rday"], "left")
+    first = top1(linked, PAIR, nulls_last(F.col("__rid")),
+                 payload=["rn_date_created", "nb_date_created", mid, "__rid", "__rday"])
+    req = pricing_message.select(F.col("message_id").alias(mid), F.col("date_created").alias(day),
+                                 "policy", "vehicle", "drivers", "claims", "convictions")
     rv = rating_message.select(F.col("message_id").alias("__rid"),
+                               F.col("date_created").alias("__rday"),
                                F.struct("vehicle", "ncd", "modifications", "hazardous_goods",
                                         "drivers").alias("__rv"))
-    details = pricing_detail.select(F.col("message_id").alias(f"{side}_id"),
+    details = pricing_detail.select(F.col("message_id").alias(mid),
                                     F.struct("vehicle", "drivers").alias("__pd"))
-    return first.join(rv, "__rid", "left").join(details, f"{side}_id", "left")
+    return (first.join(req, [mid, day]).join(rv, ["__rid", "__rday"], "left")
+            .join(details, mid, "left"))
 
 
 def _policy_values(s: DataFrame) -> DataFrame:
