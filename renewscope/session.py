@@ -87,7 +87,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     later steps read only those they use.
     """
     path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
