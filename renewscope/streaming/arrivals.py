@@ -35,13 +35,13 @@ def start_arrivals_watch(spark: SparkSession, source: str, schema, out_dir: str,
 
     New files landing in the folder are picked up by later triggers.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 100)
-    if source.rstrip("/").endswith(".parquet"):
-        # One file: watch its folder for files of that name only.
-        folder, name = source.rstrip("/").rsplit("/", 1)
-        reader = reader.option("basePath", folder).option("pathGlobFilter", name)
-        source = folder
-    stream = reader.parquet(source).select(*GROUP, "correlation_id", "insert_timestamp")
+    # Spark streams folders only.  A pattern that fits just this name takes a file as well,
+    # and the days that a log is partitioned by are still found below the parent folder.
+    parent, slash, name = source.rstrip("/").rpartition("/")
+    reader = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 100)
+              .option("basePath", parent or slash or "."))
+    stream = (reader.parquet(f"{parent}{slash}{{{name}}}")
+              .select(*GROUP, "correlation_id", "insert_timestamp"))
     writer = (stream.writeStream.foreachBatch(_write_partial(out_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else \

@@ -53,3 +53,13 @@ def test_a_later_call_reads_new_files_only(spark, sf_small, tmp_path):
     shutil.copy(f"{sf_small}/pricing_message.parquet", log / "part-1.parquet")
     assert total() == 2 * first
     assert len(list((tmp_path / "work").glob("*/partials/batch_id=*"))) == 2
+
+
+@pytest.mark.parametrize("days", [[], ["date_created"]])
+def test_arrivals_of_a_log_kept_as_a_folder(spark, sf_small, tmp_path, days):
+    log = spark.read.parquet(f"{sf_small}/pricing_message.parquet").select(
+        "message_id", "date_created", "message_kind", "correlation_id", "insert_timestamp")
+    log.repartition(2).write.partitionBy(*days).parquet(str(tmp_path / "pricing_message.parquet"))
+    report = jobs.pricing_log_arrivals(spark, str(tmp_path), str(tmp_path / "work"))
+    expected = jobs.pricing_log_arrivals(spark, sf_small, str(tmp_path / "work"))
+    assert report.count() > 0 and sorted(report.collect()) == sorted(expected.collect())
