@@ -1,0 +1,29 @@
+"""Plans that hold when the tables grow: what is broadcast, sorted and shuffled."""
+
+from __future__ import annotations
+
+import pytest
+
+from renewscope.sources import documents
+from renewscope.sources.tables import Tables
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def tables(spark, sf_small):
+    return Tables(spark, sf_small)
+
+
+def test_many_small_files_are_read_in_few_tasks(spark, tmp_path):
+    most = documents.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    for k in range(most + 5):
+        (tmp_path / f"reply-{k}.xml").write_text("<made-up/>")  # made up for this test
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")
+    try:
+        read = documents.read_documents(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() <= most and read.count() == most + 5
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
