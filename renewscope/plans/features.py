@@ -101,17 +101,13 @@ def commission_pivot(pricing_message: DataFrame, panel=PANEL_SCHEMES) -> DataFra
 
 def selected_offer(pricing_message: DataFrame) -> DataFrame:
     """The selected offer per responded quote; NULLs unless exactly one was selected."""
-    fields = ["scheme", "brand", "new_details", "is_incumbent", "is_selected", "commission",
-              "commission_pncd"]
-    r = (responses(pricing_message)
-         .select(*QUOTE_KEY, F.explode_outer("offer_results").alias("r"))
-         .select(*QUOTE_KEY, "r", *[F.col(f"r.{c}").alias(c) for c in fields])
-         .distinct())
-    sel = F.col("is_selected") == "Y"
+    # Only selected elements count, so the others stay out of the shuffle.
+    selected = F.filter("offer_results", lambda r: r["is_selected"] == "Y")
+    r = responses(pricing_message).select(*QUOTE_KEY, F.explode_outer(selected).alias("r")).distinct()
     agg = r.groupBy(*QUOTE_KEY).agg(
-        F.count_if(sel).alias("n_selected"),
-        F.min(F.when(sel, F.struct("scheme", "is_incumbent", "commission",
-                                   "commission_pncd"))).alias("__s"))
+        F.count("r").alias("n_selected"),
+        F.min(F.when(F.col("r").isNotNull(), F.struct(
+            "r.scheme", "r.is_incumbent", "r.commission", "r.commission_pncd"))).alias("__s"))
     one = F.col("n_selected") == 1
     return agg.select(*QUOTE_KEY, "n_selected",
                       *[F.when(one, F.col(f"__s.{c}")).alias(c) for c in

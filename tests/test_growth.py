@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from renewscope.plans import features
 from renewscope.sources import documents
 from renewscope.sources.tables import Tables
 
@@ -17,6 +18,10 @@ def tables(spark, sf_small):
     return Tables(spark, sf_small)
 
 
+def test_only_selected_offers_are_shuffled(tables):
+    assert "explode(filter(offer_results" in plan(features.selected_offer(tables.pricing_message))
+
+
 def test_many_small_files_are_read_in_few_tasks(spark, tmp_path):
     most = documents.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     for k in range(most + 5):
