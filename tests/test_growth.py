@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from renewscope import jobs
 from renewscope.plans import features
 from renewscope.sources import documents
 from renewscope.sources.tables import Tables
@@ -18,6 +19,11 @@ def tables(spark, sf_small):
     return Tables(spark, sf_small)
 
 
+def test_cost_lines_are_not_sorted(spark, sf_small):
+    star = plan(jobs.quote_star(spark, sf_small))
+    assert "ShuffledHashJoin" in star and "Sort" not in star
+
+
 def test_only_selected_offers_are_shuffled(tables):
     assert "explode(filter(offer_results" in plan(features.selected_offer(tables.pricing_message))
 
