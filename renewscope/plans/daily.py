@@ -25,8 +25,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from renewscope.operators.joins import shuffle_join
 from renewscope.plans import audit, cohort, features, pairing, reconcile, requests
-from renewscope.session import materialize
+from renewscope.session import materialize, stored
 from renewscope.sources import documents, keyed, sinks
 from renewscope.sources.ledger import Ledger, Result, combined, files_fingerprint
 from renewscope.sources.tables import Tables
@@ -89,7 +90,8 @@ def run_price_audit(run: Run) -> list[Result]:
     t, seen = run.t, run.published("pairs_first_seen")
     located = pairing.locate_messages(pairing.stack_sides(seen), t.pricing_message, t.rating_message)
     chosen = materialize(features.chosen_quotes(located))
-    entities = features.quote_entities(chosen, t.pricing_message, t.rating_message, t.pricing_detail)
+    entities = stored(features.quote_entities(chosen, t.pricing_message, t.rating_message, t.pricing_detail),
+                      "entities")
     feats = run.publish(features.quote_features(entities), "quote_features")
     cases = run.publish(audit.case_breakdown(seen, feats, t.pricing_message), "case_breakdown")
     return [("price audit", cases.count(), run.report(cases, "case_breakdown", "rn_submission"))]
@@ -99,7 +101,7 @@ def run_reconciliation(run: Run) -> list[Result]:
     t = run.t
     sides = materialize(reconcile.side_requests(run.published("pairs_first_seen"), t.pricing_message))
     rn, nb = reconcile.side_frames(sides, t.pricing_message, t.rating_message, t.pricing_detail)
-    issues = run.publish(reconcile.data_issues(materialize(rn), materialize(nb), F.lit(run.day)), "data_issues")
+    issues = run.publish(reconcile.data_issues(stored(rn, "renewals"), stored(nb, "requotes"), F.lit(run.day)), "data_issues")
     return [("reconciliation", issues.count(), run.report(issues, "data_issues", "rn_submission"))]
 
 
@@ -151,7 +153,7 @@ def default_run_date(t: Tables) -> dt.date:
     prod = t.dim_product.filter(F.col("lob") == cohort.VAN_LOB).select("product_key")
     lines = t.fact_quote.join(ctx.select("context_key"), "context_key").join(prod, "product_key")
     terms = t.dim_policy.select("policy_key", "cover_start_date_key")
-    newest = (lines.join(terms, "policy_key")
+    newest = (shuffle_join(lines, terms, "policy_key")
               .agg(F.max_by("cover_start_date_key", "quote_timestamp")).first()[0])
     renewal = dt.datetime.strptime(str(newest), "%Y%m%d").date()
     return renewal - dt.timedelta(days=RENEWAL_LEAD_DAYS)

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from renewscope.functions.dates import completed_years, months_since_floor_sql, parse_day_first, \
     within_years_sql
 from renewscope.operators.days import on_days_of
+from renewscope.operators.joins import shuffle_join
 from renewscope.operators.slots import slot_pivot
-from renewscope.operators.top1 import top1
+from renewscope.operators.top1 import first_per_number, top1
 
 QUOTE_KEY = ["date_created", "correlation_id"]
 
@@ -96,7 +97,7 @@ def commission_pivot(pricing_message: DataFrame, panel=PANEL_SCHEMES) -> DataFra
     wide = slot_pivot(r, QUOTE_KEY, slots, [F.col("message_id"), F.col("pos")],
                       ["commission", "commission_pncd"])
     keys = responses(pricing_message).select(*QUOTE_KEY).distinct()
-    return keys.join(wide, QUOTE_KEY, "left")
+    return shuffle_join(keys, wide, QUOTE_KEY, "left")
 
 
 def selected_offer(pricing_message: DataFrame) -> DataFrame:
@@ -211,7 +212,7 @@ def quote_entities(chosen: DataFrame, pricing_message: DataFrame, rating_message
     stored: its days decide which days of the logs are read.
     """
     req = on_days_of(pricing_message, chosen, "date_created").select(
-        F.col("message_id").alias("request_id"), "date_created", "pncd",
+        F.col("message_id").alias("request_id"), "pncd",
         "policy", "vehicle", "drivers", "claims", "convictions", "enrichment", "offers")
     rat = on_days_of(rating_message, chosen, "rating_day").select(
         F.col("message_id").alias("rating_id"), F.col("date_created").alias("rating_day"),
@@ -222,10 +223,13 @@ def quote_entities(chosen: DataFrame, pricing_message: DataFrame, rating_message
     details = pricing_detail.select(F.col("message_id").alias("request_id"),
                                     F.col("policy").alias("policy_details"),
                                     F.col("vehicle").alias("vehicle_details"))
-    q = (chosen.join(req, ["request_id", "date_created"])
-         .join(rat, ["rating_id", "rating_day"])
-         .join(res, ["response_id", "response_day"], "left")
-         .join(details, "request_id", "left"))
+    # Ids find the rating request and the response first; everything then meets on the request
+    # id, so the wide request rows are shuffled once.
+    rated = shuffle_join(chosen.drop("response_day"), rat, ["rating_id", "rating_day"])
+    replied = shuffle_join(chosen.select("request_id", "response_id", "response_day"), res,
+                           ["response_id", "response_day"]).select("request_id", "offer_results")
+    q = shuffle_join(rated, req, "request_id")
+    q = shuffle_join(shuffle_join(q, details, "request_id", "left"), replied, "request_id", "left")
     proposer = F.get(F.filter("__rd", lambda d: F.coalesce(d["driver_no"], F.lit(1)) == 1), 0)
     q = q.withColumn("dateofbirth", parse_day_first(proposer["birth_date"])) \
          .filter(proposer.isNotNull())
@@ -244,13 +248,10 @@ def quote_drivers(entities: DataFrame) -> DataFrame:
     driver number, so every driver is counted once.
     """
     key = ["submissionnumber", *QUOTE_KEY]
-    pd_ = entities.select(*key, "effectivedate", F.posexplode("drivers").alias("pos", "d"))
-    pd_ = pd_.select(*key, "effectivedate", "pos", F.col("d.driver_no").alias("driver_no"), "d")
-    pd_ = _first_per_driver(pd_, key, ["effectivedate", "d"])
-    rd = entities.select(*key, F.posexplode("rating_drivers").alias("pos", "r"))
-    rd = rd.select(*key, "pos", F.col("r.driver_no").alias("driver_no"), "r")
-    rd = _first_per_driver(rd, key, ["r"])
-    j = pd_.join(rd, [*key, "driver_no"])
+    pd_ = entities.select(*key, "effectivedate", "rating_drivers",
+                          F.explode(first_per_number("drivers", "driver_no")).alias("d"))
+    rated = F.filter("rating_drivers", lambda r: r["driver_no"] == F.col("d.driver_no"))
+    j = pd_.select(*key, "effectivedate", "d", F.get(rated, 0).alias("r")).filter(F.col("r").isNotNull())
     return j.select(*key, "effectivedate", "d.*",
                     parse_day_first(F.col("r.birth_date")).alias("dateofbirth"),
                     F.col("r.marital_status").alias("maritalstatus"),
@@ -282,7 +283,7 @@ def offer_pivot(entities: DataFrame, panel=PANEL_SCHEMES) -> DataFrame:
         fields = head if name in ("last_annualised", "previous_year") else \
             head[:5] if name == "incumbent" else panel_fields
         cols += [f"{name}_{f}" for f in fields]
-    return entities.select(*QUOTE_KEY).join(wide.select(*QUOTE_KEY, *cols), QUOTE_KEY, "left")
+    return shuffle_join(entities.select(*QUOTE_KEY), wide.select(*QUOTE_KEY, *cols), QUOTE_KEY, "left")
 
 
 def driver_features(drivers: DataFrame) -> DataFrame:
@@ -575,8 +576,10 @@ def quote_features(entities: DataFrame, panel=PANEL_SCHEMES) -> DataFrame:
     crd = credit_features(entities.select(F.lit("request").alias("message_kind"), *QUOTE_KEY,
                                           "enrichment")) \
         .withColumnRenamed("score", "credit_score")
-    f = (pol.join(offers, QUOTE_KEY).join(comm, QUOTE_KEY).join(sel, QUOTE_KEY)
-         .join(veh, QUOTE_KEY).join(drv, QUOTE_KEY).join(crd, QUOTE_KEY, "left"))
+    f = pol
+    for part in (offers, comm, sel, veh, drv):
+        f = shuffle_join(f, part, QUOTE_KEY)
+    f = shuffle_join(f, crd, QUOTE_KEY, "left")
     return f.withColumn("vulnerable", vulnerable_flag(
         F.col("age"), F.col("occupationcode"), F.col("credit_match"), F.col("credit_score"),
         F.col("insurancepaymenttype"), F.col("ukresidentyears")))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from renewscope.functions.dates import parse_day_first
 from renewscope.operators.days import on_days_of
-from renewscope.operators.top1 import nulls_last, top1
+from renewscope.operators.joins import shuffle_join
+from renewscope.operators.top1 import first_per_number, nulls_last, top1
 
 PAIR = ["rn_submission", "nb_submission"]
 PAIR_DATES = ["rn_submission", "nb_submission", "rn_date_created", "nb_date_created"]
@@ -108,7 +109,7 @@ def side_requests(pairs: DataFrame, pricing_message: DataFrame) -> DataFrame:
                       F.col("rn_date_created").alias("date_created")).union(
         p.select("nb_submission", "nb_date_created")).distinct()
     req = (pricing_message.filter(F.col("message_kind") == "request")
-           .join(wanted, ["quote_reference", "date_created"], "left_semi")
+           .join(wanted.hint("merge"), ["quote_reference", "date_created"], "left_semi")
            .groupBy("quote_reference", "date_created")
            .agg(F.min("message_id").alias("message_id")))
     rn = req.select(F.col("quote_reference").alias("rn_submission"),
@@ -117,9 +118,9 @@ def side_requests(pairs: DataFrame, pricing_message: DataFrame) -> DataFrame:
     nb = req.select(F.col("quote_reference").alias("nb_submission"),
                     F.col("date_created").alias("nb_date_created"),
                     F.col("message_id").alias("nb_id"))
-    return (p.join(rn, ["rn_submission", "rn_date_created"])
-             .join(nb, ["nb_submission", "nb_date_created"])
-             .select(*PAIR_DATES, "rn_id", "nb_id"))
+    found = shuffle_join(p, rn, ["rn_submission", "rn_date_created"])
+    return (shuffle_join(found, nb, ["nb_submission", "nb_date_created"])
+            .select(*PAIR_DATES, "rn_id", "nb_id"))
 
 
 def side_frames(sides: DataFrame, pricing_message: DataFrame, rating_message: DataFrame,
@@ -147,24 +148,24 @@ def _side(sides: DataFrame, pricing_message: DataFrame, rating_message: DataFram
     ids = pricing_message.select(F.col("message_id").alias(mid), F.col("date_created").alias(day),
                                  "quote_reference", "correlation_id")
     # The rating request is filed on the day of the pricing request or the next.
-    s = (sides.select(*PAIR_DATES, mid).join(ids, [mid, day])
+    s = (shuffle_join(sides.select(*PAIR_DATES, mid), ids, [mid, day])
          .withColumn("__rday", F.explode(F.array(F.col(day), F.date_add(day, 1)))))
     rat = (rating_message.filter(F.col("message_kind") == "request")
            .select("quote_reference", "correlation_id", F.col("date_created").alias("__rday"),
                    F.col("message_id").alias("__rid")))
-    linked = s.join(rat, ["quote_reference", "correlation_id", "__rday"], "left")
+    linked = shuffle_join(s, rat, ["quote_reference", "correlation_id", "__rday"], "left")
     first = top1(linked, PAIR, nulls_last(F.col("__rid")),
                  payload=["rn_date_created", "nb_date_created", mid, "__rid", "__rday"])
-    req = pricing_message.select(F.col("message_id").alias(mid), F.col("date_created").alias(day),
-                                 "policy", "vehicle", "drivers", "claims", "convictions")
+    req = pricing_message.select(F.col("message_id").alias(mid), "policy", "vehicle", "drivers", "claims", "convictions")
     rv = rating_message.select(F.col("message_id").alias("__rid"),
                                F.col("date_created").alias("__rday"),
                                F.struct("vehicle", "ncd", "modifications", "hazardous_goods",
                                         "drivers").alias("__rv"))
     details = pricing_detail.select(F.col("message_id").alias(mid),
                                     F.struct("vehicle", "drivers").alias("__pd"))
-    return (first.join(req, [mid, day]).join(rv, ["__rid", "__rday"], "left")
-            .join(details, mid, "left"))
+    # The request rows are the widest, so they come last and are shuffled once.
+    rated = shuffle_join(first, rv, ["__rid", "__rday"], "left")
+    return shuffle_join(shuffle_join(rated, req, mid), details, mid, "left")
 
 
 def _policy_values(s: DataFrame) -> DataFrame:
@@ -191,7 +192,7 @@ def diff_policy(rn_side: DataFrame, nb_side: DataFrame) -> DataFrame:
     names = [c for c in rn.columns if c not in PAIR]
     rn = rn.select(*PAIR, *[F.col(c).alias(f"r_{c}") for c in names])
     nb = nb.select(*PAIR, *[F.col(c).alias(f"n_{c}") for c in names])
-    j = rn_side.select(*PAIR_DATES).join(rn, PAIR).join(nb, PAIR)
+    j = shuffle_join(shuffle_join(rn_side.select(*PAIR_DATES), rn, PAIR), nb, PAIR)
     out = []
     for f in POLICY_FIELDS + VEHICLE_FIELDS:
         if f in ALWAYS_EQUAL:
@@ -203,9 +204,8 @@ def diff_policy(rn_side: DataFrame, nb_side: DataFrame) -> DataFrame:
 
 def side_drivers(s: DataFrame) -> DataFrame:
     """One row per driver number of a side: pricing fields plus rating-log ones."""
-    e = s.select(*PAIR, F.posexplode("drivers").alias("pos", "d"), "__rv", "__pd")
-    e = e.select(*PAIR, "pos", F.col("d.driver_no").alias("driver_no"), "d", "__rv", "__pd")
-    first = top1(e, [*PAIR, "driver_no"], [F.col("pos")], payload=["d", "__rv", "__pd"])
+    first = s.select(*PAIR, F.explode(first_per_number("drivers", "driver_no")).alias("d"), "__rv", "__pd")
+    first = first.select("*", F.col("d.driver_no").alias("driver_no"))
     more = F.get(F.filter("__pd.drivers", lambda r: r["driver_no"] == F.col("driver_no")), 0)
     rd = F.get(F.filter("__rv.drivers", lambda r: r["driver_no"] == F.col("driver_no")), 0)
     vals = {
@@ -238,7 +238,7 @@ def diff_drivers(rn_side: DataFrame, nb_side: DataFrame) -> DataFrame:
     names = [c for c in rn.columns if c not in PAIR and c != "driver_no"]
     rn = rn.select(*PAIR, "driver_no", *[F.col(c).alias(f"r_{c}") for c in names])
     nb = nb.select(*PAIR, "driver_no", *[F.col(c).alias(f"n_{c}") for c in names])
-    j = rn.join(nb, [*PAIR, "driver_no"])
+    j = shuffle_join(rn, nb, [*PAIR, "driver_no"])
     out = [_flag(F.col(f"r_{f}"), F.col(f"n_{f}")).alias(f) for f in DRIVER_FIELDS]
     return j.select(*PAIR, "driver_no", *out)
 
@@ -255,7 +255,7 @@ def diff_counts(rn_side: DataFrame, nb_side: DataFrame) -> DataFrame:
                         F.size(F.filter(nums, lambda x: x.isNotNull())).alias(f"{side}_drivers"),
                         F.size(F.coalesce("claims", F.array())).alias(f"{side}_claims"),
                         F.size(F.coalesce("convictions", F.array())).alias(f"{side}_convictions"))
-    j = counts("rn").join(counts("nb"), PAIR)
+    j = shuffle_join(counts("rn"), counts("nb"), PAIR)
     both = (F.col("rn_drivers") > 0) & (F.col("nb_drivers") > 0)
     return j.select(*PAIR, "rn_drivers", "nb_drivers",
                     F.when(both & (F.col("rn_drivers") != F.col("nb_drivers")), 1).otherwise(0)
@@ -279,7 +279,7 @@ def diff_claims(rn_side: DataFrame, nb_side: DataFrame, as_of: Column) -> DataFr
     on = [rn[k] == nb[k] for k in PAIR] + [
         rn["c.driver_no"] == nb["n.driver_no"], rn["c.claim_type"] == nb["n.claim_type"],
         rn["c.claim_date"] == nb["n.claim_date"], rn["c.at_fault"] == nb["n.at_fault"]]
-    j = rn.join(nb, on, "left").select(rn["rn_submission"], rn["nb_submission"], "pos", "c", "n")
+    j = shuffle_join(rn, nb, on, "left").select(rn["rn_submission"], rn["nb_submission"], "pos", "c", "n")
     floor0 = (lambda c: F.floor(F.coalesce(c, F.lit(0))))
     same_cost = F.col("n").isNotNull() & (floor0(F.col("c.cost")) == floor0(F.col("n.cost")))
     agg = j.groupBy(*PAIR, "pos").agg(
@@ -298,7 +298,7 @@ def diff_convictions(rn_side: DataFrame, nb_side: DataFrame) -> DataFrame:
     rn = rn_side.select(*PAIR, F.posexplode("convictions").alias("pos", "c"))
     nb = nb_side.select(*PAIR, F.explode("convictions").alias("n"))
     on = [rn[k] == nb[k] for k in PAIR] + [rn["c.driver_no"] == nb["n.driver_no"]]
-    j = rn.join(nb, on, "left").select(rn["rn_submission"], rn["nb_submission"], "pos", "c", "n")
+    j = shuffle_join(rn, nb, on, "left").select(rn["rn_submission"], rn["nb_submission"], "pos", "c", "n")
     code = F.when(F.col("n").isNotNull() & (F.col("c.code") == F.col("n.code")), 0).otherwise(1)
     date = F.when(F.col("n").isNotNull()
                   & (F.col("c.conviction_date") == F.col("n.conviction_date")), 0).otherwise(1)
@@ -373,8 +373,9 @@ def _count_tails(rn_side: DataFrame, nb_side: DataFrame, as_of: Column) -> DataF
         F.sum("cost_match").alias("nb_claim_wrong"))
     cv = diff_convictions(rn_side, nb_side).groupBy(*PAIR).agg(
         F.sum("code_flag").alias("conv_code_wrong"), F.sum("date_flag").alias("conv_date_wrong"))
-    t = (rn.join(nb, PAIR).join(drv_rn, PAIR, "left").join(drv_nb, PAIR, "left")
-         .join(cl, PAIR, "left").join(cv, PAIR, "left"))
+    t = shuffle_join(rn, nb, PAIR)
+    for part in (drv_rn, drv_nb, cl, cv):
+        t = shuffle_join(t, part, PAIR, "left")
     z = (lambda c: F.coalesce(F.col(c), F.lit(0)))
     return t.select(
         *PAIR,
@@ -392,7 +393,7 @@ def issue_summary(rn_side: DataFrame, nb_side: DataFrame, as_of: Column) -> Data
     drv = diff_drivers(rn_side, nb_side).groupBy(*PAIR).agg(
         *[F.sum(_s(*cols)).alias(k) for k, cols in DRIVER_GROUPS.items()])
     tails = _count_tails(rn_side, nb_side, as_of)
-    j = base.join(tails, PAIR, "left").join(drv, PAIR, "left")
+    j = shuffle_join(shuffle_join(base, tails, PAIR, "left"), drv, PAIR, "left")
     return j.select(*PAIR_DATES, *POLICY_GROUPS, "driver_num_issue", "driver_issue",
                     "licence_issue", "part_emp_issue", "claim_num_issue", "nb_claim_missing",
                     "nb_claim_wrong", "conv_num_issue", "conv_code_wrong", "conv_date_wrong")
@@ -405,7 +406,7 @@ def data_issues(rn_side: DataFrame, nb_side: DataFrame, as_of: Column) -> DataFr
     drv = diff_drivers(rn_side, nb_side).groupBy(*PAIR).agg(
         *[F.sum(flag).alias(name) for name, flag in DRIVER_SUMS])
     tails = _count_tails(rn_side, nb_side, as_of)
-    j = pol.join(tails, PAIR, "left").join(drv, PAIR, "left")
+    j = shuffle_join(shuffle_join(pol, tails, PAIR, "left"), drv, PAIR, "left")
     return j.select(*pol.columns, "driver_num_issue", *[n for n, _ in DRIVER_SUMS],
                     "claim_num_issue", "nb_claim_missing", "nb_claim_wrong", "conv_num_issue",
                     "conv_code_wrong", "conv_date_wrong")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from renewscope.functions.dates import parse_day_first
 from renewscope.functions.text import clean_conviction_code
 from renewscope.operators.nested import prune_column
+from renewscope.operators.joins import shuffle_join
 from renewscope.operators.top1 import top1
 from renewscope.plans import risk
 from renewscope.plans.code_names import KEEPER_CODES, LICENCE_TYPES, MARITAL_STATUSES, OWNER_CODES, \
@@ -179,9 +180,9 @@ def nest_risk(matched: DataFrame, rating_message: DataFrame, pricing_match: Data
         F.col("county").alias("county"), F.col("postcode").alias("postcode")).alias("address"))
     equipment = pricing_detail.select(F.col("message_id").alias("pricing_message_id"),
                                       F.col("vehicle").alias("equipment"))
-    pm = (pricing_match.select("invite_submission", "noofdriversinfamily", "originalchannelcode",
-                               "pricing_message_id")
-          .join(equipment, "pricing_message_id", "left"))
+    pm = shuffle_join(pricing_match.select("invite_submission", "noofdriversinfamily",
+                                           "originalchannelcode", "pricing_message_id"),
+                      equipment, "pricing_message_id", "left")
     out = (grouped.join(vehicles, "invite_submission").join(addr, "invite_submission", "left")
            .join(pm, "invite_submission", "left"))
     holder = (F.col("policyholder").withField("address", F.col("address"))

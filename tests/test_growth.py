@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from renewscope import jobs
-from renewscope.plans import features
+from renewscope.plans import features, pairing, reconcile
 from renewscope.sources import documents
 from renewscope.sources.tables import Tables
 
@@ -19,6 +19,14 @@ def tables(spark, sf_small):
     return Tables(spark, sf_small)
 
 
+def test_messages_are_never_gathered_on_the_driver(spark, tables):
+    pairs = spark.createDataFrame([("0000000001", "0070000001", None, None)],
+                                  "rn_submission string, nb_submission string, rn_date_created date, nb_date_created date")
+    seen = pairing.first_seen_dates(pairs, tables.pricing_message)
+    located = pairing.locate_messages(pairing.stack_sides(pairs), tables.pricing_message, tables.rating_message)
+    assert "Broadcast" not in plan(seen) + plan(located)
+
+
 def test_cost_lines_are_not_sorted(spark, sf_small):
     star = plan(jobs.quote_star(spark, sf_small))
     assert "ShuffledHashJoin" in star and "Sort" not in star
@@ -28,6 +36,21 @@ def test_only_selected_offers_are_shuffled(tables):
     assert "explode(filter(offer_results" in plan(features.selected_offer(tables.pricing_message))
 
 
+def test_drivers_of_a_quote_are_matched_in_its_row(tables):
+    quotes = tables.pricing_message.join(
+        tables.rating_message.selectExpr("message_id AS rating_id", "drivers AS rating_drivers"), tables.pricing_message.message_id == 0)
+    quotes = quotes.selectExpr("quote_reference AS submissionnumber", "date_created", "correlation_id",
+                               "policy.effectivedate", "drivers", "rating_drivers").limit(0)
+    assert "hashpartitioning" not in plan(features.quote_drivers(quotes))
+
+
+def test_drivers_of_a_side_are_matched_in_its_row(tables):
+    rated = tables.rating_message.selectExpr("struct(drivers) AS __rv").limit(1)
+    more = tables.pricing_detail.selectExpr("struct(drivers) AS __pd").limit(1)
+    side = tables.pricing_message.selectExpr("quote_reference AS rn_submission", "quote_reference AS nb_submission", "drivers")
+    assert "hashpartitioning" not in plan(reconcile.side_drivers(side.crossJoin(rated).crossJoin(more)))
+
+
 def test_many_small_files_are_read_in_few_tasks(spark, tmp_path):
     most = documents.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     for k in range(most + 5):
