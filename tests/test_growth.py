@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from renewscope import jobs
-from renewscope.plans import features, pairing, reconcile
+from renewscope.plans import audit, features, pairing, reconcile
 from renewscope.sources import documents
 from renewscope.sources.tables import Tables
 
@@ -36,6 +36,13 @@ def test_only_selected_offers_are_shuffled(tables):
     assert "explode(filter(offer_results" in plan(features.selected_offer(tables.pricing_message))
 
 
+def test_prices_leave_other_features_behind(spark):
+    row = spark.range(1).selectExpr("'0000000001' AS submissionnumber", "id AS request_id", "current_date() AS date_created",
+                                    "'c' AS correlation_id", "'x' AS occupationcode",
+                                    *[f"'1' AS {c}" for c in audit.PRICE_FEATURES])
+    assert audit.renewal_features(row).columns == ["submissionnumber", *audit.PRICE_FEATURES]
+
+
 def test_drivers_of_a_quote_are_matched_in_its_row(tables):
     quotes = tables.pricing_message.join(
         tables.rating_message.selectExpr("message_id AS rating_id", "drivers AS rating_drivers"), tables.pricing_message.message_id == 0)
