@@ -139,7 +139,7 @@ def _side(sides: DataFrame, pricing_message: DataFrame, rating_message: DataFram
     """One side's request row, its further details and its correlated rating request.
 
     The last two may be NULL.  Messages are first chosen by their ids alone;
-    the nested columns are then read by id and filing day.  ``sides`` should be
+    the nested columns are then read by id, on those days.  ``sides`` should be
     stored: its days decide which days of the logs are read.
     """
     mid, day = f"{side}_id", f"{side}_date_created"
