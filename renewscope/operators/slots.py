@@ -1,4 +1,4 @@
-"""Slot pivot: long rows into a fixed set of named column groups.
+"""Slot pivot: long rows, or a list in each row, into a fixed set of named column groups.
 
 Each row is labelled with every slot it fits (a row may fit two), the
 labels are exploded, and one aggregate with explicit pivot values keeps,
@@ -9,7 +9,7 @@ per slot.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,3 +32,15 @@ def slot_pivot(df: DataFrame, keys: Sequence[str], slots: dict[str, Column],
     out = [f"`{k}`" for k in keys]
     out += [f"`{name}`.`{f}` AS `{name}_{f}`" for name in slots for f in fields]
     return wide.selectExpr(*out)
+
+
+def list_slots(df: DataFrame, items: str, slots: dict[str, Callable[[Column], Column]],
+               fields: dict[str, Sequence[str]]) -> DataFrame:
+    """``df`` with ``<slot>_<field>`` columns from the list ``items`` of each row, without a shuffle.
+
+    ``slots`` maps a slot name to the predicate an element must meet; the
+    first that does is used whole, and an empty slot gives NULLs.
+    """
+    found = df.withColumns({f"__{name}": F.get(F.filter(items, fits), 0) for name, fits in slots.items()})
+    return found.select(*df.columns, *[F.col(f"__{name}.{f}").alias(f"{name}_{f}")
+                                       for name in slots for f in fields[name]])

@@ -3,9 +3,9 @@
 A quote is keyed by (date_created, correlation_id) of its pricing messages.
 The single-message features (offers, credit) and the whole-log pivots
 (commissions, selected offer) run over any set of pricing messages; the
-audit runs them over the messages chosen for its pairs.  Child lists are
-exploded once and aggregated per quote with conditional aggregates, so each
-feature family is one shuffle on the quote key with a map-side partial step.
+feature table computes the same features inside the row of each chosen quote,
+where all its lists are.  Only drivers are exploded and aggregated per quote,
+with a map-side partial step.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from renewscope.functions.dates import completed_years, months_since_floor_sql,
     within_years_sql
 from renewscope.operators.days import on_days_of
 from renewscope.operators.joins import shuffle_join
-from renewscope.operators.slots import slot_pivot
+from renewscope.operators.slots import list_slots, slot_pivot
 from renewscope.operators.top1 import first_per_number, top1
 
 QUOTE_KEY = ["date_created", "correlation_id"]
@@ -83,28 +83,41 @@ def _offer_results(pricing_message: DataFrame) -> DataFrame:
         "message_id", *QUOTE_KEY, F.posexplode("offer_results").alias("pos", "r"))
 
 
+COMMISSION_FIELDS = ("commission", "commission_pncd")
+
+
+def _panel_slots(panel) -> dict:
+    """For each panel scheme, what an offer or offer result must meet to be in its slot."""
+    def fits(scheme: str):
+        return lambda o: (o["scheme"] == scheme) & (o["is_incumbent"] == "N")
+    return {_slot(s): fits(s) for s in panel}
+
+
+def _commission_slots(panel) -> dict:
+    return {"inc": lambda r: r["is_incumbent"] == "Y"} | _panel_slots(panel)
+
+
 def commission_pivot(pricing_message: DataFrame, panel=PANEL_SCHEMES) -> DataFrame:
     """Commission and PNCD commission of the incumbent and each panel scheme per quote.
 
     A slot takes the element of the least message id, then earliest in its
     list; quotes whose responses hold no element still get a row of NULLs.
     """
-    r = _offer_results(pricing_message).select(
-        "message_id", *QUOTE_KEY, "pos", *[F.col(f"r.{c}").alias(c) for c in (
-            "scheme", "is_incumbent", "commission", "commission_pncd")])
-    slots = {"inc": F.col("is_incumbent") == "Y"}
-    slots.update({_slot(s): (F.col("scheme") == s) & (F.col("is_incumbent") == "N") for s in panel})
-    wide = slot_pivot(r, QUOTE_KEY, slots, [F.col("message_id"), F.col("pos")],
-                      ["commission", "commission_pncd"])
+    r = _offer_results(pricing_message).select("*", *[f"r.{c}" for c in COMMISSION_FIELDS])
+    slots = {name: fits(F.col("r")) for name, fits in _commission_slots(panel).items()}
+    wide = slot_pivot(r, QUOTE_KEY, slots, [F.col("message_id"), F.col("pos")], COMMISSION_FIELDS)
     keys = responses(pricing_message).select(*QUOTE_KEY).distinct()
     return shuffle_join(keys, wide, QUOTE_KEY, "left")
 
 
+def _selected() -> Column:
+    return F.filter("offer_results", lambda r: r["is_selected"] == "Y")
+
+
 def selected_offer(pricing_message: DataFrame) -> DataFrame:
     """The selected offer per responded quote; NULLs unless exactly one was selected."""
     # Only selected elements count, so the others stay out of the shuffle.
-    selected = F.filter("offer_results", lambda r: r["is_selected"] == "Y")
-    r = responses(pricing_message).select(*QUOTE_KEY, F.explode_outer(selected).alias("r")).distinct()
+    r = responses(pricing_message).select(*QUOTE_KEY, F.explode_outer(_selected()).alias("r")).distinct()
     agg = r.groupBy(*QUOTE_KEY).agg(
         F.count("r").alias("n_selected"),
         F.min(F.when(F.col("r").isNotNull(), F.struct(
@@ -116,6 +129,20 @@ def selected_offer(pricing_message: DataFrame) -> DataFrame:
                       F.when(F.col("n_selected") > 1, 1).otherwise(0).alias("more_selected"))
 
 
+def _score(e: Column) -> Column:
+    """The value of an enrichment element as an integer, else NULL."""
+    return F.when(e["value"].rlike(_INTEGER_TEXT), F.trim(e["value"]).try_cast("int"))
+
+
+def _is_score(e: Column, key: str) -> Column:
+    return (e["type"] == "Credit") & (e["key"] == key)
+
+
+def _credit_match(score: Column, id_score: Column) -> Column:
+    no_match = (F.coalesce(score, F.lit(0)) == 0) & (F.coalesce(id_score, F.lit(99)) == 99)
+    return F.when(no_match, "X").otherwise("L")
+
+
 def credit_features(pricing_message: DataFrame) -> DataFrame:
     """Credit score, identity score and credit-match code per priced quote.
 
@@ -124,15 +151,11 @@ def credit_features(pricing_message: DataFrame) -> DataFrame:
     A value too large for an integer counts as missing.
     """
     e = requests(pricing_message).select(*QUOTE_KEY, F.explode_outer("enrichment").alias("e"))
-    value = F.when(F.col("e.value").rlike(_INTEGER_TEXT), F.trim("e.value").try_cast("int"))
-    credit = F.col("e.type") == "Credit"
+    element = F.col("e")
     agg = e.groupBy(*QUOTE_KEY).agg(
-        F.max(F.when(credit & (F.col("e.key") == "Score"), value)).alias("score"),
-        F.max(F.when(credit & (F.col("e.key") == "IDScore"), value)).alias("id_score"))
-    no_match = (F.coalesce(F.col("score"), F.lit(0)) == 0) & \
-        (F.coalesce(F.col("id_score"), F.lit(99)) == 99)
-    return agg.select(*QUOTE_KEY, "score", "id_score",
-                      F.when(no_match, "X").otherwise("L").alias("credit_match"))
+        F.max(F.when(_is_score(element, "Score"), _score(element))).alias("score"),
+        F.max(F.when(_is_score(element, "IDScore"), _score(element))).alias("id_score"))
+    return agg.select("*", _credit_match(F.col("score"), F.col("id_score")).alias("credit_match"))
 
 
 def _first_per_driver(df: DataFrame, key: list[str], fields: list[str]) -> DataFrame:
@@ -263,27 +286,19 @@ def offer_pivot(entities: DataFrame, panel=PANEL_SCHEMES) -> DataFrame:
     """Nine offer slots per quote, 71 columns: last annualised, previous year,
     incumbent and the six panel schemes.  A slot with several offers takes the
     first in list order."""
-    o = entities.select(*QUOTE_KEY, F.posexplode("offers").alias("pos", "o")).select(
-        *QUOTE_KEY, "pos", *[F.col(f"o.{c}").alias(c) for c in (
-            "scheme", "brand", "new_details", "is_incumbent", "referral", "net", "net_pncd",
-            "commission", "variant", "excess_granted", "ncd_granted", "rated_area",
-            "rated_terms", "rated_category")])
-    nd = F.coalesce(F.col("new_details"), F.lit("X"))
+    return _with_offers(entities.select(*QUOTE_KEY, "offers"), panel).drop("offers")
+
+
+def _with_offers(entities: DataFrame, panel) -> DataFrame:
     head = ["referral", "brand", "scheme", "net", "net_pncd", "commission"]
     panel_fields = ["referral", "net", "net_pncd", "variant", "excess_granted", "ncd_granted",
                     "rated_area", "rated_terms", "rated_category"]
-    slots = {"last_annualised": nd == "L", "previous_year": nd == "P",
-             "incumbent": (nd == "Y") & (F.col("is_incumbent") == "Y")}
-    slots.update({_slot(s): (F.col("scheme") == s) & (F.col("is_incumbent") == "N")
-                  for s in panel})
-    every = list(dict.fromkeys(head + panel_fields))
-    wide = slot_pivot(o, QUOTE_KEY, slots, [F.col("pos")], every)
-    cols = []
-    for name in slots:
-        fields = head if name in ("last_annualised", "previous_year") else \
-            head[:5] if name == "incumbent" else panel_fields
-        cols += [f"{name}_{f}" for f in fields]
-    return shuffle_join(entities.select(*QUOTE_KEY), wide.select(*QUOTE_KEY, *cols), QUOTE_KEY, "left")
+    slots = {"last_annualised": lambda o: o["new_details"] == "L",
+             "previous_year": lambda o: o["new_details"] == "P",
+             "incumbent": lambda o: (o["new_details"] == "Y") & (o["is_incumbent"] == "Y")}
+    fields = {"last_annualised": head, "previous_year": head, "incumbent": head[:5]}
+    of_panel = _panel_slots(panel)
+    return list_slots(entities, "offers", slots | of_panel, fields | dict.fromkeys(of_panel, panel_fields))
 
 
 def driver_features(drivers: DataFrame) -> DataFrame:
@@ -543,43 +558,39 @@ def _lookup(c: Column, table: dict[str, str], default: str) -> Column:
 
 
 def quote_features(entities: DataFrame, panel=PANEL_SCHEMES) -> DataFrame:
-    """The wide feature table per quote key.
+    """The wide feature table, one row per chosen quote.
 
-    Inner joins: offers, commissions (the quote must have responded), vehicle
-    and drivers.  Left joins: claims, convictions, credit; missing counts are
-    0 and missing months-since 999.
+    A quote must have offer results, a vehicle and a driver known to both logs.
+    Missing claim and conviction counts are 0 and missing months-since 999.
+    All but the driver features are computed inside the quote's row.
     """
-    key = ["submissionnumber", *QUOTE_KEY]
-    pol = entities.select(*key, "request_id", "rating_id", "response_id", "pncd",
-                          *POLICY_FIELDS, *[f"policy_details.{f}" for f in POLICY_DETAILS],
-                          "dateofbirth", *claim_feature_columns(),
-                          *conviction_feature_columns())
-    offers = offer_pivot(entities, panel)
-    resp = entities.select(*QUOTE_KEY, "response_id", "offer_results") \
-        .filter(F.size(F.coalesce("offer_results", F.array())) > 0)
-    as_log = resp.select(F.col("response_id").alias("message_id"), *QUOTE_KEY,
-                         F.lit("response").alias("message_kind"), "offer_results")
-    comm = commission_pivot(as_log, panel)
-    sel = selected_offer(as_log).select(
-        *QUOTE_KEY, "more_selected", F.col("scheme").alias("selected_scheme"),
-        F.col("is_incumbent").alias("selected_incumbent"),
-        F.col("commission").alias("selected_commission"),
-        F.col("commission_pncd").alias("selected_commission_pncd"))
-    veh = entities.filter(F.col("vehicle").isNotNull()).select(
-        *QUOTE_KEY, *[f"vehicle.{f}" for f in VEHICLE_FIELDS],
-        *[f"vehicle_details.{f}" for f in VEHICLE_DETAILS], "postcodefull")
-    veh = veh.select("*",
-                     _lookup(F.col("classofuse"), USE_DESCRIPTIONS, UNDEFINED).alias("classofuse_mod"),
-                     _lookup(F.col("covercode"), COVER_DESCRIPTIONS, UNDEFINED).alias("cover_code_mod"),
-                     postcode_region(F.col("postcodefull")).alias("risk_area"))
-    drv = driver_features(quote_drivers(entities)).drop("submissionnumber")
-    crd = credit_features(entities.select(F.lit("request").alias("message_kind"), *QUOTE_KEY,
-                                          "enrichment")) \
-        .withColumnRenamed("score", "credit_score")
-    f = pol
-    for part in (offers, comm, sel, veh, drv):
-        f = shuffle_join(f, part, QUOTE_KEY)
-    f = shuffle_join(f, crd, QUOTE_KEY, "left")
+    key = [*QUOTE_KEY, "submissionnumber"]
+    q = entities.filter((F.size(F.coalesce("offer_results", F.array())) > 0) & F.col("vehicle").isNotNull())
+    q = list_slots(_with_offers(q, panel), "offer_results", _commission_slots(panel),
+                   dict.fromkeys(_commission_slots(panel), COMMISSION_FIELDS))
+    slots = [c for c in q.columns if c not in entities.columns]
+    q = q.withColumns({"__selected": F.array_distinct(_selected())} | {
+        name: F.array_max(F.transform(F.filter("enrichment", lambda e: _is_score(e, score)), _score))
+        for name, score in (("credit_score", "Score"), ("id_score", "IDScore"))})
+    selected = F.when(F.size("__selected") == 1, F.get("__selected", 0))
+    veh = [*[f"vehicle.{f}" for f in VEHICLE_FIELDS], *[f"vehicle_details.{f}" for f in VEHICLE_DETAILS],
+           "postcodefull",
+           _lookup(F.col("vehicle.classofuse"), USE_DESCRIPTIONS, UNDEFINED).alias("classofuse_mod"),
+           _lookup(F.col("vehicle.covercode"), COVER_DESCRIPTIONS, UNDEFINED).alias("cover_code_mod"),
+           postcode_region(F.col("postcodefull")).alias("risk_area")]
+    crd = ["credit_score", "id_score", "credit_match"]
+    q = q.select(*key, "request_id", "rating_id", "response_id", "pncd",
+                 *POLICY_FIELDS, *[f"policy_details.{f}" for f in POLICY_DETAILS],
+                 "dateofbirth", *claim_feature_columns(), *conviction_feature_columns(), *slots,
+                 F.when(F.size("__selected") > 1, 1).otherwise(0).alias("more_selected"),
+                 *[selected[f].alias(name) for name, f in (
+                     ("selected_scheme", "scheme"), ("selected_incumbent", "is_incumbent"),
+                     ("selected_commission", "commission"),
+                     ("selected_commission_pncd", "commission_pncd"))],
+                 *veh, *crd[:2], _credit_match(F.col("credit_score"), F.col("id_score")).alias(crd[2]))
+    drv = driver_features(quote_drivers(entities))
+    f = shuffle_join(q, drv, key)
+    f = f.select(*[c for c in f.columns if c not in crd], *crd)
     return f.withColumn("vulnerable", vulnerable_flag(
         F.col("age"), F.col("occupationcode"), F.col("credit_match"), F.col("credit_score"),
         F.col("insurancepaymenttype"), F.col("ukresidentyears")))

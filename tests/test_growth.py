@@ -43,6 +43,11 @@ def test_prices_leave_other_features_behind(spark):
     assert audit.renewal_features(row).columns == ["submissionnumber", *audit.PRICE_FEATURES]
 
 
+def test_a_quote_is_shuffled_once_for_all_its_features(spark, sf_small):
+    wide = plan(features.quote_features(jobs.quote_entities(spark, sf_small)))
+    assert wide.count("hashpartitioning") == 2  # the quotes and their aggregated drivers
+
+
 def test_drivers_of_a_quote_are_matched_in_its_row(tables):
     quotes = tables.pricing_message.join(
         tables.rating_message.selectExpr("message_id AS rating_id", "drivers AS rating_drivers"), tables.pricing_message.message_id == 0)
