@@ -50,9 +50,14 @@ PRICE_FEATURES = (
 )
 
 
+def price_features(features: DataFrame) -> DataFrame:
+    """The part of the feature table that the price audit reads."""
+    return features.select("submissionnumber", "request_id", *QUOTE_KEY, *PRICE_FEATURES)
+
+
 def renewal_features(features: DataFrame) -> DataFrame:
     """The price features of each submission, from the quote of its least request message."""
-    return top1(features.select("submissionnumber", "request_id", *QUOTE_KEY, *PRICE_FEATURES),
+    return top1(price_features(features),
                 ["submissionnumber"], [F.col("request_id"), *map(F.col, QUOTE_KEY)],
                 payload=PRICE_FEATURES)
 
@@ -284,7 +289,7 @@ CASE_BREAKDOWN_COLUMNS = (
 def case_breakdown(pairs: DataFrame, features: DataFrame, pricing_message: DataFrame) -> DataFrame:
     """Prices, flags and verdict for every pair (43 columns), one row per pair.
 
-    ``features`` is the wide feature table of the stacked quotes.  Every pair
+    ``features`` is the feature table of the stacked quotes, or its price features.  Every pair
     is kept: missing renewal features or new-business offers leave NULLs.
     """
     feats = renewal_features(features)

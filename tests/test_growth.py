@@ -43,6 +43,11 @@ def test_prices_leave_other_features_behind(spark):
     assert audit.renewal_features(row).columns == ["submissionnumber", *audit.PRICE_FEATURES]
 
 
+def test_only_price_features_are_stored_for_prices(spark, sf_small):
+    _, _, kept = jobs._audit_inputs(spark, sf_small)
+    assert kept.columns == ["submissionnumber", "request_id", *features.QUOTE_KEY, *audit.PRICE_FEATURES]
+
+
 def test_a_quote_is_shuffled_once_for_all_its_features(spark, sf_small):
     wide = plan(features.quote_features(jobs.quote_entities(spark, sf_small)))
     assert wide.count("hashpartitioning") == 2  # the quotes and their aggregated drivers
