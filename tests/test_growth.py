@@ -48,6 +48,13 @@ def test_only_price_features_are_stored_for_prices(spark, sf_small):
     assert kept.columns == ["submissionnumber", "request_id", *features.QUOTE_KEY, *audit.PRICE_FEATURES]
 
 
+def test_prices_do_not_store_whole_quotes(spark, sf_small, monkeypatch):
+    names = []
+    monkeypatch.setattr(jobs, "stored", lambda df, name: names.append(name) or df)
+    jobs._audit_inputs(spark, sf_small)
+    assert names == ["features"]
+
+
 def test_a_quote_is_shuffled_once_for_all_its_features(spark, sf_small):
     wide = plan(features.quote_features(jobs.quote_entities(spark, sf_small)))
     assert wide.count("hashpartitioning") == 2  # the quotes and their aggregated drivers
