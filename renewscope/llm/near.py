@@ -11,8 +11,9 @@ the start.  For the others:
 3. Runs that still hold several groups are searched by signature trees.  Nodes
    hold the OR of their sets' bitmaps and their size range; two nodes are
    descended together only if they hold different groups and their largest possible
-   overlap reaches the threshold.  Pairs that remain are compared exactly.  A large
-   run is dealt into blocks, and each pair of blocks is searched by itself.
+   overlap reaches the threshold.  Pairs that remain are compared exactly.  Small
+   runs with the same lowest set are searched as one, since most of their sets are the
+   same.  A large run is dealt into blocks, and each pair of blocks is searched by itself.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ LEAST_BITS = 4096  # few shingles of a text of ordinary length share one
 LEAF = 16
 BLOCK_BYTES = 8 << 20  # of bitmaps and run lists; a search holds two blocks
 PAIRS = 1 << 16  # looked up at a time
+SMALL_RUN = 256  # sets; larger runs share few of them, and joining those would add more pairs than it saves bitmaps
 GROWTH = 1.6  # of the size classes; more than 1 / similarity
 
 
@@ -336,13 +338,17 @@ def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 def open_runs(runs: DataFrame, groups: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Members of runs of three sets or more that hold several groups, as ``searched`` takes them.
 
-    Runs of two are settled by comparing their sets.  Of runs with the same members one is taken.
+    Runs of two are settled by comparing their sets.  Small runs with the same lowest set
+    count as one, named after it, so that a set's bitmap is sent once for all of them.
+    Of runs with the same members one is taken.
     """
-    members = runs.select("run", F.col("other").alias("set_id")).union(runs.select("run", "low").distinct())
+    large = runs.groupBy("run").count().where(F.col("count") >= SMALL_RUN).select("run", F.col("run").alias("large"))
+    joined = runs.join(large, "run", "left").select(F.coalesce("large", "low").alias("run"), F.explode(F.array("low", "other")).alias("set_id"))
+    members = joined.distinct()
     members = members.join(groups.withColumnRenamed("u", "set_id"), "set_id", "left").withColumn("low", F.coalesce("low", "set_id"))
     found = members.groupBy("run").agg(F.min("low").alias("a"), F.max("low").alias("b"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("members"))
     wanted = found.where("a <> b AND n > 2").groupBy("n", "members").agg(F.min("run").alias("run")).select("run")
-    members = stored(members.join(wanted, "run").distinct().join(bitmaps.select("set_id", "n_shingles"), "set_id"), "open")
+    members = stored(members.join(wanted, "run").join(bitmaps.select("set_id", "n_shingles"), "set_id"), "open")
     sets = members.groupBy("set_id").agg(F.collect_list("run").alias("runs")).join(bitmaps.select("set_id", "bitmap"), "set_id")
     return dealt(members).join(sets, "set_id").withColumn("earlier", F.expr("filter(runs, r -> r < run)")).drop("runs")
 

@@ -109,3 +109,10 @@ def test_a_pair_counts_in_the_first_run_it_shares():
     a, b = np.array([0, 0, 0, 1, 2]), np.array([1, 2, 3, 3, 3])
     assert earlier.met(a, b).tolist() == [True, False, True, False, False]
     assert not near.Earlier(pa.array([[], []], pa.list_(pa.int64()))).met(a[:1], b[:1]).any()
+
+
+def test_a_set_is_sent_once_for_all_runs_with_the_same_lowest_set(spark):
+    runs = spark.createDataFrame([(10, 1, 2), (10, 1, 3), (11, 1, 2), (11, 1, 3), (11, 1, 4)], "run long, low long, other long")
+    bitmaps = spark.createDataFrame([(i, 5, b"") for i in range(1, 5)], "set_id long, n_shingles long, bitmap binary")
+    sent = near.open_runs(runs, spark.createDataFrame([], "u long, low long"), bitmaps).collect()
+    assert sorted((r.run, r.set_id) for r in sent) == [(1, i) for i in range(1, 5)]
