@@ -5,7 +5,10 @@ the start.  For the others:
 
 1. A set of a given size class differs from any similar set in a bounded number
    of shingles, so when the hash space is cut into more parts than that, some
-   part is equal in both.  Sets that share such a part meet in a run.
+   parts are equal in both.  Sets that share such a part meet in a run.  A set whose
+   similar sets share several parts with it leaves out its most common ones, one fewer
+   than they share: the rarest shared part is always left, while texts that only have
+   a passage in common hardly meet.
 2. Each set is compared with the lowest set of its runs.  Groups of copies then hang
    together without comparing all their pairs.
 3. Runs that still hold several groups are searched by signature trees.  Nodes
@@ -20,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +42,7 @@ LEAF = 16
 BLOCK_BYTES = 8 << 20  # of bitmaps and run lists; a search holds two blocks
 PAIRS = 1 << 16  # looked up at a time
 SMALL_RUN = 256  # sets; larger runs share few of them, and joining those would add more pairs than it saves bitmaps
+COMMON = 1 << 14  # sets; runs of more count as equally common
 GROWTH = 1.6  # of the size classes; more than 1 / similarity
 
 
@@ -62,23 +67,26 @@ class Similarity:
         return out
 
 
-def filed(found: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """The keys of the parts of one sorted set of shingles.
+def filed(found: np.ndarray, similarity: Similarity) -> list[tuple[int, np.ndarray]]:
+    """The keys of the parts of one sorted set of shingles, by size class, each with the number of them it can spare.
 
     A part empty in both sets says nothing.  Only a set with so many empty parts
-    that all equal parts could be empty files those too.
+    that all equal parts could be empty files those too, and can spare none.  Any
+    other shares at least one part more with every similar set than it can spare.
     """
     keys, spread = [], mixed(found)
     for size_class, parts, differ in similarity.parts(len(found)):
+        differ = min(differ, (similarity.whole - similarity.part) * len(found) // similarity.part)
         part = ((found >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
         key = np.add.reduceat(spread, starts)
         part = part[starts]
-        if parts - len(part) >= parts - differ:
+        spare = len(part) - differ - 1
+        if spare < 0:
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part)
             key, part = np.concatenate([key, np.zeros(len(empty), np.uint64)]), np.concatenate([part, empty])
-        keys.append(mixed(key + mixed(part * np.uint64(256) + np.uint64(size_class))))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        keys.append((max(0, spare), mixed(key + mixed(part * np.uint64(256) + np.uint64(size_class)))))
+    return keys
 
 
 def bitmap(found: np.ndarray) -> bytes:
@@ -121,18 +129,49 @@ def describe(docs: DataFrame, similarity: Similarity, key: str, text: str) -> Da
                     seen.clear()
                 seen.add(set_id)
                 bitmaps.append(bitmap(found))
-                parts.append(filed(found, similarity).view(np.int64))
+                parts.append([{"spare": spare, "runs": keys.view(np.int64)} for spare, keys in filed(found, similarity)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(bitmaps, pa.binary()), pa.array(parts, pa.list_(pa.int64()))],
+                [batch.column("key"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(bitmaps, pa.binary()), pa.array(parts, pa.list_(pa.struct({"spare": pa.int64(), "runs": pa.list_(pa.int64())})))],
                 ["key", "text_key", "n_shingles", "set_id", "bitmap", "parts"])
 
-    return slim.mapInArrow(run, f"key {kind}, text_key long, n_shingles long, set_id long, bitmap binary, parts array<long>")
+    return slim.mapInArrow(run, f"key {kind}, text_key long, n_shingles long, set_id long, bitmap binary, parts array<struct<spare: long, runs: array<long>>>")
 
 
-def met(described: DataFrame) -> DataFrame:
-    """Sets that share a part: (run, low, other), with the lowest set of each run and every other one."""
-    filed_sets = described.select(F.explode("parts").alias("run"), "set_id")
-
+def common(filed_sets: DataFrame) -> DataFrame:
+    """``filed_sets(run, set_id, spare)`` of runs of several sets, with the number ``n`` of these, COMMON at most."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, large = np.zeros((3, 0), np.int64), None  # the last run so far, and the last one that reached COMMON
+        for batch in chain(batches, [None]):
+            rows = held if batch is None else np.hstack([held, [batch.column(c).to_numpy() for c in ("run", "set_id", "spare")]])
+            if not rows.shape[1]:
+                continue
+            rows = rows[:, np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))]
+            first = np.flatnonzero(np.append(True, rows[0, 1:] != rows[0, :-1]))
+            counts = np.diff(first, append=rows.shape[1])
+            n = np.minimum(counts, COMMON)
+            if rows[0, 0] == large:
+                n[0] = COMMON
+            held = rows[:, :0]
+            if n[-1] == COMMON:
+                large = rows[0, -1]
+            elif batch is not None:
+                held, rows, counts, n = rows[:, first[-1]:], rows[:, :first[-1]], counts[:-1], n[:-1]
+            n = np.repeat(n, counts)
+            yield pa.RecordBatch.from_arrays([pa.array(x[n > 1]) for x in (*rows, n)], ["run", "set_id", "spare", "n"])
+
+    return filed_sets.repartition("run").sortWithinPartitions("run", "set_id").mapInArrow(run, "run long, set_id long, spare long, n long")
+
+
+def rare(described: DataFrame) -> DataFrame:
+    """Sets by their parts (run, set_id), each without as many of its most common parts as it can spare."""
+    filed_sets = described.select("set_id", F.explode("parts").alias("part")).select(F.explode("part.runs").alias("run"), "set_id", F.col("part.spare").alias("spare"))
+    # Should both size classes of a set spare equally many, they spare those together, which loses nothing.
+    place = F.row_number().over(Window.partitionBy("set_id", "spare").orderBy(F.desc("n"), "run"))
+    return common(filed_sets).withColumn("place", place).where("place > spare").select("run", "set_id")
+
+
+def met(filed_sets: DataFrame) -> DataFrame:
+    """``filed_sets(run, set_id)`` that meet: (run, low, other), with the lowest set of each run and every other one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, low = None, None
         for batch in batches:
@@ -362,7 +401,7 @@ def near_groups(docs: DataFrame, similarity: Similarity = Similarity(), key: str
     keys can be a component_id.
     """
     described = stored(describe(docs, similarity, key, text), "sets")
-    runs = stored(met(described), "runs")
+    runs = stored(met(rare(described)), "runs")
     bitmaps = described.where("parts IS NOT NULL").select("set_id", "n_shingles", "bitmap").dropDuplicates(["set_id"])
     pairs = stored(possible(runs.select(F.col("low").alias("u"), F.col("other").alias("v")).distinct(), bitmaps, similarity), "pairs")
     texts = described.where("parts IS NOT NULL").groupBy("set_id").agg(F.min("text_key").alias("text_key"))

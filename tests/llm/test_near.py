@@ -111,6 +111,32 @@ def test_a_pair_counts_in_the_first_run_it_shares():
     assert not near.Earlier(pa.array([[], []], pa.list_(pa.int64()))).met(a[:1], b[:1]).any()
 
 
+def test_texts_that_share_a_passage_hardly_meet(spark):
+    # Made-up texts: each has the same passage among words of its own; the last is a near copy of the first.
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    passage = [word() for _ in range(80)]
+    texts = [[word() for _ in range(300)] + passage for _ in range(40)]
+    texts.append(texts[0][:200] + [word()] + texts[0][201:])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    described = near.describe(docs, near.Similarity(), "doc_id", "text").cache()
+    ids = {r.set_id: r.key for r in described.select("set_id", "key").collect()}
+    pairs = {tuple(sorted((ids[r.low], ids[r.other]))) for r in near.met(near.rare(described)).collect()}
+    assert (0, 40) in pairs and len(pairs) < 10
+
+
+def test_runs_are_counted_across_batches(spark, monkeypatch):
+    monkeypatch.setattr(near, "COMMON", 50)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        sizes = {1: 1, 2: 2, 3: 20, 4: 120, 5: 49, 6: 3}
+        rows = [(run, i, 0) for run, n in sizes.items() for i in range(n)] * 2
+        got = near.common(spark.createDataFrame(rows, "run long, set_id long, spare long")).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {(r.run, r.n) for r in got} == {(run, min(n, 50)) for run, n in sizes.items() if n > 1}
+    assert {(r.run, r.set_id) for r in got} == {(run, i) for run, n in sizes.items() if n > 1 for i in range(n)}
+
+
 def test_a_set_is_sent_once_for_all_runs_with_the_same_lowest_set(spark):
     runs = spark.createDataFrame([(10, 1, 2), (10, 1, 3), (11, 1, 2), (11, 1, 3), (11, 1, 4)], "run long, low long, other long")
     bitmaps = spark.createDataFrame([(i, 5, b"") for i in range(1, 5)], "set_id long, n_shingles long, bitmap binary")
