@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from renewscope import jobs
 from renewscope.plans import audit
 
 SLOTS = [scheme.lower() for pair in audit.PANEL_INSURERS for scheme in pair]
@@ -70,3 +71,10 @@ def test_best_new_business_offer(spark, pairs):
     got = audit.best_nb_offer(pairs, log, renewal(spark)).collect()
     assert [(r.nb_submission, r.nb_brand, r.nb_scheme, r.nb_net, r.nb_gross) for r in got] == [("N1", "HD", "VAN21", 80, 90)]
     assert audit.best_nb_offer(pairs.limit(0), log, renewal(spark)).isEmpty()
+
+
+def test_price_features_are_built_for_renewals_only(spark, sf_small):
+    _, pairs, feats = jobs._audit_inputs(spark, sf_small)
+    renewals = {r.rn_submission for r in pairs.select("rn_submission").collect()}
+    priced = {r.submissionnumber for r in feats.select("submissionnumber").collect()}
+    assert priced and priced <= renewals
