@@ -55,6 +55,18 @@ def price_features(features: DataFrame) -> DataFrame:
     return features.select("submissionnumber", "request_id", *QUOTE_KEY, *PRICE_FEATURES)
 
 
+# What the price features read of an offer in the log.
+PRICED_FIELDS = ("scheme", "brand", "new_details", "is_incumbent", "net", "net_pncd", "commission")
+
+
+def priced_log(pricing_message: DataFrame) -> DataFrame:
+    """The log with NULL in the fields of its offers that no price feature reads, so that joins don't carry them."""
+    offer = pricing_message.schema["offers"].dataType.elementType
+    fields = lambda o: F.struct(*[
+        (o[f.name] if f.name in PRICED_FIELDS else F.lit(None).cast(f.dataType)).alias(f.name) for f in offer])
+    return pricing_message.withColumn("offers", F.transform("offers", lambda o: F.when(o.isNotNull(), fields(o))))
+
+
 def renewal_features(features: DataFrame) -> DataFrame:
     """The price features of each submission, from the quote of its least request message."""
     return top1(price_features(features),

@@ -78,3 +78,12 @@ def test_price_features_are_built_for_renewals_only(spark, sf_small):
     renewals = {r.rn_submission for r in pairs.select("rn_submission").collect()}
     priced = {r.submissionnumber for r in feats.select("submissionnumber").collect()}
     assert priced and priced <= renewals
+
+
+def test_joins_carry_only_the_offer_fields_that_prices_need(spark):
+    offer = "struct<scheme: string, brand: string, new_details: string, is_incumbent: string, net: int, net_pncd: int, commission: int, variant: string>"
+    log = spark.createDataFrame([([("VAN11", "HD", "Y", "N", 5, 6, 7, "wide"), None],), (None,)], f"offers array<{offer}>")
+    narrow = audit.priced_log(log)
+    assert narrow.schema["offers"].dataType.simpleString() == log.schema["offers"].dataType.simpleString()
+    assert [r.offers and [o and tuple(o) for o in r.offers] for r in narrow.collect()] == [
+        [("VAN11", "HD", "Y", "N", 5, 6, 7, None), None], None]
