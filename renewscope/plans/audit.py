@@ -67,6 +67,11 @@ def priced_log(pricing_message: DataFrame) -> DataFrame:
     return pricing_message.withColumn("offers", F.transform("offers", lambda o: F.when(o.isNotNull(), fields(o))))
 
 
+def _kept(items: str, keep, fields: tuple[str, ...]) -> Column:
+    """The list ``items`` cut to some elements and fields before a join."""
+    return F.transform(F.filter(items, keep), lambda o: F.struct(*[o[f].alias(f) for f in fields]))
+
+
 def renewal_features(features: DataFrame) -> DataFrame:
     """The price features of each submission, from the quote of its least request message."""
     return top1(price_features(features),
@@ -182,17 +187,18 @@ def best_nb_offer(pairs: DataFrame, pricing_message: DataFrame, feats: DataFrame
     since = pairs.agg(F.date_sub(F.min("nb_date_created"), 1).alias("since")).scalar()
     pricing_message = pricing_message.filter(F.col("date_created") >= since)
     nb_ids = pairs.select(F.col("nb_submission").alias("quote_reference")).distinct()
-    a = (requests(pricing_message).join(nb_ids, "quote_reference", "left_semi")
-         .select("quote_reference", F.col("message_id").alias("__a"), F.explode("offers").alias("o"))
-         .select("quote_reference", "__a", *[F.col(f"o.{c}").alias(c) for c in (
-             "scheme", "brand", "new_details", "net", "net_pncd", "referral")])
-         .filter(F.col("new_details") == "Y"))
-    b = (responses(pricing_message).join(nb_ids, "quote_reference", "left_semi")
+    a = (requests(pricing_message)
+         .select("quote_reference", F.col("message_id").alias("__a"),
+                 _kept("offers", lambda o: o["new_details"] == "Y", (
+                     "scheme", "brand", "new_details", "net", "net_pncd", "referral")).alias("o"))
+         .join(nb_ids, "quote_reference", "left_semi")
+         .select("quote_reference", "__a", F.inline("o")))
+    b = (responses(pricing_message)
          .select("quote_reference", F.col("message_id").alias("__b"),
-                 F.explode("offer_results").alias("r"))
-         .select("quote_reference", "__b", *[F.col(f"r.{c}").alias(c) for c in (
-             "scheme", "brand", "new_details", "commission", "commission_pncd")])
-         .filter(F.col("commission") != DECLINED_COMMISSION))
+                 _kept("offer_results", lambda r: (r["commission"] != DECLINED_COMMISSION) & (r["new_details"] == "Y"), (
+                     "scheme", "brand", "new_details", "commission", "commission_pncd")).alias("r"))
+         .join(nb_ids, "quote_reference", "left_semi")
+         .select("quote_reference", "__b", F.inline("r")))
     offers = shuffle_join(a, b, ["quote_reference", "scheme", "brand", "new_details"])
     best = top1(offers, ["quote_reference", "brand"],
                 [*nulls_last(F.col("net")), F.col("scheme"), F.col("__a"), F.col("__b"),
