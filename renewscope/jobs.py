store_message_logs: keep small logs in few files per day

Symptom: storing 0.09 GB of message logs was stopped at 2.3 GB of disk; 0.01 GB took 82 s and 1.14 GB of disk.
Evidence: every filing day was cut into 64 bucket files of a few rows each, and writing them and opening them again to count took nearly all the time; each log is read once and its stored copy once.
Fix: the number of buckets follows the log's size, up to 64, and is noted beside the logs, so that later days and logs stored earlier keep theirs; rows are sorted by submission inside a file.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2634 -> 795 s, shuffle 4.40 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 1.40 GB, longest task 61 -> 11 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 4925 -> 4410 s, shuffle 26.41 -> 26.39 GB, spill 0.00 -> 0.00 GB, read 12.93 -> 7.87 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 243 -> 277 MB; with hot keys, at 1 GB of input CPU 2488 -> 1043 s, shuffle 4.41 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 1.39 GB, longest task 64 -> 14 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -564,9 +564,11 @@ def store_message_logs(spark: SparkSession, base: str, folder: str | None = None
     t = _t(spark, base)
     run = uuid.uuid4().hex
     folder = folder or f"{shared_folder(spark)}/logs-{run}"
+    names = ("rating_message", "pricing_message")
+    buckets = keyed.log_buckets(spark, folder, [t.path(name) for name in names])
     stored_logs = {}
-    for name in ("rating_message", "pricing_message"):
-        log = keyed.LogTable(spark, f"{name}_{run}", f"{folder}/{name}", t.table(name))
+    for name in names:
+        log = keyed.LogTable(spark, f"{name}_{run}", f"{folder}/{name}", t.table(name), buckets)
         log.load(t.table(name))
         stored_logs[name] = log.read()
     return keyed.log_summary(stored_logs)

@@ -6,16 +6,23 @@ only, and inside them Parquet's statistics skip to the key.
 
 ``LogTable`` keeps a message log partitioned by filing day and bucketed by
 quote reference.  Jobs that join or group logs by reference need no shuffle of
-them, and a day can be loaded again without touching the others.
+them, and a day can be loaded again without touching the others.  Each bucket
+of a day is a file, so ``log_buckets`` gives small logs few of them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A log gets a bucket for each of these, about what one task reads of a table.
+BUCKET_BYTES = 128 * 2**20
+MOST_BUCKETS = 64
+
 
 def key_group(key: Column, groups: int) -> Column:
     """The hash group of a key, from 0; NULL keys are in group 0."""
@@ -35,6 +42,36 @@ def find_key(spark: SparkSession, folder: str, run_date: dt.date, key: str, valu
     return rows.where((F.col("key_group") == key_group(F.lit(value), groups)) & (F.col(key) == value)).drop("key_group")
 
 
+def _bytes_under(spark: SparkSession, path: str) -> int:
+    """Size of all files under ``path``, 0 if there is no such path; reads no file's content."""
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    return files.agg(F.sum("length")).first()[0] or 0
+
+
+def log_buckets(spark: SparkSession, folder: str, logs: Sequence[str]) -> int:
+    """How many buckets the tables of the message logs stored under ``folder`` have.
+
+    All have the same number, so that they join without a shuffle.  It follows
+    the size of the largest of ``logs``, the paths that they are first loaded
+    from, and is noted in ``folder``: days that are stored can't change it.
+    Logs that were stored without a note have ``MOST_BUCKETS``.
+    """
+    note = f"{folder}/buckets"
+    if _bytes_under(spark, note):
+        return spark.read.parquet(note).first().buckets
+    if _bytes_under(spark, folder):
+        return MOST_BUCKETS
+    largest = max(_bytes_under(spark, path) for path in logs)
+    buckets = min(MOST_BUCKETS, largest // BUCKET_BYTES + 1)
+    spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("append").parquet(note)
+    return buckets
+
+
 class LogTable:
     """A message log stored by ``date_created`` and bucketed by ``quote_reference``.
 
@@ -42,11 +79,11 @@ class LogTable:
     ``name``.  A new session finds the days that are there.
     """
 
-    def __init__(self, spark: SparkSession, name: str, folder: str, like: DataFrame, buckets: int = 64):
+    def __init__(self, spark: SparkSession, name: str, folder: str, like: DataFrame, buckets: int = MOST_BUCKETS):
         self.spark, self.name, self.columns = spark, name, [c for c in like.columns if c != "date_created"]
         fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in like.schema)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({fields}) USING parquet PARTITIONED BY (date_created) "
-                  f"CLUSTERED BY (quote_reference) INTO {buckets} BUCKETS LOCATION '{folder}'")
+                  f"CLUSTERED BY (quote_reference) SORTED BY (quote_reference) INTO {buckets} BUCKETS LOCATION '{folder}'")
         like.limit(0).write.mode("append").partitionBy("date_created").parquet(folder)  # the folder has to exist
         spark.catalog.recoverPartitions(name)
         self.buckets = buckets
@@ -54,7 +91,7 @@ class LogTable:
     def load(self, messages: DataFrame) -> None:
         """Store ``messages``; the days that they are filed under are replaced as a whole, others stay.
 
-        Rows are dealt by day and reference, so each bucket of a day is one file.
+        Rows are dealt by day and reference, so each bucket of a day is one file, sorted by reference.
         """
         rows = messages.select(*[f"`{c}`" for c in self.columns], "date_created")
         mode = "spark.sql.sources.partitionOverwriteMode"
