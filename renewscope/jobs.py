gap_causes: read both sides of the pairs from the logs in one pass

Symptom: gap_causes shuffled 701 MB for 0.11 GB of input and would have needed more disk than allowed on larger tables.
Evidence: the nested rows of both logs were shuffled once for the renewals and again for the new-business quotes, with replies and fields that nothing compares; so were all offers, twice.
Fix: both sides are looked up together, with requests and compared fields only; a renewal's price is taken before the joins; joins of growing sides go by shuffle. The other reconciliation reports and overpaid_renewals share these steps and were not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1154 -> 953 s, shuffle 7.13 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.20 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 3768 -> 2879 s, shuffle 42.87 -> 15.75 GB, spill 0.00 -> 0.00 GB, read 10.37 -> 7.24 GB, longest task 78 -> 23 s, peak JVM execution memory of a task 657 -> 657 MB; with hot keys, at 1 GB of input CPU 1104 -> 995 s, shuffle 7.13 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.20 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 554 -> 554 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from renewscope.operators.joins import shuffle_join
 from renewscope.plans import audit, cohort, coverage, daily, features, pairing, price_reports, \
     readiness, reconcile, request_fields, requests, risk
 from renewscope.session import materialize, shared_folder, stored
@@ -292,7 +293,7 @@ def overpaid_renewals(spark: SparkSession, base: str) -> DataFrame:
 def gap_causes(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """Risk differences that go with dearer renewals."""
     t, rn, nb = _sides(spark, base)
-    sides = rn.select(*reconcile.PAIR_DATES, "rn_id").join(nb.select(*reconcile.PAIR, "nb_id"), reconcile.PAIR)
+    sides = shuffle_join(rn.select(*reconcile.PAIR_DATES, "rn_id"), nb.select(*reconcile.PAIR, "nb_id"), reconcile.PAIR)
     return price_reports.gap_causes(reconcile.issue_summary(rn, nb, _as_of(t, as_of)),
                                     price_reports.pair_prices(sides, t.pricing_message))
 
@@ -440,8 +441,8 @@ def _sides(spark: SparkSession, base: str):
     """Both sides of every pair, built once and kept for all diffs of a job."""
     t = _t(spark, base)
     sides = materialize(reconcile.side_requests(_first_seen(t), t.pricing_message))
-    rn, nb = reconcile.side_frames(sides, t.pricing_message, t.rating_message, t.pricing_detail)
-    return t, stored(rn, "renewals"), stored(nb, "requotes")
+    return t, *reconcile.side_frames(sides, t.pricing_message, t.rating_message, t.pricing_detail,
+                                     keep=lambda rows: stored(rows, "sides"))
 
 
 def _as_of(t: Tables, as_of):

@@ -100,8 +100,9 @@ def run_price_audit(run: Run) -> list[Result]:
 def run_reconciliation(run: Run) -> list[Result]:
     t = run.t
     sides = materialize(reconcile.side_requests(run.published("pairs_first_seen"), t.pricing_message))
-    rn, nb = reconcile.side_frames(sides, t.pricing_message, t.rating_message, t.pricing_detail)
-    issues = run.publish(reconcile.data_issues(stored(rn, "renewals"), stored(nb, "requotes"), F.lit(run.day)), "data_issues")
+    rn, nb = reconcile.side_frames(sides, t.pricing_message, t.rating_message, t.pricing_detail,
+                                   keep=lambda rows: stored(rows, "sides"))
+    issues = run.publish(reconcile.data_issues(rn, nb, F.lit(run.day)), "data_issues")
     return [("reconciliation", issues.count(), run.report(issues, "data_issues", "rn_submission"))]
 
 

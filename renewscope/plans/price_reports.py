@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from renewscope.operators.joins import shuffle_join
 from renewscope.operators.top1 import nulls_last, top1
 from renewscope.plans.cohort import MONEY_SUM, bound_transactions, invite_lines, next_term_invite
 from renewscope.plans.reconcile import PAIR, PAIR_DATES
@@ -94,21 +95,22 @@ def pair_prices(sides: DataFrame, pricing_message: DataFrame) -> DataFrame:
     Only brands that insured the customer before count; the renewal request
     names them, and says whether prices with protected no-claims apply.
     """
-    def asked(side: str, *more: str) -> DataFrame:
-        return pricing_message.select(F.col("message_id").alias(f"{side}_id"), F.col("date_created").alias(f"{side}_date_created"),
-                                      F.col("offers").alias(f"{side}_offers"), *more)
-
-    both = (sides.join(asked("rn", "pncd"), ["rn_id", "rn_date_created"])
-            .join(asked("nb"), ["nb_id", "nb_date_created"]))
-    incumbent = F.filter("rn_offers", lambda o: (o["new_details"] == "Y") & (o["is_incumbent"] == "Y"))
-    both = both.withColumn("brands", F.transform(incumbent, lambda o: o["brand"]))
-
-    def lowest(side: str) -> Column:
-        own = F.filter(counted_offers(f"{side}_offers"), lambda o: F.array_contains("brands", o["brand"]))
+    def lowest(counted: Column) -> Column:
+        own = F.filter(counted, lambda o: F.array_contains("brands", o["brand"]))
         return F.array_min(F.transform(own, lambda o: F.when(F.col("pncd") == "Y", o["net_pncd"]).otherwise(o["net"])))
 
-    priced = both.select(*PAIR, lowest("rn").alias("renewal_price"), lowest("nb").alias("new_business_price"))
-    return priced.filter("renewal_price IS NOT NULL AND new_business_price IS NOT NULL")
+    # A renewal's price needs no other row, so it is taken before the joins, which then carry no offers of it.
+    incumbent = F.filter("offers", lambda o: (o["new_details"] == "Y") & (o["is_incumbent"] == "Y"))
+    renewals = (pricing_message.withColumn("brands", F.transform(incumbent, lambda o: o["brand"]))
+                .select(F.col("message_id").alias("rn_id"), F.col("date_created").alias("rn_date_created"), "pncd", "brands",
+                        lowest(counted_offers("offers")).alias("renewal_price"))
+                .filter("renewal_price IS NOT NULL"))
+    priced = F.transform(counted_offers("offers"), lambda o: F.struct(*[o[f].alias(f) for f in ("brand", "net", "net_pncd")]))
+    requotes = (pricing_message.filter(F.col("offers").isNotNull())
+                .select(F.col("message_id").alias("nb_id"), F.col("date_created").alias("nb_date_created"), priced.alias("nb_offers")))
+    both = shuffle_join(shuffle_join(sides, renewals, ["rn_id", "rn_date_created"]), requotes, ["nb_id", "nb_date_created"])
+    return (both.select(*PAIR, "renewal_price", lowest(F.col("nb_offers")).alias("new_business_price"))
+            .filter("new_business_price IS NOT NULL"))
 
 
 def overpaid_renewals(prices: DataFrame, fact_quote: DataFrame, dim_context: DataFrame,
@@ -146,7 +148,7 @@ def gap_causes(issues: DataFrame, prices: DataFrame) -> DataFrame:
     has = {k: F.coalesce(F.col(k) > 0, F.lit(False)) for k in kinds}
     has["none"] = ~F.greatest(*has.values())
     dearer = F.col("renewal_price") > F.col("new_business_price")
-    counts = issues.join(prices, PAIR).agg(
+    counts = shuffle_join(issues, prices, PAIR).agg(
         F.count("*").alias("pairs"), F.count_if(dearer).alias("dearer"),
         *[F.struct(F.count_if(h).alias("pairs"), F.count_if(h & dearer).alias("dearer")).alias(f"with_{k}") for k, h in has.items()])
     rows = [F.struct(F.lit(k).alias("issue"), F.col(f"with_{k}.pairs").alias("pairs_with"), F.col(f"with_{k}.dearer").alias("dearer_with"),

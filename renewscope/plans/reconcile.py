@@ -9,6 +9,8 @@ defines it; fields with an agreed default get it first.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from renewscope.operators.top1 import first_per_number, nulls_last, top1
 
 PAIR = ["rn_submission", "nb_submission"]
 PAIR_DATES = ["rn_submission", "nb_submission", "rn_date_created", "nb_date_created"]
+SIDES = ("rn", "nb")
 
 # Value used for missing fields before comparison.
 ZERO_DEFAULT = ("noofdriversinfamily", "claimedyearsearned", "timeataddress", "fueltype",
@@ -82,6 +85,13 @@ DRIVER_FIELDS = ("driverprn", "relationshiptoproposer", "dateofbirth", "ukreside
 DRIVER_IN_DETAILS = ("anydriverpolicy", "publicliability", "membertradeorganisation",
                      "companyestablished")
 
+# What is compared of the pricing request's own policy and vehicle, and of the rating request.
+POLICY_IN_REQUEST = [f for f in POLICY_FIELDS if f not in (*ALWAYS_EQUAL, "dateofbirth")]
+VEHICLE_IN_REQUEST = [f for f in VEHICLE_FIELDS if f not in (*ALWAYS_EQUAL, *IN_DETAILS, *RATING_STAND_INS)]
+RATING_VEHICLE_FIELDS = [path.removeprefix("__rv.vehicle.") for path in RATING_STAND_INS.values()
+                         if path.startswith("__rv.vehicle.")]
+RATING_DRIVER_FIELDS = ("driver_no", "birth_date", "marital_status", "medical", "non_motoring_conviction")
+
 RECENT_YEARS = 5
 
 
@@ -124,55 +134,62 @@ def side_requests(pairs: DataFrame, pricing_message: DataFrame) -> DataFrame:
 
 
 def side_frames(sides: DataFrame, pricing_message: DataFrame, rating_message: DataFrame,
-                pricing_detail: DataFrame) -> tuple[DataFrame, DataFrame]:
+                pricing_detail: DataFrame,
+                keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> tuple[DataFrame, DataFrame]:
     """(renewal side, new-business side): one row per pair each.
 
-    Every diff reads these two frames, so a job builds (and checkpoints) them
-    once instead of re-reading the logs per diff.
+    Both sides are read from the logs in one pass.  Every diff reads these two
+    frames, so a job lets ``keep`` store their rows before they are told apart.
     """
-    return (_side(sides, pricing_message, rating_message, pricing_detail, "rn"),
-            _side(sides, pricing_message, rating_message, pricing_detail, "nb"))
+    rows = keep(_side_rows(sides, pricing_message, rating_message, pricing_detail))
+    rn, nb = (rows.filter(F.col("side") == side).drop("side").withColumnRenamed("message_id", f"{side}_id")
+              for side in SIDES)
+    return rn, nb
+
+
+def _fields(row: str, names: Iterable[str]) -> Column:
+    return F.struct(*[F.col(f"{row}.{name}") for name in names]).alias(row)
 
 
-def _side(sides: DataFrame, pricing_message: DataFrame, rating_message: DataFrame,
-          pricing_detail: DataFrame, side: str) -> DataFrame:
-    """One side's request row, its further details and its correlated rating request.
+def _side_rows(sides: DataFrame, pricing_message: DataFrame, rating_message: DataFrame,
+               pricing_detail: DataFrame) -> DataFrame:
+    """Request row of each ``side`` of a pair, its further details and its correlated rating request.
 
     The last two may be NULL.  Messages are first chosen by their ids alone;
-    the nested columns are then read by id, on those days.  ``sides`` should be
-    stored: its days decide which days of the logs are read.
+    the nested columns are then read by id, on those days, and only the fields
+    that are compared.  ``sides`` should be stored: its days decide which days
+    of the logs are read.
     """
-    mid, day = f"{side}_id", f"{side}_date_created"
-    pricing_message = on_days_of(pricing_message, sides, day)
-    rating_message = on_days_of(rating_message, sides, day, after=1)
-    ids = pricing_message.select(F.col("message_id").alias(mid), F.col("date_created").alias(day),
-                                 "quote_reference", "correlation_id")
+    asked = sides.select(*PAIR_DATES, F.inline(F.array(*[
+        F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").alias("message_id"),
+                 F.col(f"{side}_date_created").alias("date_created")) for side in SIDES])))
+    priced = on_days_of(pricing_message, asked, "date_created").filter(F.col("message_kind") == "request")
+    rated = on_days_of(rating_message, asked, "date_created", after=1).filter(F.col("message_kind") == "request")
+    ids = priced.select("message_id", "date_created", "quote_reference", "correlation_id")
     # The rating request is filed on the day of the pricing request or the next.
-    s = (shuffle_join(sides.select(*PAIR_DATES, mid), ids, [mid, day])
-         .withColumn("__rday", F.explode(F.array(F.col(day), F.date_add(day, 1)))))
-    rat = (rating_message.filter(F.col("message_kind") == "request")
-           .select("quote_reference", "correlation_id", F.col("date_created").alias("__rday"),
-                   F.col("message_id").alias("__rid")))
+    s = (shuffle_join(asked, ids, ["message_id", "date_created"])
+         .withColumn("__rday", F.explode(F.array("date_created", F.date_add("date_created", 1)))))
+    rat = rated.select("quote_reference", "correlation_id", F.col("date_created").alias("__rday"),
+                       F.col("message_id").alias("__rid"))
     linked = shuffle_join(s, rat, ["quote_reference", "correlation_id", "__rday"], "left")
-    first = top1(linked, PAIR, nulls_last(F.col("__rid")),
-                 payload=["rn_date_created", "nb_date_created", mid, "__rid", "__rday"])
-    req = pricing_message.select(F.col("message_id").alias(mid), "policy", "vehicle", "drivers", "claims", "convictions")
-    rv = rating_message.select(F.col("message_id").alias("__rid"),
-                               F.col("date_created").alias("__rday"),
-                               F.struct("vehicle", "ncd", "modifications", "hazardous_goods",
-                                        "drivers").alias("__rv"))
-    details = pricing_detail.select(F.col("message_id").alias(mid),
-                                    F.struct("vehicle", "drivers").alias("__pd"))
+    first = top1(linked, [*PAIR, "side"], nulls_last(F.col("__rid")),
+                 payload=["rn_date_created", "nb_date_created", "message_id", "__rid", "__rday"])
+    req = priced.select("message_id", _fields("policy", POLICY_IN_REQUEST), _fields("vehicle", VEHICLE_IN_REQUEST),
+                        "drivers", "claims", "convictions")
+    drivers = F.transform("drivers", lambda d: F.struct(*[d[f].alias(f) for f in RATING_DRIVER_FIELDS]))
+    rv = rated.select(F.col("message_id").alias("__rid"), F.col("date_created").alias("__rday"),
+                      F.struct(_fields("vehicle", RATING_VEHICLE_FIELDS), _fields("ncd", ["entitlement_reason"]),
+                               "modifications", "hazardous_goods", drivers.alias("drivers")).alias("__rv"))
+    details = pricing_detail.select("message_id", F.struct("vehicle", "drivers").alias("__pd"))
     # The request rows are the widest, so they come last and are shuffled once.
-    rated = shuffle_join(first, rv, ["__rid", "__rday"], "left")
-    return shuffle_join(shuffle_join(rated, req, mid), details, mid, "left")
+    found = shuffle_join(first, rv, ["__rid", "__rday"], "left")
+    return shuffle_join(shuffle_join(found, req, "message_id"), details, "message_id", "left")
 
 
 def _policy_values(s: DataFrame) -> DataFrame:
     proposer = F.get(F.filter("__rv.drivers",
                               lambda d: F.coalesce(d["driver_no"], F.lit(1)) == 1), 0)
-    cols = {f: F.col(f"policy.{f}") for f in POLICY_FIELDS if f not in ALWAYS_EQUAL
-            and f != "dateofbirth"}
+    cols = {f: F.col(f"policy.{f}") for f in POLICY_IN_REQUEST}
     cols["dateofbirth"] = parse_day_first(proposer["birth_date"])
     for f in VEHICLE_FIELDS:
         if f in ALWAYS_EQUAL:

@@ -53,6 +53,15 @@ def test_reconciled_sides_read_chosen_days(logs):
         assert_cut_to_days(frame)
 
 
+def test_both_sides_read_each_log_once(logs):
+    pairs, pricing, rating, detail = logs
+    sides = reconcile.side_requests(pairs, pricing).checkpoint()
+    kept = []
+    reconcile.side_frames(sides, pricing, rating, detail, keep=lambda rows: kept.append(rows) or rows)
+    nested = [s for s in log_scans(kept[0]) if "drivers:array" in s]
+    assert len(nested) == 2 and len({re.search(r"(pricing|rating)_message", s)[0] for s in nested}) == 2
+
+
 def test_rows_without_days_open_nothing(logs):
     pairs, pricing, *_ = logs
     assert on_days_of(pricing, pairs.limit(0), "rn_date_created").count() == 0

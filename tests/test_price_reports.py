@@ -99,6 +99,16 @@ def test_pair_prices_by_hand(spark):
     assert {tuple(r) for r in price_reports.pair_prices(sides, log).collect()} == {("p", "x", 90, 80), ("q", "y", 70, 75)}
 
 
+def test_pair_prices_without_offers(spark):
+    # Made-up requests: one without a list of offers, one with a missing offer in it.
+    day = dt.date(2024, 1, 1)
+    log = spark.createDataFrame([(1, day, None, None), (2, day, None, [offer("a", 8)]), (3, day, None, [None, offer("a", 9)])],
+                                f"message_id long, date_created date, pncd string, offers {OFFER}")
+    sides = spark.createDataFrame([("p", "x", day, day, 1, 2), ("q", "y", day, day, 3, 2), ("r", "z", day, day, 2, 1)],
+                                  "rn_submission string, nb_submission string, rn_date_created date, nb_date_created date, rn_id long, nb_id long")
+    assert [tuple(r) for r in price_reports.pair_prices(sides, log).collect()] == [("q", "y", 9, 8)]
+
+
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
 def test_overpaid_renewals(spark, which, request):
     base = request.getfixturevalue(which)
