diff_counts: shuffle and store only the driver numbers it counts

Symptom: diff_counts shuffled 516 MB for 0.11 GB of input, though it only compares the lengths of three lists.
Evidence: whole requests, rating requests and further details went through every join and were stored before they were counted.
Fix: the sides' rows are cut to the driver numbers of drivers, claims and convictions before they are stored, so Spark reads and shuffles no other nested column.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 719 -> 505 s, shuffle 5.26 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.31 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 323 -> 323 MB; at 6 GB of input CPU 2545 -> 1227 s, shuffle 31.59 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 1.86 GB, longest task 44 -> 22 s, peak JVM execution memory of a task 528 -> 528 MB; with hot keys, at 1 GB of input CPU 667 -> 482 s, shuffle 5.26 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.31 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 323 -> 323 MB.

@@ -437,12 +437,15 @@ def price_verdict(spark: SparkSession, base: str) -> DataFrame:
 
 # Reconciliation -----------------------------------------------------------------
 
-def _sides(spark: SparkSession, base: str):
-    """Both sides of every pair, built once and kept for all diffs of a job."""
+def _sides(spark: SparkSession, base: str, parts=lambda rows: rows):
+    """Both sides of every pair, built once and kept for all diffs of a job.
+
+    A job that reads little of them names those ``parts``, so that no more is shuffled and stored.
+    """
     t = _t(spark, base)
     sides = materialize(reconcile.side_requests(_first_seen(t), t.pricing_message))
     return t, *reconcile.side_frames(sides, t.pricing_message, t.rating_message, t.pricing_detail,
-                                     keep=lambda rows: stored(rows, "sides"))
+                                     keep=lambda rows: stored(parts(rows), "sides"))
 
 
 def _as_of(t: Tables, as_of):
@@ -460,7 +463,7 @@ def diff_drivers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def diff_counts(spark: SparkSession, base: str) -> DataFrame:
-    t, rn, nb = _sides(spark, base)
+    t, rn, nb = _sides(spark, base, reconcile.counted_parts)
     return reconcile.diff_counts(rn, nb)
 
 

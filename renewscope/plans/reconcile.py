@@ -260,6 +260,13 @@ def diff_drivers(rn_side: DataFrame, nb_side: DataFrame) -> DataFrame:
     return j.select(*PAIR, "driver_no", *out)
 
 
+def counted_parts(rows: DataFrame) -> DataFrame:
+    """The part of the sides' rows that ``diff_counts`` reads: of each list, the driver numbers."""
+    numbers = [F.transform(f"{items}.driver_no", lambda n: F.struct(n.alias("driver_no"))).alias(items)
+               for items in ("drivers", "claims", "convictions")]
+    return rows.select(*PAIR, "side", "message_id", *numbers)
+
+
 def diff_counts(rn_side: DataFrame, nb_side: DataFrame) -> DataFrame:
     """Flags for differing numbers of drivers, claims and convictions per pair."""
     frames = {"rn": rn_side, "nb": nb_side}

@@ -62,6 +62,19 @@ def test_both_sides_read_each_log_once(logs):
     assert len(nested) == 2 and len({re.search(r"(pricing|rating)_message", s)[0] for s in nested}) == 2
 
 
+def test_counts_read_driver_numbers_only(logs):
+    pairs, pricing, rating, detail = logs
+    sides = reconcile.side_requests(pairs, pricing).checkpoint()
+    kept = []
+    reconcile.side_frames(sides, pricing, rating, detail,
+                          keep=lambda rows: kept.append(reconcile.counted_parts(rows)) or rows)
+    nested = [s for s in log_scans(kept[0]) if "struct<" in s.split("ReadSchema: struct<")[1]]
+    assert len(nested) == 1
+    for items in ("drivers", "claims", "convictions"):
+        assert f"{items}:array<struct<driver_no:int>>" in nested[0]
+    assert "vehicle" not in nested[0]
+
+
 def test_rows_without_days_open_nothing(logs):
     pairs, pricing, *_ = logs
     assert on_days_of(pricing, pairs.limit(0), "rn_date_created").count() == 0

@@ -31,6 +31,21 @@ def test_exact_diffs(spark, which, request, tmp_path):
             assert n > 0, name
 
 
+def test_counts_of_missing_and_repeated_items(spark):
+    # Made-up sides: no list, an empty one, missing elements and numbers, and a number that comes twice.
+    lists = [None, [], [None], [(None, "a")], [(1, "a"), (1, "b")], [(1, "a"), (2, "b"), None]]
+    rows = spark.createDataFrame(
+        [(f"r{i}{j}", "n", side, i, x, x, x) for i, a in enumerate(lists) for j, b in enumerate(lists) for side, x in (("rn", a), ("nb", b))],
+        "rn_submission string, nb_submission string, side string, message_id long, "
+        + ", ".join(f"{c} array<struct<driver_no: int, kind: string>>" for c in ("drivers", "claims", "convictions")))
+    drivers, items = [0, 0, 0, 0, 1, 2], [0, 0, 1, 1, 2, 3]
+    wanted = {(f"r{i}{j}", "n", drivers[i], drivers[j], int(0 < drivers[i] != drivers[j] > 0), *[int(items[i] != items[j])] * 2)
+              for i in range(6) for j in range(6)}
+    for part in (rows, reconcile.counted_parts(rows)):
+        rn, nb = (part.filter(F.col("side") == side) for side in reconcile.SIDES)
+        assert {tuple(r) for r in reconcile.diff_counts(rn, nb).collect()} == wanted
+
+
 def test_quote_against_itself_has_no_differences(spark, sf_mid):
     t = jobs._t(spark, sf_mid)
     sides = reconcile.side_requests(jobs.first_seen_dates(spark, sf_mid), t.pricing_message)
